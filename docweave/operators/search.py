@@ -214,3 +214,60 @@ def vector_search(
     Result: ``query_key, rank, key..., score``.
     """
     return search_blocks(entries, queries, k, list(key), query_key, where, min_score, max_queries)
+
+
+def _make_range(bq, key: str, threshold: float, arrow_schema: pa.Schema):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        q_ids, q_mat, q_norm2, _ = bq.value
+        q_ids = np.asarray(q_ids)
+        nq = len(q_ids)
+        tile = max(1, TILE_ELEMENTS // max(nq, 1))
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0 or nq == 0:
+                continue
+            mat = _vector_matrix(batch.column("embedding"), n)
+            norm2 = batch.column("norm2").to_numpy(zero_copy_only=False).astype(np.float64)
+            ids = batch.column(key).to_numpy(zero_copy_only=False)
+            for lo in range(0, n, tile):
+                hi = min(n, lo + tile)
+                score = (q_mat @ mat[lo:hi].T) / np.sqrt(np.outer(q_norm2, norm2[lo:hi]))
+                ok = (score >= threshold) & (q_ids[:, None] != ids[None, lo:hi])
+                qi, ej = np.nonzero(ok)
+                if len(qi):
+                    arrays = [pa.array(q_ids[qi]), pa.array(ids[lo:hi][ej]), pa.array(score[qi, ej], pa.float64())]
+                    arrays = [a.cast(f.type) for a, f in zip(arrays, arrow_schema)]
+                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return run
+
+
+def similar_pairs(
+    items: DataFrame, threshold: float, key: str = "item_id", max_queries: int = MAX_QUERIES_PER_BLOCK
+) -> DataFrame:
+    """All ordered pairs ``id_a, id_b, score`` of distinct items with cosine >= ``threshold``.
+
+    A range search (no top-k): blocks of items are broadcast and matched
+    against a scan of all items; only qualifying pairs leave the scan, so the
+    work is one pass per block and the output is the true result size.
+    """
+    spark = items.sparkSession
+    ktype = items.schema[key].dataType
+    schema = T.StructType(
+        [T.StructField("id_a", ktype), T.StructField("id_b", ktype), T.StructField("score", T.DoubleType())]
+    )
+    scan = _filtered_entries(items, None, [key], False)
+    queries = items.select(F.col(key).alias("_q"), "embedding", "norm2")
+    parts = []
+    for rows in _query_blocks(queries, "_q", max_queries):
+        ids = [r["_q"] for r in rows]
+        q_mat = np.asarray([r["embedding"] for r in rows], dtype=np.float64)
+        q_norm2 = np.asarray([r["norm2"] for r in rows], dtype=np.float64)
+        bq = spark.sparkContext.broadcast((ids, q_mat, q_norm2, None))
+        parts.append(scan.mapInArrow(_make_range(bq, key, threshold, to_arrow_schema(schema)), schema))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

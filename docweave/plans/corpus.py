@@ -170,3 +170,33 @@ def top_terms_by_folder(spark: SparkSession, root: str, k: int = 10) -> DataFram
     w = Window.partitionBy("folder").orderBy(F.col("weight").desc(), F.col("token").asc())
     ranked = weighted.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("folder", F.col("rank").cast("int").alias("rank"), "token", "weight")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of current Word documents whose 5-shingle Jaccard similarity is at least ``threshold``."""
+    from docweave.operators.minhash import near_duplicates
+
+    docs = documents(file_blocks(ws.uploads(spark, root)))
+    pairs = near_duplicates(docs, threshold)
+    return pairs.select("doc_id_a", "doc_id_b", "path_a", "path_b", "similarity")
+
+
+def document_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each current document, the ``k`` most similar other documents by hashed-token cosine."""
+    from docweave.operators.embed import HashedTokenEmbedder
+    from docweave.operators.search import vector_search
+
+    docs = documents(file_blocks(ws.uploads(spark, root))).select("doc_id", "text")
+    vec = HashedTokenEmbedder().embed(docs, "text").select("doc_id", "embedding", "norm2")
+    vec = vec.checkpoint(eager=True)
+    queries = vec.select(F.col("doc_id").alias("query_id"), "embedding", "norm2")
+    hits = vector_search(vec, queries, k=k + 1, min_score=0.0, key=["doc_id"])
+    others = hits.filter(F.col("query_id") != F.col("doc_id"))
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    ranked = others.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    return ranked.select(
+        F.col("query_id").alias("doc_id"),
+        F.col("_r").cast("int").alias("rank"),
+        F.col("doc_id").alias("neighbor_id"),
+        "score",
+    )
