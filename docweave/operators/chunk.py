@@ -7,13 +7,19 @@ With ``step = size - overlap``, text of length ``L > 0`` gives
 ``overlap`` code points of every chunk but the first and concatenating gives
 the text back.
 
-The chunk array is built from the text once per document and exploded with
-the text projected away, so a long document is never copied into every
-chunk row; the whole stage is a narrow map with no shuffle.
+The text is cut once, in one linear regex pass, into pieces of
+``g = gcd(size, step)`` code points; chunk ``i`` joins ``size / g`` pieces
+starting at piece ``i * step / g``.  (``substring`` at a code-point offset
+rescans the UTF-8 bytes from the start, which would make long documents
+quadratic.)  The chunk array is exploded with the text projected away, so a
+long document is never copied into every chunk row; the whole stage is a
+narrow map with no shuffle.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +50,13 @@ def chunk_text(
     if not 0 <= overlap < size:
         raise ValueError("chunking needs 0 <= overlap < size")
     step = size - overlap
+    g = math.gcd(size, step)
     t = F.col(text)
     n = chunk_count(F.char_length(t), size, overlap)
-    pieces = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(t, i * step + 1, size))
+    parts = F.regexp_extract_all(t, F.lit(f"(?s).{{1,{g}}}"), 0)
+    pieces = F.transform(
+        F.sequence(F.lit(0), n - 1), lambda i: F.array_join(F.slice(parts, i * (step // g) + 1, size // g), "")
+    )
     exploded = docs.filter(t.isNotNull() & (F.char_length(t) > 0)).select(
         key, *carry, F.posexplode(pieces).alias("chunk_no", "chunk")
     )

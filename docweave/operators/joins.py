@@ -28,3 +28,16 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
     return rows
+
+
+def spread(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Round-robin repartition a small input read as fewer partitions than the cluster has cores.
+
+    Large inputs already have many splits and are returned unchanged; only an
+    input with too few splits for CPU-heavy stages that follow (embedding,
+    extraction) pays for one shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * factor
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

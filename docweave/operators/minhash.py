@@ -28,10 +28,15 @@ PRIME = 2_147_483_647
 
 
 def shingle_hashes(text: Column, n: int = 5) -> Column:
-    """Sorted distinct ``xxhash64`` of the ``n``-code-point shingles (whole text when shorter)."""
-    length = F.char_length(text)
-    starts = F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1)))
-    return F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(text, i, n)))))
+    """Sorted distinct ``xxhash64`` of the ``n``-code-point shingles (whole text when shorter).
+
+    One regex pass: at every code point a lookahead captures the next ``n``
+    code points and ``.`` then consumes exactly one code point, so the scan
+    is linear and never splits a surrogate pair.
+    """
+    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
+    shingles = F.when(F.char_length(text) < n, F.array(text)).otherwise(windows)
+    return F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
 
 
 def minhash_candidates(items: DataFrame, key: str, sets: str, bands: int = 20, rows: int = 5, seed: int = 17) -> DataFrame:

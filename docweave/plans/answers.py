@@ -11,7 +11,7 @@ from docweave.operators.chain import build_prompts, generate, stand_in_model, Ch
 from docweave.operators.chunk import chunk_text
 from docweave.operators.embed import Embedder, HashedTokenEmbedder
 from docweave.operators.ivf import index_search
-from docweave.operators.joins import broadcast_if_small
+from docweave.operators.joins import broadcast_if_small, spread
 from docweave.operators.search import vector_search
 from docweave.plans import workspace as ws
 from docweave.plans.corpus import volume_chunks
@@ -54,7 +54,7 @@ def _benchmark_questions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _document_passages(spark: SparkSession, root: str) -> DataFrame:
-    docs = ws.table(spark, root, "documents")
+    docs = spread(ws.table(spark, root, "documents"))
     checkpoint_root(spark)
     return HashedTokenEmbedder().embed(chunk_text(docs), "text").checkpoint(eager=True)
 

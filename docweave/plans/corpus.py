@@ -17,6 +17,7 @@ from docweave.functions import text as tx
 from docweave.functions.folders import assign_folder
 from docweave.operators.chunk import chunk_text as chunk_op
 from docweave.operators.embed import sparse_weights
+from docweave.operators.joins import spread
 from docweave.plans import workspace as ws
 from docweave.session import checkpoint_root
 from docweave.sources import volume, word
@@ -29,7 +30,7 @@ CHUNK_KEY = ["doc_id", "chunk_no"]
 def file_blocks(uploads: DataFrame, as_of=None) -> DataFrame:
     """Per current Word file: ``doc_id, path, blocks, error, reason`` (checkpointed)."""
     checkpoint_root(uploads.sparkSession)
-    files = volume.attach_content(volume.word_scan(uploads, as_of), uploads)
+    files = spread(volume.attach_content(volume.word_scan(uploads, as_of), uploads))
     return word.extract_file_blocks(files).checkpoint(eager=True)
 
 
@@ -83,13 +84,13 @@ def ingest_word_volume(spark: SparkSession, root: str, schema: str | None = None
 
 def chunk_text(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping 500-code-point chunks (step 400) of every text of ``documents``."""
-    docs = ws.table(spark, root, "documents")
+    docs = spread(ws.table(spark, root, "documents"))
     return chunk_op(docs)
 
 
 def chunk_table_write(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Chunks of ``documents`` (with lang and source) written as ``chunked_contents`` and read back."""
-    docs = ws.table(spark, root, "documents")
+    docs = spread(ws.table(spark, root, "documents"))
     rows = chunk_op(docs, carry=["lang", "source"])
     with ws.job_namespace(spark, root, "documents", schema):
         return write_keyed_table(rows, "chunked_contents", CHUNK_KEY)
@@ -97,7 +98,7 @@ def chunk_table_write(spark: SparkSession, root: str, schema: str | None = None)
 
 def embed_text(spark: SparkSession, root: str) -> DataFrame:
     """Signed hashed token weights of each document text, as non-zero ``(doc_id, bucket, weight)`` rows."""
-    docs = ws.table(spark, root, "documents")
+    docs = spread(ws.table(spark, root, "documents"))
     return sparse_weights(docs, ["doc_id"], "text")
 
 
