@@ -27,24 +27,19 @@ from pyspark.sql import types as T
 
 from docweave.functions import text as tx
 
-VECTOR_TYPE = T.StructType(
-    [T.StructField("embedding", T.ArrayType(T.FloatType())), T.StructField("norm2", T.DoubleType())]
-)
-_ARROW_VECTOR = pa.struct([("embedding", pa.list_(pa.float32())), ("norm2", pa.float64())])
-
-
-def _vectors_to_arrow(mat: np.ndarray, valid: np.ndarray) -> pa.StructArray:
-    """Dense (n, d) float32 matrix to ``struct<embedding, norm2>``; invalid rows are null."""
+def _vectors_to_arrow(mat: np.ndarray, valid: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Dense (n, d) matrix to ``(embedding list<float>, norm2 double)`` arrays; invalid rows are null."""
     n, d = mat.shape
     flat = pa.array(mat.reshape(-1).astype(np.float32, copy=False), pa.float32())
     offsets = pa.array(np.arange(0, (n + 1) * d, d, dtype=np.int32))
-    lists = pa.ListArray.from_arrays(offsets, flat)
-    norm2 = pa.array(np.einsum("ij,ij->i", mat.astype(np.float64), mat.astype(np.float64)), pa.float64())
-    mask = pa.array(~valid)
-    return pa.StructArray.from_arrays([lists, norm2], fields=list(_ARROW_VECTOR), mask=mask)
+    invalid = pa.array(~valid)
+    lists = pa.ListArray.from_arrays(offsets, flat, mask=invalid)
+    m64 = mat.astype(np.float64)
+    norm2 = pa.array(np.einsum("ij,ij->i", m64, m64), pa.float64(), mask=~valid)
+    return lists, norm2
 
 
-def _scatter_hashes(hashes: pa.Array, dim: int) -> pa.StructArray:
+def _scatter_hashes(hashes: pa.Array, dim: int) -> tuple[pa.Array, pa.Array]:
     """Signed bucket sums of token hashes: bucket ``h % dim``, sign from bit ``h div dim``."""
     if isinstance(hashes, pa.ChunkedArray):
         hashes = hashes.combine_chunks()
@@ -67,12 +62,10 @@ def _with_vectors(df: DataFrame, out: str) -> T.StructType:
     )
 
 
-def _passthrough(batch: pa.RecordBatch, drop: set[str], vec: pa.StructArray, out: str) -> pa.RecordBatch:
+def _passthrough(batch: pa.RecordBatch, drop: set[str], vec: tuple[pa.Array, pa.Array], out: str) -> pa.RecordBatch:
     names = [n for n in batch.schema.names if n not in drop]
     arrays = [batch.column(n) for n in names]
-    return pa.RecordBatch.from_arrays(
-        arrays + [vec.field("embedding"), vec.field("norm2")], names=names + [out, "norm2"]
-    )
+    return pa.RecordBatch.from_arrays(arrays + list(vec), names=names + [out, "norm2"])
 
 
 class Embedder:

@@ -72,7 +72,9 @@ def nearest_cells(mat: np.ndarray, norm2: np.ndarray, cent: np.ndarray, cent_nor
     ok = norm2 > 0
     if ok.any() and len(cent):
         good = cent_norm2 > 0
-        cos = (mat[ok] @ cent.T) / np.sqrt(np.outer(norm2[ok], np.where(good, cent_norm2, 1.0)))
+        # fixed-order reduction per (row, centroid), independent of batching
+        dots = np.einsum("id,cd->ic", mat[ok], cent, optimize=False)
+        cos = dots / np.sqrt(np.outer(norm2[ok], np.where(good, cent_norm2, 1.0)))
         cos[:, ~good] = -np.inf
         cells[ok] = np.argmax(cos, axis=1).astype(np.int32)
     return cells
@@ -121,7 +123,8 @@ def probe_cells(centroids_mat: np.ndarray, n_probe: int):
         if n_cells == 0:
             return mask
         good = cent_norm2 > 0
-        cos = (q_mat @ cent.T) / np.sqrt(np.outer(q_norm2, np.where(good, cent_norm2, 1.0)))
+        dots = np.einsum("id,cd->ic", q_mat, cent, optimize=False)
+        cos = dots / np.sqrt(np.outer(q_norm2, np.where(good, cent_norm2, 1.0)))
         cos[:, ~good] = -np.inf
         cell_ids = np.broadcast_to(np.arange(n_cells), cos.shape)
         order = np.lexsort((cell_ids, -cos), axis=1)[:, : min(n_probe, n_cells)]

@@ -36,6 +36,20 @@ from docweave.operators.joins import bounded_rows
 MAX_QUERIES_PER_BLOCK = 10_000
 # Upper bound on elements of one score tile (queries x entries), ~128 MB in float64.
 TILE_ELEMENTS = 16_000_000
+# Candidates within this relative margin of a cut-off are rescored exactly.
+MARGIN = 1e-9
+
+
+def pair_scores(q_mat, q_norm2, e_mat, e_norm2, qi, ej):
+    """Cosine of the given (query, entry) pairs, each reduced in a fixed order.
+
+    Matrix products group their sums by the blocking of the whole matrix, so
+    the last bit of a score would depend on how rows were batched.  Scores
+    that are reported or compared at a cut-off are recomputed here, pair by
+    pair, so they depend on the two vectors alone.
+    """
+    dots = np.einsum("ij,ij->i", q_mat[qi], e_mat[ej])
+    return dots / np.sqrt(q_norm2[qi] * e_norm2[ej])
 
 
 def _vector_matrix(col: pa.Array, n: int) -> np.ndarray:
@@ -91,17 +105,21 @@ def _make_topk(bq, key: Sequence[str], k: int, min_score, with_cells: bool, quer
                 if with_cells:
                     ok &= probe[:, cells[lo:hi]]
                 if min_score is not None:
-                    ok &= score > min_score
+                    ok &= score > min_score - MARGIN * max(1.0, abs(min_score))
                 width = hi - lo
                 if width > k:
                     masked = np.where(ok, score, -np.inf)
                     kth = np.partition(masked, width - k, axis=1)[:, width - k]
-                    ok &= masked >= kth[:, None]
+                    ok &= masked >= (kth - MARGIN * np.maximum(1.0, np.abs(kth)))[:, None]
                 qi, ej = np.nonzero(ok)
                 if len(qi) == 0:
                     continue
+                exact = pair_scores(q_mat, q_norm2, mat, norm2, qi, ej + lo)
+                if min_score is not None:
+                    keep = exact > min_score
+                    qi, ej, exact = qi[keep], ej[keep], exact[keep]
                 cand_q = np.concatenate([keep_q, qi.astype(np.int64)])
-                cand_s = np.concatenate([keep_s, score[qi, ej]])
+                cand_s = np.concatenate([keep_s, exact])
                 cand_k = [np.concatenate([keep_k[j], kcols[j][lo:hi][ej]]) for j in range(len(key))]
                 sel = _select_topk(cand_q, cand_s, cand_k, k)
                 keep_q, keep_s = cand_q[sel], cand_s[sel]
@@ -232,10 +250,13 @@ def _make_range(bq, key: str, threshold: float, arrow_schema: pa.Schema):
             for lo in range(0, n, tile):
                 hi = min(n, lo + tile)
                 score = (q_mat @ mat[lo:hi].T) / np.sqrt(np.outer(q_norm2, norm2[lo:hi]))
-                ok = (score >= threshold) & (q_ids[:, None] != ids[None, lo:hi])
+                ok = (score >= threshold - MARGIN * max(1.0, abs(threshold))) & (q_ids[:, None] != ids[None, lo:hi])
                 qi, ej = np.nonzero(ok)
+                exact = pair_scores(q_mat, q_norm2, mat, norm2, qi, ej + lo)
+                keep = exact >= threshold
+                qi, ej, exact = qi[keep], ej[keep], exact[keep]
                 if len(qi):
-                    arrays = [pa.array(q_ids[qi]), pa.array(ids[lo:hi][ej]), pa.array(score[qi, ej], pa.float64())]
+                    arrays = [pa.array(q_ids[qi]), pa.array(ids[lo:hi][ej]), pa.array(exact, pa.float64())]
                     arrays = [a.cast(f.type) for a, f in zip(arrays, arrow_schema)]
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
