@@ -17,7 +17,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
-    """Return ``(df or broadcast(df), row_count)``, broadcasting only within ``max_rows``."""
+    """Return ``(df or broadcast(df), row_count)``, broadcasting only within ``max_rows``.
+
+    The frame is persisted before it is counted, so the count materialises it
+    once and the join that follows reads the stored rows instead of
+    recomputing them.
+    """
+    df = df.persist()
     n = df.count()
     return (F.broadcast(df) if n <= max_rows else df), n
 

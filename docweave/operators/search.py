@@ -144,7 +144,7 @@ def _query_blocks(queries: DataFrame, query_key: str, max_queries: int) -> list[
     """Usable queries (non-null, non-zero), collected in blocks of bounded size."""
     usable = ensure_norm2(queries).filter(F.col("embedding").isNotNull() & (F.col("norm2") > 0)).select(
         query_key, "embedding", "norm2"
-    )
+    ).persist()
     n = usable.count()
     if n == 0:
         return []

@@ -181,3 +181,22 @@ def sync_vector_index(
         new_chunks = volume_chunks(up, t2)
         labels, _ = sync_index(spark, INDEX_NAME, new_chunks, embedder)
         return labels
+
+
+def learned_chunk_embedder(spark: SparkSession, root: str, schema: str | None = None, dim: int = 64,
+                           seed: int = 11) -> DataFrame:
+    """Fit a dense embedder on the current chunks and embed every chunk with it.
+
+    The model (randomized LSA, :mod:`docweave.operators.lsa`) is fitted on
+    chunk texts only, with principal directions taken over per-document means
+    so that they separate documents, and saved as table ``learned_embedder``
+    with its name and dimension, ready to be recorded in index metadata.
+    """
+    from docweave.operators.lsa import fit_lsa
+
+    checkpoint_root(spark)
+    chunks = volume_chunks(ws.uploads(spark, root)).select("doc_id", "chunk_no", "text").checkpoint(eager=True)
+    model = fit_lsa(chunks, dim=dim, seed=seed, group="doc_id")
+    with ws.job_namespace(spark, root, "volume", schema):
+        model.save(spark, "learned_embedder")
+    return model.embed(chunks, "text").select("doc_id", "chunk_no", "embedding")

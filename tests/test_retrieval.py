@@ -160,3 +160,28 @@ def test_similar_pairs_match_brute_force(spark):
                 if s >= 0.6:
                     want.add((a, b))
     assert got == want
+
+
+def test_learned_embedder_is_deterministic_and_beats_hashed_mrr(spark, sf01):
+    from docweave.operators.lsa import LsaEmbedder, fit_lsa
+    from docweave.plans import answers
+    from docweave.plans.corpus import volume_chunks, ws
+
+    chunks = volume_chunks(ws.uploads(spark, sf01)).persist()
+    a = fit_lsa(chunks, group="doc_id")
+    b = fit_lsa(chunks, group="doc_id")
+    assert np.array_equal(a.matrix, b.matrix) and a.dim == 64
+    twins = spark.createDataFrame([(1, "同じ文です same text"), (2, "同じ文です same text"), (3, "!!!")], "id long, text string")
+    vecs = {r.id: r.embedding for r in a.embed(twins).collect()}
+    assert vecs[1] == vecs[2] and not any(vecs[3]) and any(vecs[1])
+    with in_namespace(spark, "t_lsa"):
+        a.save(spark, "model")
+        loaded = LsaEmbedder.load(spark, "model")
+    assert np.allclose(loaded.matrix, a.matrix) and loaded.name == a.name
+
+    def mrr(emb):
+        entries = emb.embed(chunks, "text")
+        ev = answers.evaluate_retrieval(spark, sf01, embedder=emb, entries=entries)
+        return ev.filter(F.col("reciprocal_rank").isNotNull()).agg(F.avg("reciprocal_rank")).first()[0]
+
+    assert mrr(a) >= mrr(HashedTokenEmbedder())
