@@ -86,6 +86,19 @@ def token_hashes(text: Column | str) -> Column:
     return F.transform(F.array_distinct(tokens(text)), token_hash)
 
 
+def token_codes(text: Column | str, dim: int = 256) -> Column:
+    """Signed bucket of each distinct token as ``bucket * 2 + sign_bit``.
+
+    ``bucket = h % dim`` and ``sign_bit = (h div dim) % 2`` for the token's
+    hash ``h``; a compact int16 form of what a hashed embedding needs.
+    """
+    def code(t):
+        h = token_hash(t)
+        return (F.pmod(h, F.lit(dim)) * 2 + F.pmod(F.floor(h / dim), F.lit(2))).cast("short")
+
+    return F.transform(F.array_distinct(tokens(text)), code)
+
+
 def normalize_spaces_lower(text: Column | str) -> Column:
     """White-space runs (U+3000 included) to one space, trimmed, lower-cased."""
     collapsed = F.regexp_replace(_col(text), WHITE_SPACE, " ")

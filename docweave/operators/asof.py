@@ -28,6 +28,7 @@ def upload_at(probes: DataFrame, uploads: DataFrame, time_col: str) -> DataFrame
 
     ``probes`` needs ``path`` and ``time_col``; all its columns are kept.
     """
+    probes = probes.persist()
     cols = probes.columns
     probe_type = probes.select(F.struct(*cols).alias("_p")).schema["_p"].dataType
     up = uploads.select(

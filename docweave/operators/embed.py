@@ -39,8 +39,8 @@ def _vectors_to_arrow(mat: np.ndarray, valid: np.ndarray) -> tuple[pa.Array, pa.
     return lists, norm2
 
 
-def _scatter_hashes(hashes: pa.Array, dim: int) -> tuple[pa.Array, pa.Array]:
-    """Signed bucket sums of token hashes: bucket ``h % dim``, sign from bit ``h div dim``."""
+def _scatter_codes(hashes: pa.Array, dim: int) -> tuple[pa.Array, pa.Array]:
+    """Signed bucket sums of token codes ``bucket * 2 + sign_bit`` into dense vectors."""
     if isinstance(hashes, pa.ChunkedArray):
         hashes = hashes.combine_chunks()
     n = len(hashes)
@@ -49,8 +49,8 @@ def _scatter_hashes(hashes: pa.Array, dim: int) -> tuple[pa.Array, pa.Array]:
     values = hashes.values.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
     values = values[offsets[0]: offsets[-1]]
     rows = np.repeat(np.arange(n, dtype=np.int64), np.diff(offsets))
-    bucket = values % dim
-    sign = 1 - 2 * ((values // dim) % 2)
+    bucket = values >> 1
+    sign = 1 - 2 * (values & 1)
     dense = np.bincount(rows * dim + bucket, weights=sign, minlength=n * dim).reshape(n, dim)
     return _vectors_to_arrow(dense.astype(np.float32), valid)
 
@@ -84,8 +84,9 @@ class Embedder:
 class HashedTokenEmbedder(Embedder):
     """Signed feature hashing of distinct tokens (see :func:`docweave.functions.text.tokens`).
 
-    Token hashes are computed as a Spark expression; a ``mapInArrow`` stage
-    scatters them into dense vectors and passes every other column through.
+    Token hashes are computed as a Spark expression and reduced to 16-bit
+    signed-bucket codes; a ``mapInArrow`` stage scatters them into dense
+    vectors and passes every other column through.
     """
 
     def __init__(self, dim: int = 256):
@@ -95,17 +96,17 @@ class HashedTokenEmbedder(Embedder):
         self.name = f"hashed-tokens-md5-{dim}"
 
     def embed(self, df: DataFrame, text: str = "text", out: str = "embedding") -> DataFrame:
-        hcol = "__token_hashes"
+        hcol = "__token_codes"
         t = F.col(text)
         schema = _with_vectors(df, out)
         staged = df.drop(*[c for c in (out, "norm2") if c in df.columns]).withColumn(
-            hcol, F.when(t.isNotNull(), tx.token_hashes(t))
+            hcol, F.when(t.isNotNull(), tx.token_codes(t, self.dim))
         )
         dim = self.dim
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                vec = _scatter_hashes(batch.column(hcol), dim)
+                vec = _scatter_codes(batch.column(hcol), dim)
                 yield _passthrough(batch, {hcol}, vec, out)
 
         return staged.mapInArrow(run, schema)

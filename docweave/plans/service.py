@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docweave.functions import text as tx
 from docweave.functions.folders import assign_folder
 from docweave.operators.asof import upload_at
+from docweave.operators.joins import broadcast_if_small
 from docweave.plans import workspace as ws
 from docweave.plans.inbox import clean_questions
 from docweave.sources import volume
@@ -154,13 +155,14 @@ def stale_citations(spark: SparkSession, root: str) -> DataFrame:
     cited = citations(_log(spark, root)).select("response_id", "path", "served_at").dropDuplicates(["response_id", "path"])
     then = upload_at(cited, up.select("path", "event_time", "upload_id", "op"), "served_at")
     now = volume.volume_snapshot(up).select("path", F.col("upload_id").alias("now_upload_id"))
-    joined = then.join(now, "path", "left")
+    joined = then.join(now, "path", "left").persist()
     present_then = F.col("at_op") == "put"
     present_now = F.col("now_upload_id").isNotNull()
     same_upload = F.col("at_upload_id") == F.col("now_upload_id")
     need = joined.filter(F.coalesce(present_then, F.lit(False)) & present_now & ~same_upload)
     ids = need.select(F.explode(F.array("at_upload_id", "now_upload_id")).alias("upload_id")).distinct()
-    digests = volume.content_sha256(up).join(ids, "upload_id", "left_semi")
+    small, _ = broadcast_if_small(ids)
+    digests = volume.content_sha256(up).join(small, "upload_id", "left_semi")
     d_then = digests.select(F.col("upload_id").alias("at_upload_id"), F.col("sha256").alias("then_sha"))
     d_now = digests.select(F.col("upload_id").alias("now_upload_id"), F.col("sha256").alias("now_sha"))
     full = joined.join(d_then, "at_upload_id", "left").join(d_now, "now_upload_id", "left")
