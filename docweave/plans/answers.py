@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import text as tx
 from docweave.functions.folders import assign_folder, folder_attributes
-from docweave.operators.chain import build_prompts, generate, stand_in_model, ChatModel
+from docweave.operators.chain import ChatModel, build_prompts, generate, stand_in_model
 from docweave.operators.chunk import chunk_text
 from docweave.operators.embed import Embedder, HashedTokenEmbedder
 from docweave.operators.ivf import index_search
@@ -22,8 +22,8 @@ KEY = ["doc_id", "chunk_no"]
 
 
 def distinct_questions(inbox: DataFrame) -> DataFrame:
-    """One row per ``query_id`` (redeliveries are identical copies)."""
-    return inbox.dropDuplicates(["query_id"])
+    """One row per ``query_id`` (redeliveries are identical copies); a null question reads as ''."""
+    return inbox.dropDuplicates(["query_id"]).withColumn("question", F.coalesce(F.col("question"), F.lit("")))
 
 
 def attach_text(hits: DataFrame, chunks: DataFrame, cols=("text",)) -> DataFrame:
@@ -143,7 +143,7 @@ def filtered_search(
 def questions_without_hits(spark: SparkSession, root: str) -> DataFrame:
     """Inbox questions that are blank, or that no passage matches with a positive score."""
     entries, _, _ = ensure_volume_index(spark, root)
-    questions = distinct_questions(ws.table(spark, root, "questions_inbox")).select("query_id", "question")
+    questions = ws.table(spark, root, "questions_inbox").dropDuplicates(["query_id"]).select("query_id", "question")
     hit_ids = retrieve(questions, entries, k=1).select("query_id")
     blank = tx.is_blank("question")
     missing = questions.join(hit_ids, "query_id", "left_anti")

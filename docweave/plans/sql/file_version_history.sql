@@ -4,7 +4,7 @@ SELECT upload_id, path, op, event_time,
        coalesce(max(event_time) OVER (PARTITION BY path ORDER BY upload_id
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > event_time, false) AS is_late,
        (row_number() OVER (PARTITION BY path ORDER BY event_time DESC, upload_id DESC) = 1 AND op = 'put') AS is_current,
-       CASE WHEN op = 'put' THEN length - last_value(CASE WHEN op = 'put' THEN length END IGNORE NULLS)
-            OVER (PARTITION BY path ORDER BY event_time, upload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+       CASE WHEN op = 'put' THEN length - (last_value(CASE WHEN op = 'put' THEN {'l': length} END IGNORE NULLS)
+            OVER (PARTITION BY path ORDER BY event_time, upload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)).l
        END AS size_change
 FROM file_uploads

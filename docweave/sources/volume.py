@@ -103,31 +103,73 @@ def attach_content(
     return content.join(small, "upload_id", "inner")
 
 
-def file_version_history(uploads: DataFrame) -> DataFrame:
+def file_version_history(uploads: DataFrame, arrival_buckets: int = 4096) -> DataFrame:
     """Each upload with its version number, lateness, currency and size change.
 
-    One shuffle on ``path``; every window below shares it.
+    A path may hold a large share of all uploads (a notice rewritten all
+    period), so no window runs over all uploads of a path:
+
+    * event-time quantities (``version_no``, the previous put's length,
+      ``is_current``) are computed inside ``(path, day)`` and completed with
+      carry-ins from a window over one summary row per ``(path, day)``;
+    * ``is_late`` (a later event time among earlier arrivals) is a running
+      maximum in ``upload_id`` order, computed inside ``(path, arrival
+      bucket)`` with a carry-in over bucket summaries.
     """
-    meta = uploads.select(*META_COLUMNS)
-    by_time = Window.partitionBy("path").orderBy("event_time", "upload_id")
-    by_arrival = Window.partitionBy("path").orderBy("upload_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole = Window.partitionBy("path")
+    meta = uploads.select(*META_COLUMNS).withColumn("_day", F.to_date("event_time"))
     is_put = F.col("op") == "put"
-    prev_put_length = F.last(F.when(is_put, F.col("length")), ignorenulls=True).over(
-        by_time.rowsBetween(Window.unboundedPreceding, -1)
+    bounds = meta.agg(F.min("upload_id").alias("lo"), F.max("upload_id").alias("hi")).first()
+    lo = int(bounds["lo"] or 0)
+    width = max(1, (int(bounds["hi"] or 0) - lo) // arrival_buckets + 1)
+    meta = meta.withColumn("_ab", F.floor((F.col("upload_id") - F.lit(lo)) / F.lit(width)))
+
+    day_sum = meta.groupBy("path", "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(is_put, F.struct("event_time", "upload_id", "length"))).alias("_last_put"),
+    )
+    by_day = Window.partitionBy("path").orderBy("_day")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    day_carry = day_sum.select(
+        "path",
+        "_day",
+        F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("path")).alias("_total"),
+        F.last("_last_put", ignorenulls=True).over(earlier_days).alias("_prev_put"),
+    )
+    arr_sum = meta.groupBy("path", "_ab").agg(F.max("event_time").alias("_max_t"))
+    arr_carry = arr_sum.select(
+        "path",
+        "_ab",
+        F.max("_max_t").over(Window.partitionBy("path").orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_t"),
+    )
+
+    in_day = Window.partitionBy("path", "_day").orderBy("event_time", "upload_id")
+    in_arrival = Window.partitionBy("path", "_ab").orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (
+        meta.withColumn("_rn", F.row_number().over(in_day))
+        .withColumn(
+            "_prev_put_day",
+            F.last(F.when(is_put, F.struct("length")), ignorenulls=True).over(
+                in_day.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .withColumn("_prior_t", F.max("event_time").over(in_arrival))
     )
-    with_no = meta.withColumn("version_no", F.row_number().over(by_time).cast("int"))
-    return with_no.select(
+    joined = rows.join(day_carry, ["path", "_day"]).join(arr_carry, ["path", "_ab"])
+    version_no = (F.col("_before") + F.col("_rn")).cast("int")
+    in_day_prev = F.col("_prev_put_day").isNotNull()
+    prev_len = F.when(in_day_prev, F.col("_prev_put_day.length")).otherwise(F.col("_prev_put.length"))
+    has_prev = in_day_prev | F.col("_prev_put").isNotNull()
+    latest_before = F.greatest(F.col("_prior_t"), F.col("_carry_t"))
+    return joined.select(
         "upload_id",
         "path",
         "op",
         "event_time",
-        "version_no",
-        F.coalesce(F.max("event_time").over(by_arrival) > F.col("event_time"), F.lit(False)).alias("is_late"),
-        ((F.col("version_no") == F.count(F.lit(1)).over(whole)) & is_put).alias("is_current"),
-        F.when(is_put, F.col("length") - prev_put_length).alias("size_change"),
+        version_no.alias("version_no"),
+        F.coalesce(latest_before > F.col("event_time"), F.lit(False)).alias("is_late"),
+        ((version_no == F.col("_total")) & is_put).alias("is_current"),
+        F.when(is_put & has_prev, F.col("length") - prev_len).alias("size_change"),
     )
 
 
