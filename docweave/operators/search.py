@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from docweave.operators.embed import ensure_norm2
-from docweave.operators.joins import bounded_rows
 
 MAX_QUERIES_PER_BLOCK = 10_000
 # Upper bound on elements of one score tile (queries x entries), ~128 MB in float64.
@@ -82,6 +81,8 @@ def _make_topk(bq, key: Sequence[str], k: int, min_score, with_cells: bool, quer
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q_ids, q_mat, q_norm2, probe = bq.value
+        q_mat = q_mat.astype(np.float64)
+        q_unit = q_mat / np.sqrt(q_norm2)[:, None]
         nq = len(q_ids)
         tile = max(1, TILE_ELEMENTS // max(nq, 1))
         keep_q = np.zeros(0, dtype=np.int64)
@@ -97,10 +98,11 @@ def _make_topk(bq, key: Sequence[str], k: int, min_score, with_cells: bool, quer
             norm2 = batch.column("norm2").to_numpy(zero_copy_only=False).astype(np.float64)
             kcols = [batch.column(c).to_numpy(zero_copy_only=False) for c in key]
             cells = batch.column("cell").to_numpy(zero_copy_only=False) if with_cells else None
+            unit = mat / np.sqrt(norm2)[:, None]
             for lo in range(0, n, tile):
                 hi = min(n, lo + tile)
-                dot = q_mat @ mat[lo:hi].T
-                score = dot / np.sqrt(np.outer(q_norm2, norm2[lo:hi]))
+                # candidate pass on unit vectors; reported scores are recomputed per pair
+                score = q_unit @ unit[lo:hi].T
                 ok = np.ones_like(score, dtype=bool)
                 if with_cells:
                     ok &= probe[:, cells[lo:hi]]
@@ -140,8 +142,27 @@ def _filtered_entries(entries: DataFrame, where, key: Sequence[str], with_cells:
     return entries.filter(F.col("embedding").isNotNull() & (F.col("norm2") > 0)).select(*cols)
 
 
-def _query_blocks(queries: DataFrame, query_key: str, max_queries: int) -> list[list]:
-    """Usable queries (non-null, non-zero), collected in blocks of bounded size."""
+def _arrow_block(df: DataFrame, query_key: str, max_rows: int):
+    """Collect one bounded query block through Arrow: ``(ids, matrix, norm2)``."""
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise ValueError(f"query block has more than {max_rows} rows; refusing to collect it")
+    ids = table.column(query_key).to_pylist()
+    col = table.column("embedding").combine_chunks()
+    mat = _vector_matrix(col, table.num_rows)
+    if pa.types.is_float32(col.type.value_type):
+        # float32 columns ship as float32: half the broadcast, nothing lost
+        mat = mat.astype(np.float32)
+    norm2 = table.column("norm2").to_numpy().astype(np.float64)
+    return ids, mat, norm2
+
+
+def _query_blocks(queries: DataFrame, query_key: str, max_queries: int) -> list[tuple]:
+    """Usable queries (non-null, non-zero) as NumPy blocks of bounded size.
+
+    The usable queries are persisted and counted once; each block is a
+    bounded Arrow collect (``limit(max + 1)`` guards the bound).
+    """
     usable = ensure_norm2(queries).filter(F.col("embedding").isNotNull() & (F.col("norm2") > 0)).select(
         query_key, "embedding", "norm2"
     ).persist()
@@ -150,10 +171,10 @@ def _query_blocks(queries: DataFrame, query_key: str, max_queries: int) -> list[
         return []
     n_blocks = max(1, math.ceil(n * 1.25 / max_queries))
     if n_blocks == 1:
-        return [bounded_rows(usable, max_queries * 2, "query block")]
+        return [_arrow_block(usable, query_key, max_queries * 2)]
     blocked = usable.withColumn("_blk", F.pmod(F.xxhash64(query_key), F.lit(n_blocks)))
     return [
-        bounded_rows(blocked.filter(F.col("_blk") == b).drop("_blk"), max_queries * 2, "query block")
+        _arrow_block(blocked.filter(F.col("_blk") == b).drop("_blk"), query_key, max_queries * 2)
         for b in range(n_blocks)
     ]
 
@@ -191,10 +212,7 @@ def search_blocks(
     qtype = queries.schema[query_key].dataType
     schema = _result_schema(entries, key, query_key, qtype)
     parts = []
-    for rows in _query_blocks(queries, query_key, max_queries):
-        ids = [r[query_key] for r in rows]
-        q_mat = np.asarray([r["embedding"] for r in rows], dtype=np.float64)
-        q_norm2 = np.asarray([r["norm2"] for r in rows], dtype=np.float64)
+    for ids, q_mat, q_norm2 in _query_blocks(queries, query_key, max_queries):
         probe = probe_fn(q_mat, q_norm2) if with_cells else None
         scan = filtered
         if with_cells:
@@ -238,6 +256,8 @@ def _make_range(bq, key: str, threshold: float, arrow_schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         q_ids, q_mat, q_norm2, _ = bq.value
         q_ids = np.asarray(q_ids)
+        q_mat = q_mat.astype(np.float64)
+        q_unit = q_mat / np.sqrt(q_norm2)[:, None]
         nq = len(q_ids)
         tile = max(1, TILE_ELEMENTS // max(nq, 1))
         for batch in batches:
@@ -247,9 +267,10 @@ def _make_range(bq, key: str, threshold: float, arrow_schema: pa.Schema):
             mat = _vector_matrix(batch.column("embedding"), n)
             norm2 = batch.column("norm2").to_numpy(zero_copy_only=False).astype(np.float64)
             ids = batch.column(key).to_numpy(zero_copy_only=False)
+            unit = mat / np.sqrt(norm2)[:, None]
             for lo in range(0, n, tile):
                 hi = min(n, lo + tile)
-                score = (q_mat @ mat[lo:hi].T) / np.sqrt(np.outer(q_norm2, norm2[lo:hi]))
+                score = q_unit @ unit[lo:hi].T
                 ok = (score >= threshold - MARGIN * max(1.0, abs(threshold))) & (q_ids[:, None] != ids[None, lo:hi])
                 qi, ej = np.nonzero(ok)
                 exact = pair_scores(q_mat, q_norm2, mat, norm2, qi, ej + lo)
@@ -280,10 +301,7 @@ def similar_pairs(
     scan = _filtered_entries(items, None, [key], False)
     queries = items.select(F.col(key).alias("_q"), "embedding", "norm2")
     parts = []
-    for rows in _query_blocks(queries, "_q", max_queries):
-        ids = [r["_q"] for r in rows]
-        q_mat = np.asarray([r["embedding"] for r in rows], dtype=np.float64)
-        q_norm2 = np.asarray([r["norm2"] for r in rows], dtype=np.float64)
+    for ids, q_mat, q_norm2 in _query_blocks(queries, "_q", max_queries):
         bq = spark.sparkContext.broadcast((ids, q_mat, q_norm2, None))
         parts.append(scan.mapInArrow(_make_range(bq, key, threshold, to_arrow_schema(schema)), schema))
     if not parts:
