@@ -1,4 +1,4 @@
--- Present files past their folder's retention period at the log's latest event time.
+-- When each present file under a retention rule falls due, seen from the log's latest event time.
 WITH cutoff AS (SELECT max(event_time) AS t FROM file_uploads),
 ranked AS (
     SELECT upload_id, path, op, event_time,
@@ -17,6 +17,5 @@ ranked AS (
     WHERE f.retention_days IS NOT NULL
 )
 SELECT path, folder, retention_days, modified, expires_at,
-       CAST(floor((epoch_us((SELECT t FROM cutoff)) - epoch_us(expires_at)) / 86400000000.0) AS BIGINT) AS days_overdue
+       CAST(floor((epoch_us(expires_at) - epoch_us((SELECT t FROM cutoff))) / 86400000000.0) AS BIGINT) AS days_left
 FROM dated
-WHERE expires_at <= (SELECT t FROM cutoff)
