@@ -11,8 +11,8 @@ expressions:
    computed as minima of universal hashes ``(a*x + b) mod (2^31 - 1)`` in one
    grouped aggregate;
 3. texts sharing any band signature become candidates (an equi-join on
-   ``(band, signature)``); with 20 bands of 5 rows a pair of similarity 0.9 is
-   missed with probability below 1e-7;
+   ``(band, signature)``); with 16 bands of 4 rows a pair of similarity 0.9 is
+   missed with probability about 4e-8, and one of 0.8 about 2e-4;
 4. every candidate's exact Jaccard similarity is computed from the two
    shingle sets and filtered by the threshold, so reported values are exact.
 """
@@ -39,8 +39,12 @@ def shingle_hashes(text: Column, n: int = 5) -> Column:
     return F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
 
 
-def minhash_candidates(items: DataFrame, key: str, sets: str, bands: int = 20, rows: int = 5, seed: int = 17) -> DataFrame:
-    """Candidate pairs ``key_a < key_b`` that share at least one band signature."""
+def minhash_candidates(items: DataFrame, key: str, sets: str, bands: int = 16, rows: int = 4, seed: int = 17) -> DataFrame:
+    """Candidate pairs ``key_a < key_b`` that share at least one band signature.
+
+    ``bands * rows`` stays below Spark's code-generation field limit (100), so
+    the signature aggregate runs inside whole-stage code generation.
+    """
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(bands * rows)]
     exploded = items.select(key, F.explode(sets).alias("_x")).select(key, F.pmod(F.col("_x"), F.lit(PRIME)).alias("_x"))
