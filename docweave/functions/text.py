@@ -81,11 +81,6 @@ def token_hash(token: Column) -> Column:
     return F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint")
 
 
-def token_hashes(text: Column | str) -> Column:
-    """Hashes of the distinct tokens of a text (the input of hashed embeddings)."""
-    return F.transform(F.array_distinct(tokens(text)), token_hash)
-
-
 def token_codes(text: Column | str, dim: int = 256) -> Column:
     """Signed bucket of each distinct token as ``bucket * 2 + sign_bit``.
 

@@ -96,18 +96,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one job's output."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stable_dir(spark: SparkSession, name: str) -> str:
-    """A named sub-folder of the shared checkpoint folder, the same on every call."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{name}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -4,30 +4,11 @@ import os
 
 import pytest
 
-from docweave.plans import answers, corpus, feedback, inbox, index_jobs, service, streams, volume_log
-
-JOBS = [
-    corpus.word_scan, corpus.word_extract, corpus.word_assemble, corpus.ingest_word_volume, corpus.chunk_text,
-    corpus.chunk_table_write, corpus.embed_text, corpus.chunk_stats_by_folder, corpus.duplicate_chunks,
-    corpus.term_document_frequency, corpus.top_terms_by_folder, corpus.near_duplicate_documents,
-    corpus.document_neighbors,
-    volume_log.volume_snapshot, volume_log.file_version_history, volume_log.duplicate_files,
-    volume_log.snapshot_diff, volume_log.upload_quarantine, volume_log.upload_activity_daily,
-    index_jobs.index_assign_cells, index_jobs.vector_search, index_jobs.index_search, index_jobs.index_recall_at_k,
-    index_jobs.build_vector_index, index_jobs.sync_vector_index, index_jobs.index_cell_sizes,
-    index_jobs.kmeans_index_centroids,
-    answers.retrieve_passages, answers.rag_prompts, answers.rag_generate, answers.answer_questions,
-    answers.filtered_search, answers.questions_without_hits, answers.evaluate_retrieval,
-    inbox.question_dedup, inbox.frequent_questions, inbox.user_question_sessions, inbox.late_questions,
-    inbox.daily_active_users, inbox.distinct_users_approx, inbox.question_clusters, inbox.similar_questions,
-    service.endpoint_latency_percentiles, service.end_to_end_latency, service.endpoint_status_hourly,
-    service.token_usage_by_user, service.unanswered_questions, service.response_retries,
-    service.source_citation_counts, service.never_cited_documents, service.stale_citations,
-    feedback.feedback_latest, feedback.feedback_by_document, feedback.satisfaction_daily,
-    feedback.negative_feedback_terms,
-    streams.ingest_word_stream, streams.answer_question_stream, streams.inbox_stream_landing,
-    streams.questions_per_window, streams.feedback_response_stream_join,
-]
+from docweave.jobs import JOBS
+
+
+def test_every_job_is_listed_once():
+    assert len(set(JOBS.values())) == len(JOBS)
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +18,9 @@ def odd():
     return os.path.join(data_root(), "odd")
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_job_runs_on_odd_tables(spark, odd, job):
-    df = job(spark, odd)
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_runs_on_odd_tables(spark, odd, name):
+    df = JOBS[name](spark, odd)
     rows = df.collect()
     assert len(df.columns) == len(set(df.columns))
     assert rows is not None
