@@ -130,4 +130,6 @@ def answer_stream(
             "query_id bigint, question string, prompt string, "
             "sources array<struct<doc_id:bigint,chunk_no:int>>, answer string, error string, batch_id bigint",
         )
-    return done.select("query_id", "question", "prompt", "sources", "answer", "error", "batch_id")
+    return done.select(
+        "query_id", "question", "prompt", "sources", "answer", "error", F.col("batch_id").cast("bigint").alias("batch_id")
+    )
