@@ -182,8 +182,17 @@ def near_duplicate_documents(spark: SparkSession, root: str, threshold: float =
     return pairs.select("doc_id_a", "doc_id_b", "path_a", "path_b", "similarity")
 
 
-def document_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """For each current document, the ``k`` most similar other documents by hashed-token cosine."""
+def document_neighbors(spark: SparkSession, root: str, k: int = 5, n_probe: int | None = None,
+                       n_cells: int = 64) -> DataFrame:
+    """For each current document, the ``k`` most similar other documents by hashed-token cosine.
+
+    Exact by default (every document against every other, in broadcast query
+    blocks).  For very large corpora ``n_probe`` switches to the cell index:
+    documents are placed in ``n_cells`` cells and each one only scans its
+    ``n_probe`` best cells, which trades some recall for a scan that no
+    longer grows with the square of the corpus.
+    """
+    from docweave.operators import ivf
     from docweave.operators.embed import HashedTokenEmbedder
     from docweave.operators.search import vector_search
 
@@ -191,7 +200,12 @@ def document_neighbors(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     vec = HashedTokenEmbedder().embed(docs, "text").select("doc_id", "embedding", "norm2")
     vec = vec.checkpoint(eager=True)
     queries = vec.select(F.col("doc_id").alias("query_id"), "embedding", "norm2")
-    hits = vector_search(vec, queries, k=k + 1, min_score=0.0, key=["doc_id"])
+    if n_probe is None:
+        hits = vector_search(vec, queries, k=k + 1, min_score=0.0, key=["doc_id"])
+    else:
+        centroids = ivf.default_centroids(vec, n_cells, ["doc_id"]).persist()
+        placed = ivf.assign_cells(vec, centroids).checkpoint(eager=True)
+        hits = ivf.index_search(placed, centroids, queries, k=k + 1, n_probe=n_probe, min_score=0.0, key=["doc_id"])
     others = hits.filter(F.col("query_id") != F.col("doc_id"))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     ranked = others.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)

@@ -111,13 +111,13 @@ def answer_stream(
     ``index_reader()`` returns ``(entries, centroids, meta)`` of the latest
     index version.  Answers of batch N replace partition ``batch_id=N``.
     """
-    from docweave.plans.answers import answer
+    from docweave.plans.answers import answer, distinct_questions
 
     stream = deduplicated_inbox(spark, source, glob, dedup_delay, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         entries, _, _ = index_reader()
-        questions = batch.select("query_id", "question").dropDuplicates(["query_id"])
+        questions = distinct_questions(batch).select("query_id", "question")
         answered = answer(questions, entries, embedder, model)
         write_batch_partition(answered, out, batch_id)
 

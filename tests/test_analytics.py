@@ -16,7 +16,7 @@ from docweave.operators.minhash import near_duplicates
 from docweave.plans import corpus, inbox, service
 from tests import brute
 
-WS = regex.compile(r"[\s　]+")
+WS = regex.compile(r"[\s\u3000]+")
 
 
 def normalize(q):
@@ -175,6 +175,36 @@ def test_term_frequencies_match_model(spark, sf01):
         assert d == df_count[t] and c == cf[t] and math.isclose(idf, math.log(n / d), rel_tol=1e-12)
 
 
-@pytest.mark.parametrize("job", [service.end_to_end_latency, inbox.question_clusters, inbox.similar_questions])
+def test_end_to_end_latency_within_rank_error(spark, sf01):
+    first_ok = {}
+    for r in pq.read_table(f"{sf01}/endpoint_log.parquet").to_pylist():
+        if r["status"] == "ok":
+            key = (r["served_at"], r["response_id"])
+            if r["query_id"] not in first_ok or key < first_ok[r["query_id"]]:
+                first_ok[r["query_id"]] = key
+    groups = collections.defaultdict(list)
+    for r in inbox_rows(sf01):
+        if r["query_id"] not in first_ok:
+            continue
+        day = r["received_at"].astimezone(dt.timezone.utc).date()
+        week = day - dt.timedelta(days=day.weekday())
+        channel = r["channel"].lower() if r["channel"] is not None else None
+        wait = (first_ok[r["query_id"]][0] - r["received_at"]) // dt.timedelta(milliseconds=1)
+        groups[(week, channel)].append(wait)
+    got = service.end_to_end_latency(spark, sf01).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = groups[(r.week, r.channel)]
+        assert r.answered == len(vals)
+        assert _rank_ok(vals, 0.5, r.p50_ms) and _rank_ok(vals, 0.95, r.p95_ms)
+
+
+@pytest.mark.parametrize("job", [inbox.question_clusters, inbox.similar_questions])
 def test_other_jobs_run(spark, sf001, job):
     assert job(spark, sf001).count() >= 0
+
+
+def test_document_neighbors_full_probe_equals_exact(spark, sf001):
+    exact = corpus.document_neighbors(spark, sf001)
+    probed = corpus.document_neighbors(spark, sf001, n_probe=8, n_cells=8)
+    assert sorted(exact.collect()) == sorted(probed.collect())
