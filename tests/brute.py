@@ -110,3 +110,27 @@ def cosine_topk(queries: dict, corpus: dict, k: int, min_score=None) -> list[tup
         for rank, (_, key, s) in enumerate(scored[:k], start=1):
             out.append((qid, rank, key, s))
     return out
+
+
+def spherical_kmeans(vectors: np.ndarray, start: np.ndarray, max_rounds: int = 20):
+    """(centroids, assignment, rounds) by the same rules as the Spark job."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cur = start.astype(np.float64)
+    prev_assign = None
+    rounds = 0
+    assign = None
+    while rounds < max_rounds:
+        rounds += 1
+        cos = (unit @ cur.T) / np.linalg.norm(cur, axis=1)[None, :]
+        assign = np.argmax(cos, axis=1)
+        new = cur.copy()
+        for c in range(len(cur)):
+            members = unit[assign == c]
+            if len(members):
+                s = members.sum(axis=0)
+                new[c] = s / np.linalg.norm(s)
+        changed = prev_assign is None or bool((assign != prev_assign).any())
+        prev_assign, cur = assign, new
+        if rounds > 1 and not changed:
+            break
+    return cur, assign, rounds
