@@ -88,19 +88,22 @@ def word_scan(uploads: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+# Key sets (one bigint per file) broadcast for semi-joins with the file bytes.
+KEY_BROADCAST_MAX_ROWS = 20_000_000
+
+
 def attach_content(
-    files: DataFrame, uploads: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    files: DataFrame, uploads: DataFrame, max_broadcast_rows: int = KEY_BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Add each file's ``content`` by ``upload_id``.
+    """``doc_id, upload_id, path, content`` of the given files (matched by ``upload_id``).
 
-    The file list is persisted and counted; within ``max_broadcast_rows`` it
-    is broadcast so the content scan is filtered map-side with no shuffle of
-    file bytes.  Beyond it Spark shuffles on ``upload_id``.
+    Only the key set is broadcast (8 bytes per file, size checked), so the
+    content scan is filtered map-side and file bytes are never shuffled;
+    beyond the bound Spark plans a shuffle join on ``upload_id``.
     """
-    files = files.persist()
-    small, _ = broadcast_if_small(files, max_broadcast_rows)
-    content = uploads.select("upload_id", "content")
-    return content.join(small, "upload_id", "inner")
+    ids, _ = broadcast_if_small(files.select("upload_id"), max_broadcast_rows)
+    content = uploads.select("upload_id", "path", "content").join(ids, "upload_id", "left_semi")
+    return content.select(tx.doc_id("path").alias("doc_id"), "upload_id", "path", "content")
 
 
 def file_version_history(uploads: DataFrame, arrival_buckets: int = 4096) -> DataFrame:
