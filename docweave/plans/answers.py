@@ -122,20 +122,27 @@ def filtered_search(
     department: str | None = None,
     include_confidential: bool = False,
     k: int = 5,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Top-k passages per inbox question drawn only from allowed folders (filter before ranking)."""
+    """Top-k passages per inbox question drawn only from allowed folders (filter before ranking).
+
+    The vectors come from the volume's latest index (built once if missing);
+    folder rules are applied to the entries before scoring, so disallowed
+    passages never compete for a rank.
+    """
+    entries, _, _ = ensure_volume_index(spark, root, schema)
     folders = ws.table(spark, root, "folders")
-    chunks = assign_folder(volume_chunks(ws.uploads(spark, root)), folders)
-    chunks = folder_attributes(chunks, folders.select("folder", "department", "confidential"))
+    placed = folder_attributes(
+        assign_folder(entries.select("doc_id", "chunk_no", "path", "embedding", "norm2"), folders),
+        folders.select("folder", "department", "confidential"),
+    )
     allowed = F.col("folder").isNotNull()
     if department is not None:
         allowed = allowed & (F.col("department") == department)
     if not include_confidential:
         allowed = allowed & ~F.col("confidential")
-    checkpoint_root(spark)
-    entries = HashedTokenEmbedder().embed(chunks.filter(allowed), "text").checkpoint(eager=True)
     questions = distinct_questions(ws.table(spark, root, "questions_inbox")).select("query_id", "question")
-    hits = retrieve(questions, entries, k=k)
+    hits = retrieve(questions, placed, k=k, where=allowed)
     with_path = attach_text(hits, entries, cols=("path",))
     return with_path.select("query_id", "rank", "doc_id", "chunk_no", "path", "score")
 

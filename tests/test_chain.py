@@ -110,3 +110,33 @@ def test_evaluate_retrieval_shape(spark, sf001):
 @pytest.mark.parametrize("text, tokens", [("!!!", []), ("A b", ["a", "b"])])
 def test_tokens_model(text, tokens):
     assert brute.tokens(text) == tokens
+
+
+def test_filtered_search_matches_model(spark, sf01):
+    import pyarrow.parquet as pq
+
+    folders = pq.read_table(f"{sf01}/folders.parquet").to_pylist()
+
+    def folder_of(path):
+        best = None
+        for f in folders:
+            if path.startswith(f["folder"] + "/") and (best is None or len(f["folder"]) > len(best["folder"])):
+                best = f
+        return best
+
+    corpus = {}
+    for did, (path, text) in brute.documents(sf01).items():
+        f = folder_of(path)
+        if f is None or f["confidential"]:
+            continue
+        for no, _, piece in brute.chunks_of(text):
+            corpus[(did, no)] = brute.hashed_vector(piece)
+    questions = {}
+    for r in pq.read_table(f"{sf01}/questions_inbox.parquet").to_pylist():
+        questions.setdefault(r["query_id"], brute.hashed_vector(r["question"] or ""))
+    sample = dict(sorted(questions.items())[:150])
+    want = brute.cosine_topk(sample, corpus, 5, min_score=0.0)
+    got = {(r.query_id, r.rank): ((r.doc_id, r.chunk_no), r.score) for r in answers.filtered_search(spark, sf01).collect()}
+    for qid, rank, key, score in want:
+        assert got[(qid, rank)][0] == key and abs(got[(qid, rank)][1] - score) < 1e-12
+    assert {q for q, _ in got if q in sample} == {w[0] for w in want}
