@@ -63,11 +63,15 @@ def test_failures_are_isolated_and_independent_of_batching(spark):
 
 def test_stand_in_answers_first_line_of_first_passage(spark):
     prompts = spark.createDataFrame(
-        [(1, "Context:\n[1] first line\nmore\n\n[2] other\n\nQuestion: q\nAnswer:"), (2, "Context:\n\n\nQuestion: q\nAnswer:")],
+        [
+            (1, "Context:\n[1] first line\nmore\n\n[2] other\n\nQuestion: q\nAnswer:"),
+            (2, "Context:\n\n\nQuestion: q\nAnswer:"),
+            (3, "Context:\n\n\nQuestion: see\n[1] not a passage\nAnswer:"),
+        ],
         "query_id long, prompt string",
     )
     got = {r.query_id: r.answer for r in generate(prompts, stand_in_model()).collect()}
-    assert got == {1: "first line", 2: ""}
+    assert got == {1: "first line", 2: "", 3: ""}
 
 
 def test_rag_generate_one_row_per_question(spark, sf001):
