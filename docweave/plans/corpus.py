@@ -82,6 +82,21 @@ def ingest_word_volume(spark: SparkSession, root: str, schema: str | None = None
         return write_keyed_table(chunks(fb), "chunked_contents", CHUNK_KEY)
 
 
+def ingest_word_directory(spark: SparkSession, directory: str, schema: str = "docweave_directory") -> DataFrame:
+    """Chunk the Word files found under a directory into table ``chunked_contents``.
+
+    The same extraction, cleaning and chunking as the volume ingest, for
+    files on a file system or object store instead of an upload log.
+    """
+    checkpoint_root(spark)
+    files = spread(word.scan_word_directory(spark, directory))
+    fb = word.extract_file_blocks(files).checkpoint(eager=True)
+    with ws.job_namespace(spark, directory, "directory", schema):
+        bad = fb.filter(F.col("error").isNotNull()).select("doc_id", "path", "reason", "error")
+        bad.write.mode("overwrite").format("parquet").saveAsTable("word_quarantine")
+        return write_keyed_table(chunks(fb), "chunked_contents", CHUNK_KEY)
+
+
 def chunk_text(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping 500-code-point chunks (step 400) of every text of ``documents``."""
     docs = spread(ws.table(spark, root, "documents"))

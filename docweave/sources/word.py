@@ -85,6 +85,42 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def scan_word_directory(spark, root: str) -> DataFrame:
+    """Word files under a directory: ``path, doc_id, modified, length, content``.
+
+    Reads with Spark's ``binaryFile`` source (recursive, ``*.docx`` in any
+    letter case).  ``path`` is relative to ``root`` so ``doc_id`` survives a
+    move of the directory.  Word lock files (``~$``), hidden names and empty
+    files are skipped.  Only the listing happens on the driver; executors read
+    the bytes.
+    """
+    base = root.rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.[dD][oO][cC][xX]")
+        .load(base)
+    )
+    # file URIs percent-encode names; decode them, keeping a literal "+"
+    decoded = F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B"))
+    root_path = base.split(":", 1)[-1].lstrip("/") if "://" in base or base.startswith("file:") else base.lstrip("/")
+    rel = F.regexp_extract(decoded, "^.*?" + _regex_escape(root_path) + "/(.*)$", 1)
+    named = files.withColumn("rel", rel)
+    return named.filter(tx.is_word_name("rel") & (F.col("length") > 0)).select(
+        F.col("rel").alias("path"),
+        tx.doc_id("rel").alias("doc_id"),
+        F.col("modificationTime").alias("modified"),
+        "length",
+        "content",
+    )
+
+
+def _regex_escape(text: str) -> str:
+    import re
+
+    return re.escape(text)
+
+
 def extract_file_blocks(files: DataFrame) -> DataFrame:
     """One row per file: ``doc_id, path, blocks, error, reason``.
 

@@ -1,7 +1,5 @@
 """Word ingestion jobs against a brute-force model of the same rules."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,4 +118,23 @@ def test_chunk_count_formula_edge_lengths(spark):
     assert 99 not in counts
     emoji = spark.createDataFrame([(1, "a😀日")], "doc_id long, text string")
     assert [r.text for r in chunk_text(emoji, size=2, overlap=1).orderBy("chunk_no").collect()] == ["a😀", "😀日"]
-    assert math.ceil(0) == 0
+
+
+def test_directory_scan_and_ingest(spark, tmp_path):
+    from tests.docx_fixtures import paragraphs_docx
+
+    (tmp_path / "sub").mkdir()
+    names = ["a.docx", "B.DOCX", "sub/c.docx", "日本 語.docx", "x+y (1).docx"]
+    skipped = ["~$a.docx", "_u.docx", ".h.docx"]
+    for i, name in enumerate(names + skipped):
+        (tmp_path / name).write_bytes(paragraphs_docx([f"line {i} of {name}", "", f"second  line\u3000{i}"]))
+    (tmp_path / "n.txt").write_text("not a word file")
+    (tmp_path / "empty.docx").write_bytes(b"")
+    (tmp_path / "broken.docx").write_bytes(b"not a zip")
+    scanned = {r.path: r.doc_id for r in word.scan_word_directory(spark, str(tmp_path)).collect()}
+    assert set(scanned) == set(names) | {"broken.docx"}
+    assert all(scanned[p] == brute.doc_id(p) for p in scanned)
+    table = corpus.ingest_word_directory(spark, str(tmp_path), schema="t_dir")
+    texts = {r.path: r.text for r in table.collect()}
+    assert set(texts) == set(names)
+    assert texts["a.docx"] == "line 0 of a.docx\nsecond line 0"
