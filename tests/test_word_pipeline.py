@@ -138,3 +138,20 @@ def test_directory_scan_and_ingest(spark, tmp_path):
     texts = {r.path: r.text for r in table.collect()}
     assert set(texts) == set(names)
     assert texts["a.docx"] == "line 0 of a.docx\nsecond line 0"
+
+
+def test_scan_and_ingest_match_model_on_odd_tables(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    want = set()
+    for did, (path, text) in brute.documents(odd).items():
+        for no, start, piece in brute.chunks_of(text):
+            want.add((did, no, path, start, piece, brute.sha256(piece)))
+    got = {tuple(r) for r in corpus.ingest_word_volume(spark, odd, schema="t_odd_ingest").collect()}
+    assert got == want
+    cur = brute.current(brute.uploads(odd))
+    scan = {(r.path, r.doc_id, r.upload_id, r.length) for r in corpus.word_scan(spark, odd).collect()}
+    assert scan == {(p, brute.doc_id(p), r["upload_id"], r["length"]) for p, r in cur.items() if brute.is_word(p, r["length"])}
