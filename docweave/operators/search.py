@@ -167,16 +167,19 @@ def _query_blocks(queries: DataFrame, query_key: str, max_queries: int) -> list[
         query_key, "embedding", "norm2"
     ).persist()
     n = usable.count()
-    if n == 0:
-        return []
     n_blocks = max(1, math.ceil(n * 1.25 / max_queries))
-    if n_blocks == 1:
-        return [_arrow_block(usable, query_key, max_queries * 2)]
-    blocked = usable.withColumn("_blk", F.pmod(F.xxhash64(query_key), F.lit(n_blocks)))
-    return [
-        _arrow_block(blocked.filter(F.col("_blk") == b).drop("_blk"), query_key, max_queries * 2)
-        for b in range(n_blocks)
-    ]
+    if n == 0:
+        blocks = []
+    elif n_blocks == 1:
+        blocks = [_arrow_block(usable, query_key, max_queries * 2)]
+    else:
+        blocked = usable.withColumn("_blk", F.pmod(F.xxhash64(query_key), F.lit(n_blocks)))
+        blocks = [
+            _arrow_block(blocked.filter(F.col("_blk") == b).drop("_blk"), query_key, max_queries * 2)
+            for b in range(n_blocks)
+        ]
+    usable.unpersist()
+    return blocks
 
 
 def _rank(cands: DataFrame, key: Sequence[str], k: int, query_key: str) -> DataFrame:
