@@ -118,6 +118,26 @@ def is_blank(text: Column | str) -> Column:
     return c.isNull() | (F.regexp_replace(c, WHITE_SPACE, "") == "")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def monday_of(ts: Column | str) -> Column:
     """The Monday on or before the UTC date of a timestamp."""
-    return F.date_trunc("week", _col(ts)).cast("date")
+    d = utc_date(ts)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))

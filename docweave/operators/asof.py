@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docweave.functions import text as tx
+
 STATE = "struct<event_time:timestamp,upload_id:bigint,op:string>"
 
 
@@ -45,15 +47,15 @@ def upload_at(probes: DataFrame, uploads: DataFrame, time_col: str) -> DataFrame
         F.lit(None).cast(STATE).alias("_state"),
         F.struct(*cols).alias("_p"),
     )
-    rows = up.unionByName(pr).withColumn("_day", F.to_date("_t"))
+    rows = up.unionByName(pr).withColumn("_day", tx.utc_date("_t"))
 
     in_day = Window.partitionBy("path", "_day").orderBy("_t", "_kind", "_state.upload_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
     scanned = rows.withColumn("_last", F.last("_state", ignorenulls=True).over(in_day)).filter(F.col("_kind") == 1)
 
-    day_last = up.groupBy("path", F.to_date("_t").alias("_day")).agg(F.max("_state").alias("_day_last"))
-    probe_days = pr.select("path", F.to_date("_t").alias("_day")).distinct()
+    day_last = up.groupBy("path", tx.utc_date("_t").alias("_day")).agg(F.max("_state").alias("_day_last"))
+    probe_days = pr.select("path", tx.utc_date("_t").alias("_day")).distinct()
     days = probe_days.join(day_last, ["path", "_day"], "full_outer")
     before = Window.partitionBy("path").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = days.withColumn("_carry", F.last("_day_last", ignorenulls=True).over(before)).select("path", "_day", "_carry")

@@ -71,7 +71,7 @@ def feedback_by_document(spark: SparkSession, root: str) -> DataFrame:
 def satisfaction_daily(spark: SparkSession, root: str) -> DataFrame:
     """Final ratings per UTC day of rating and model, with the share that were helpful."""
     rated = rated_responses(spark, root)
-    grouped = rated.groupBy(F.to_date("given_at").alias("day"), "model").agg(
+    grouped = rated.groupBy(tx.utc_date("given_at").alias("day"), "model").agg(
         F.count(F.lit(1)).alias("ratings"), F.count(F.when(F.col("rating") == 1, True)).alias("helpful")
     )
     return grouped.withColumn("share", F.col("helpful") / F.col("ratings"))

@@ -24,7 +24,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 def endpoint_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p95/p99 latency of successful responses per UTC day and model."""
     ok = _log(spark, root).filter(F.col("status") == "ok")
-    grouped = ok.groupBy(F.to_date("served_at").alias("day"), "model").agg(
+    grouped = ok.groupBy(tx.utc_date("served_at").alias("day"), "model").agg(
         F.count(F.lit(1)).alias("responses"),
         F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("p"),
     )
@@ -61,7 +61,7 @@ def end_to_end_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def endpoint_status_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Responses per UTC hour and status, with the status's share of the hour."""
-    counts = _log(spark, root).groupBy(F.date_trunc("hour", "served_at").alias("hour"), "status").agg(
+    counts = _log(spark, root).groupBy(tx.utc_hour("served_at").alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("responses")
     )
     hour = Window.partitionBy("hour")
@@ -72,7 +72,7 @@ def token_usage_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Responses and prompt/completion tokens per user, UTC day and model."""
     users = ws.table(spark, root, "questions_inbox").dropDuplicates(["query_id"]).select("query_id", "user_id")
     rows = _log(spark, root).join(users, "query_id", "left")
-    return rows.groupBy("user_id", F.to_date("served_at").alias("day"), "model").agg(
+    return rows.groupBy("user_id", tx.utc_date("served_at").alias("day"), "model").agg(
         F.count(F.lit(1)).alias("responses"),
         F.coalesce(F.sum("prompt_tokens"), F.lit(0)).cast("bigint").alias("prompt_tokens"),
         F.coalesce(F.sum("completion_tokens"), F.lit(0)).cast("bigint").alias("completion_tokens"),
@@ -132,7 +132,7 @@ def citations(log: DataFrame, ok_only: bool = True) -> DataFrame:
 def source_citation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Citations, citing answers, first-place citations and mean score per file and month."""
     c = citations(_log(spark, root))
-    return c.groupBy(F.trunc("served_at", "month").alias("month"), "path").agg(
+    return c.groupBy(tx.utc_month("served_at").alias("month"), "path").agg(
         F.count(F.lit(1)).alias("citations"),
         F.count_distinct("response_id").alias("answers"),
         F.count(F.when(F.col("pos") == 0, True)).alias("top_citations"),

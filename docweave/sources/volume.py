@@ -49,7 +49,8 @@ def _as_of(uploads: DataFrame, as_of) -> DataFrame:
     if as_of is None:
         return uploads
     if isinstance(as_of, str):
-        as_of = F.to_timestamp(F.lit(as_of))
+        # ISO 8601 with an offset ("...Z") is exact; a bare time reads in the session zone
+        as_of = F.lit(as_of).cast("timestamp")
     elif isinstance(as_of, (dt.datetime, dt.date)):
         as_of = F.lit(as_of).cast("timestamp")
     return uploads.filter(F.col("event_time") <= as_of)
@@ -119,7 +120,7 @@ def file_version_history(uploads: DataFrame, arrival_buckets: int = 4096) -> Dat
       maximum in ``upload_id`` order, computed inside ``(path, arrival
       bucket)`` with a carry-in over bucket summaries.
     """
-    meta = uploads.select(*META_COLUMNS).withColumn("_day", F.to_date("event_time"))
+    meta = uploads.select(*META_COLUMNS).withColumn("_day", tx.utc_date("event_time"))
     is_put = F.col("op") == "put"
     bounds = meta.agg(F.min("upload_id").alias("lo"), F.max("upload_id").alias("hi")).first()
     lo = int(bounds["lo"] or 0)
