@@ -208,7 +208,7 @@ def search_blocks(
     max_queries: int = MAX_QUERIES_PER_BLOCK,
     probe_fn=None,
 ) -> DataFrame:
-    """Shared driver of exact and cell-restricted search (see module notes)."""
+    """Exact and cell-restricted search share this implementation (see module notes)."""
     spark = entries.sparkSession
     with_cells = probe_fn is not None
     filtered = _filtered_entries(entries, where, key, with_cells)
