@@ -55,7 +55,7 @@ _ARROW_OUT = pa.schema(
 )
 
 
-def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract_batches(batches: Iterator[pa.RecordBatch], keep: tuple[str, ...] = ()) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids = batch.column("doc_id").to_pylist()
         paths = batch.column("path").to_pylist()
@@ -73,7 +73,7 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             blocks_out.append([{"block_no": n, "kind": k, "text": t} for n, (k, t) in enumerate(found)])
             errors.append(None)
             reasons.append(None)
-        yield pa.RecordBatch.from_arrays(
+        out = pa.RecordBatch.from_arrays(
             [
                 pa.array(doc_ids, pa.int64()),
                 pa.array(paths, pa.string()),
@@ -83,6 +83,11 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ],
             schema=_ARROW_OUT,
         )
+        if keep:
+            out = pa.RecordBatch.from_arrays(
+                list(out.columns) + [batch.column(c) for c in keep], names=out.schema.names + list(keep)
+            )
+        yield out
 
 
 def scan_word_directory(spark, root: str) -> DataFrame:
@@ -121,13 +126,17 @@ def _regex_escape(text: str) -> str:
     return re.escape(text)
 
 
-def extract_file_blocks(files: DataFrame) -> DataFrame:
-    """One row per file: ``doc_id, path, blocks, error, reason``.
+def extract_file_blocks(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per file: ``doc_id, path, blocks, error, reason`` plus the ``keep`` columns.
 
     ``files`` needs ``doc_id, path, content``.  ``blocks`` is null and
     ``error``/``reason`` are set for an unreadable file.
     """
-    return files.select("doc_id", "path", "content").mapInArrow(_extract_batches, FILE_BLOCKS_SCHEMA)
+    keep = tuple(keep)
+    schema = T.StructType(FILE_BLOCKS_SCHEMA.fields + [files.schema[c] for c in keep])
+    return files.select("doc_id", "path", "content", *keep).mapInArrow(
+        lambda batches: _extract_batches(batches, keep), schema
+    )
 
 
 def extract_blocks(file_blocks: DataFrame) -> DataFrame:
