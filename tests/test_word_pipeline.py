@@ -155,3 +155,18 @@ def test_scan_and_ingest_match_model_on_odd_tables(spark):
     cur = brute.current(brute.uploads(odd))
     scan = {(r.path, r.doc_id, r.upload_id, r.length) for r in corpus.word_scan(spark, odd).collect()}
     assert scan == {(p, brute.doc_id(p), r["upload_id"], r["length"]) for p, r in cur.items() if brute.is_word(p, r["length"])}
+
+
+def test_each_upload_is_parsed_once(spark, sf001):
+    import os
+
+    uploads = corpus.ws.uploads(spark, sf001)
+    first = sorted(tuple(r) for r in corpus.file_blocks(uploads).collect())
+    cache = corpus._extraction_cache(uploads)
+    files_before = sorted(os.listdir(cache.replace("file:", "")))
+    cached_rows = spark.read.parquet(cache).count()
+    second = sorted(tuple(r) for r in corpus.file_blocks(uploads).collect())
+    assert second == first
+    assert spark.read.parquet(cache).count() == cached_rows
+    parts_after = [f for f in sorted(os.listdir(cache.replace("file:", ""))) if f not in files_before and f.endswith(".parquet")]
+    assert all(spark.read.parquet(os.path.join(cache, f)).count() == 0 for f in parts_after)
