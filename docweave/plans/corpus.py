@@ -62,8 +62,9 @@ def file_blocks(uploads: DataFrame, as_of=None) -> DataFrame:
             raise
         cached = None
     missing = current if cached is None else current.join(cached.select("upload_id"), "upload_id", "left_anti")
-    files = spread(volume.attach_content(missing, uploads))
-    word.extract_file_blocks(files, keep=("upload_id",)).write.mode("append").parquet(cache)
+    if cached is None or missing.limit(1).count() > 0:
+        files = spread(volume.attach_content(missing, uploads))
+        word.extract_file_blocks(files, keep=("upload_id",)).write.mode("append").parquet(cache)
     ids, _ = broadcast_if_small(current)
     blocks = spark.read.schema(schema).parquet(cache).join(ids, "upload_id", "left_semi")
     return blocks.select("doc_id", "path", "blocks", "error", "reason")

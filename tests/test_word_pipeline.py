@@ -168,5 +168,4 @@ def test_each_upload_is_parsed_once(spark, sf001):
     second = sorted(tuple(r) for r in corpus.file_blocks(uploads).collect())
     assert second == first
     assert spark.read.parquet(cache).count() == cached_rows
-    parts_after = [f for f in sorted(os.listdir(cache.replace("file:", ""))) if f not in files_before and f.endswith(".parquet")]
-    assert all(spark.read.parquet(os.path.join(cache, f)).count() == 0 for f in parts_after)
+    assert sorted(os.listdir(cache.replace("file:", ""))) == files_before
