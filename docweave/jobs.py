@@ -45,6 +45,7 @@ JOBS = {
     "filtered_search": answers.filtered_search,
     "questions_without_hits": answers.questions_without_hits,
     "evaluate_retrieval": answers.evaluate_retrieval,
+    "learned_embedder_eval": answers.learned_embedder_eval,
     # inbox
     "question_dedup": inbox.question_dedup,
     "frequent_questions": inbox.frequent_questions,

@@ -180,3 +180,32 @@ def evaluate_retrieval(spark: SparkSession, root: str, k: int = 5, embedder: Emb
         F.when(has_target, F.col("hit_rank")).cast("int").alias("hit_rank"),
         F.when(has_target, F.coalesce(1.0 / F.col("hit_rank"), F.lit(0.0))).alias("reciprocal_rank"),
     )
+
+
+def learned_embedder_eval(spark: SparkSession, root: str, k: int = 5, dim: int = 64, seed: int = 11) -> DataFrame:
+    """Mean reciprocal rank and recall@k of each embedder on the evaluation set, side by side.
+
+    The hashed token embedder needs no fitting; the learned one (randomized
+    LSA, :mod:`docweave.operators.lsa`) is fitted on the current chunks. Both
+    rank the same chunk table, so the rows compare the embedders alone. Only
+    questions that name a relevant file are scored.
+    """
+    from docweave.operators.lsa import fit_lsa
+
+    checkpoint_root(spark)
+    chunks = volume_chunks(ws.uploads(spark, root)).select("doc_id", "chunk_no", "path", "text").checkpoint(eager=True)
+    embedders = [HashedTokenEmbedder(), fit_lsa(chunks, dim=dim, seed=seed, group="doc_id")]
+    rows = []
+    for emb in embedders:
+        ev = evaluate_retrieval(spark, root, k=k, embedder=emb, entries=emb.embed(chunks, "text"))
+        rows.append(
+            ev.filter(F.col("reciprocal_rank").isNotNull()).agg(
+                F.count(F.lit(1)).alias("questions"),
+                F.avg("reciprocal_rank").alias("mrr"),
+                F.avg(F.col("hit_rank").isNotNull().cast("double")).alias(f"recall_at_{k}"),
+            ).select(F.lit(emb.name).alias("embedder"), F.lit(emb.dim).alias("dim"), "*")
+        )
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

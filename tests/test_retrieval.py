@@ -185,3 +185,41 @@ def test_learned_embedder_is_deterministic_and_beats_hashed_mrr(spark, sf01):
         return ev.filter(F.col("reciprocal_rank").isNotNull()).agg(F.avg("reciprocal_rank")).first()[0]
 
     assert mrr(a) >= mrr(HashedTokenEmbedder())
+
+
+def test_learned_embedder_eval_matches_models(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from docweave.operators.lsa import fit_lsa
+    from docweave.plans import answers
+    from docweave.plans.corpus import volume_chunks, ws
+
+    out = {r.embedder: r for r in answers.learned_embedder_eval(spark, sf001).collect()}
+    hashed = HashedTokenEmbedder()
+    learned = fit_lsa(volume_chunks(ws.uploads(spark, sf001)).select("doc_id", "chunk_no", "path", "text"), dim=64, seed=11, group="doc_id")
+    assert set(out) == {hashed.name, learned.name}
+    assert out[learned.name].dim == 64
+
+    corpus, path_of = {}, {}
+    for did, (path, text) in brute.documents(sf001).items():
+        path_of[did] = path
+        for no, _, piece in brute.chunks_of(text):
+            corpus[(did, no)] = brute.hashed_vector(piece)
+    evals = [r for r in pq.read_table(f"{sf001}/eval_set.parquet").to_pylist() if r["relevant_path"] is not None]
+    want_rr = {r["eval_id"]: 0.0 for r in evals}
+    queries = {r["eval_id"]: brute.hashed_vector(r["question"] or "") for r in evals}
+    relevant = {r["eval_id"]: r["relevant_path"] for r in evals}
+    for qid, rank, key, _ in brute.cosine_topk(queries, corpus, 5):
+        if path_of[key[0]] == relevant[qid] and want_rr[qid] == 0.0:
+            want_rr[qid] = 1.0 / rank
+    row = out[hashed.name]
+    assert row.questions == len(evals)
+    assert abs(row.mrr - sum(want_rr.values()) / len(evals)) < 1e-12
+    assert abs(row.recall_at_5 - sum(v > 0 for v in want_rr.values()) / len(evals)) < 1e-12
+
+    per_q = answers.evaluate_retrieval(spark, sf001, embedder=learned, entries=learned.embed(
+        volume_chunks(ws.uploads(spark, sf001)), "text")).filter(F.col("reciprocal_rank").isNotNull()).collect()
+    lrow = out[learned.name]
+    assert lrow.questions == len(per_q)
+    assert abs(lrow.mrr - sum(r.reciprocal_rank for r in per_q) / len(per_q)) < 1e-12
+    assert abs(lrow.recall_at_5 - sum(r.hit_rank is not None for r in per_q) / len(per_q)) < 1e-12
