@@ -35,7 +35,7 @@ ORC_OPTIONS = {
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 #: Words remembered per Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Characters on whose class and case Python and the tokenizer agree: ASCII and most Latin letters.
 PLAIN = "\\t-\\r -~¡-įĲ-ſ"
 LETTERS, DIGITS = "a-zªµºß-öø-ſ", "0-9²³¹¼-¾"
@@ -115,7 +115,7 @@ def _encode_rows(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
         part, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text"):
             coded = [ids + end for ids in encode(batch.column("text"))]
             counts = np.array([len(c) // 4 for c in coded], np.int64)
             ends = np.cumsum(counts)
