@@ -27,14 +27,14 @@ from docweave.llm.language import held_out
 #: A document is toxic from this score on.
 THRESHOLD = 0.7
 #: Labelled documents learned from, toxic and other; a bound on the training sample only.
-SAMPLE_TOXIC, SAMPLE_OTHER = 3_000, 5_000
-#: Documents of either kind that the chain itself is fitted to, and its passes over them.
-FITTED, PASSES = 800, 40
+SAMPLE_TOXIC, SAMPLE_OTHER = 1_500, 2_500
+#: Other and toxic documents that the chain itself is fitted to, and its passes over them.
+FITTED, PASSES = (1_200, 400), 40
 #: Word beginnings used as features, besides the whole word, and size of the weight table.
 PREFIXES = (3, 4, 5, 6)
 WEIGHTS = 1 << 18
 #: Words remembered per batch reader.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 RESULT = "doc_id long, score double, spans array<struct<start:int,end:int,probability:double>>"
 
@@ -55,11 +55,9 @@ def starts(counts: np.ndarray) -> np.ndarray:
 
 
 def features(word: str) -> list[int]:
-    """Rows of the weight table: the whole word and its beginnings."""
-    if not word:
-        return [0] * (len(PREFIXES) + 1)
+    """Rows of the weight table: the whole word and its beginnings; 0 for those it is too short for."""
     ends = [zlib.crc32(f"{n}{word[:n]}".encode()) % (WEIGHTS - 1) + 1 if len(word) >= n else 0 for n in PREFIXES]
-    return [zlib.crc32(word.encode()) % (WEIGHTS - 1) + 1, *ends]
+    return [zlib.crc32(word.encode()) % (WEIGHTS - 1) + 1 if word else 0, *ends]
 
 
 @dataclass
@@ -71,11 +69,18 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
+    heads: dict[str, float] = field(default_factory=dict, repr=False)
 
     def word_score(self, word: str) -> float:
         score = self.known.get(word)
         if score is None:
-            score = float(self.weights[[f for f in features(word) if f]].sum() + self.weights[0])
+            head = word[: PREFIXES[-1]]
+            shared = self.heads.get(head)
+            if shared is None:
+                shared = float(self.weights[0] + sum(self.weights[f] for f in features(head)[1:] if f))
+                if len(self.heads) < CACHED_WORDS:
+                    self.heads[head] = shared
+            score = shared + float(self.weights[zlib.crc32(word.encode()) % (WEIGHTS - 1) + 1]) if word else shared
             if len(self.known) < CACHED_WORDS:
                 self.known[word] = score
         return score
@@ -110,18 +115,20 @@ def telling_words(words: list[str], tokens: np.ndarray, counts: np.ndarray, toxi
     not chance: the large-deviation bound on its toxic share, times the number
     of candidates of its length, is under 0.1.
     """
-    documents = np.repeat(np.arange(len(counts)), counts)
+    # Each word once per document.
+    once = np.unique(tokens * len(counts) + np.repeat(np.arange(len(counts)), counts))
+    word_of, document = once // len(counts), once % len(counts)
     base, marked = min(max(float(toxic.mean()), 1e-3), 0.5), np.zeros(len(words), bool)
     for n in (None, *PREFIXES):
         names: dict[str, int] = {}
         group = np.array([names.setdefault(w[:n], len(names)) if len(w) >= (n or 1) else -1 for w in words])
-        of_token = group[tokens]
-        pairs = np.unique(of_token[of_token >= 0] * len(counts) + documents[of_token >= 0])
+        of_word = group[word_of]
+        pairs = np.unique(of_word[of_word >= 0] * len(counts) + document[of_word >= 0])
         held = np.bincount(pairs // len(counts), minlength=len(names))
         bad = np.bincount(pairs // len(counts), weights=toxic[pairs % len(counts)], minlength=len(names))
         share = np.clip(bad / np.maximum(held, 1), 1e-9, 1 - 1e-9)
         surprise = held * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
-        telling = (share > 0.8) & (surprise > np.log(10 * max(1, len(names))))
+        telling = (share > 0.9) & (surprise > np.log(10 * max(1, len(names))))
         marked |= np.where(group >= 0, np.append(telling, False)[group], False)
     return marked
 
@@ -132,7 +139,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     marked = telling_words(words, tokens, counts, toxic)
     kept = np.zeros(len(toxic), bool)
     for kind in (0, 1):
-        kept[np.flatnonzero(toxic == kind)[:FITTED]] = True
+        kept[np.flatnonzero(toxic == kind)[: FITTED[kind]]] = True
     inside = np.repeat(kept, counts)
     used, tokens_fit = np.unique(tokens[inside], return_inverse=True)
     labels = (marked[tokens] & np.repeat(toxic == 1, counts))[inside].astype(float)
@@ -154,15 +161,15 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         model.weights += 0.7 * step / np.sqrt(squares)
         model.chain.pairs += 0.3 * by_pair / np.sqrt(pair_squares)
         model.chain.start += 0.3 * by_start / np.sqrt(start_squares)
-    every = np.array([model.word_score(w) for w in words] or [0.0])[tokens]
-    top = _log_odds(_highest(model.chain.marginals(every, starts(counts)), counts))
+    parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", 1 << 20)
+    top = _log_odds(np.concatenate([np.zeros(0), *(_highest(*model.token_marginals(p.column("text"))) for p in parts)]))
     design, at = np.column_stack([top, np.ones(len(top))]), np.array([0.5, 0.0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ at, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + np.diag([1e-2, 1e-2])
         at += np.linalg.solve(hessian, design.T @ (toxic - p) - 1e-2 * at)
     model.slope, model.offset = max(0.0, float(at[0])), float(at[1])
-    model.known = {}
+    model.known, model.heads = {}, {}
     return model
 
 
