@@ -163,6 +163,8 @@ def _pairs_within(least: float) -> Callable[[pa.Table], pa.Table]:
         found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for x in first:
             y = second[(of[second] != of[x]) & ((ids[second] > ids[x]) | (rows["i"][0] != rows["j"][0]))]
+            # Equal registers are about as frequent as shared shingles: a cheap test before the likelihood.
+            y = y[(values[x] == values[y]).sum(1) >= (least - 0.05) * REGISTERS]
             if len(y):
                 likely = estimate((values[x] > values[y]).sum(1), (values[x] < values[y]).sum(1), np.full(len(y), sizes[x]), sizes[y])
                 y = y[likely >= least]
@@ -225,10 +227,7 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
     best = stored(likely.groupBy("b").agg(F.max_by("a", F.struct("likely", "a")).alias("a")).select("a", "b"), "best-pairs")
     links = confirmed(best)
     components = stored(connected_components(links), "components")
-    rest = stored(across(likely.join(best, ["a", "b"], "left_anti"), components), "other-pairs")
-    if not rest.isEmpty():
-        links = links.union(confirmed(rest))
-        components = stored(connected_components(links), "components")
+    rest = across(likely.join(best, ["a", "b"], "left_anti"), components)
 
     # Members of one band that its first member did not bring together.
     named = bands.join(shared.where("n > 2"), "band").join(components.toDF("id", "in_id"), "id", "left").select(
@@ -241,10 +240,12 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
         .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .select("band", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(kinds.select("id", "size", "registers"), "id"))
-    rest = stored(dealt.groupBy("band", "i", "j").applyInArrow(_pairs_within(least), "a long, b long").distinct().join(
-        likely.select("a", "b"), ["a", "b"], "left_anti"), "other-pairs")
+    within = dealt.groupBy("band", "i", "j").applyInArrow(_pairs_within(least), "a long, b long").distinct()
+    rest = stored(rest.union(within.join(likely.select("a", "b"), ["a", "b"], "left_anti")), "other-pairs")
     if not rest.isEmpty():
-        components = stored(connected_components(links.union(confirmed(rest))), "components")
+        more = confirmed(rest)
+        if not more.isEmpty():
+            components = stored(connected_components(links.union(more)), "components")
 
     found = stored(kinds.select("same", "id").join(components.toDF("id", "component"), "id", "left").select(
         "same", F.coalesce("component", "id").alias("component_id")), "copy-groups")
