@@ -20,15 +20,16 @@ Text rules:
 from __future__ import annotations
 
 import io
+import re
 import zipfile
-import zlib
 from xml.etree import ElementTree as ET
 
 W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 MC = "{http://schemas.openxmlformats.org/markup-compatibility/2006}"
 
 DOCUMENT_PART = "word/document.xml"
-MAX_XML_BYTES = 256 * 1024 * 1024
+#: Elements that wrap rows, cells or paragraphs without being one.
+_WRAPPERS = frozenset({W + "sdt", W + "sdtContent", W + "customXml", W + "ins", W + "moveTo"})
 
 # Elements whose whole subtree carries no visible body text.
 _DROPPED = frozenset(
@@ -85,30 +86,29 @@ def paragraph_text(paragraph) -> str:
     return "".join(out)
 
 
+def _parts(element, tag: str):
+    """Rows of a table or cells of a row, also those inside content controls, but not those of inner tables."""
+    for child in element:
+        if child.tag == tag:
+            yield child
+        elif child.tag in _WRAPPERS:
+            yield from _parts(child, tag)
+
+
 def _cell_text(cell) -> str:
     lines: list[str] = []
     for child in cell:
         if child.tag == W + "p":
             lines.append(paragraph_text(child))
         elif child.tag == W + "tbl":
-            lines.extend(_row_text(row) for row in child.iter(W + "tr"))
-        elif child.tag == W + "sdt":
-            content = child.find(W + "sdtContent")
-            if content is not None:
-                lines.append(_cell_text(content))
+            lines.extend(_row_text(row) for row in _parts(child, W + "tr"))
+        elif child.tag in _WRAPPERS:
+            lines.append(_cell_text(child))
     return "\n".join(lines)
 
 
 def _row_text(row) -> str:
-    cells = []
-    for child in row:
-        if child.tag == W + "tc":
-            cells.append(_cell_text(child))
-        elif child.tag == W + "sdt":
-            content = child.find(W + "sdtContent")
-            if content is not None:
-                cells.extend(_cell_text(tc) for tc in content.iter(W + "tc"))
-    return " | ".join(cells)
+    return " | ".join(_cell_text(cell) for cell in _parts(row, W + "tc"))
 
 
 def _body_blocks(container, out: list[tuple[str, str]]) -> None:
@@ -117,9 +117,7 @@ def _body_blocks(container, out: list[tuple[str, str]]) -> None:
         if tag == W + "p":
             out.append(("paragraph", paragraph_text(child)))
         elif tag == W + "tbl":
-            for row in child:
-                if row.tag == W + "tr":
-                    out.append(("table_row", _row_text(row)))
+            out.extend(("table_row", _row_text(row)) for row in _parts(child, W + "tr"))
         elif tag == W + "sdt":
             content = child.find(W + "sdtContent")
             if content is not None:
@@ -134,8 +132,10 @@ def _body_blocks(container, out: list[tuple[str, str]]) -> None:
 
 def read_document_xml(content: bytes | None) -> bytes:
     """The raw ``word/document.xml`` of a .docx, or :class:`DocxError`."""
+    if content is None:
+        raise DocxError("not_zip", "no content")
     if not content:
-        raise DocxError("empty", "no content")
+        raise DocxError("empty", "no bytes")
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, OSError) as exc:
@@ -147,24 +147,32 @@ def read_document_xml(content: bytes | None) -> bytes:
             raise DocxError("no_document", f"no {DOCUMENT_PART} in the archive") from None
         if info.flag_bits & 0x1:
             raise DocxError("not_zip", "encrypted archive entry")
-        if info.file_size > MAX_XML_BYTES:
-            raise DocxError("bad_xml", f"{DOCUMENT_PART} larger than {MAX_XML_BYTES} bytes")
         try:
             return archive.read(info)
-        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError) as exc:
+        except Exception as exc:  # each compression method fails in its own way
             raise DocxError("not_zip", str(exc) or type(exc).__name__) from None
 
 
-def parse_blocks(xml_bytes: bytes) -> list[tuple[str, str]]:
-    """Ordered ``(kind, text)`` blocks of a document part, or :class:`DocxError`."""
+def parse_xml(xml_bytes: bytes):
+    """Root element; encodings that the XML parser does not know are decoded first."""
     try:
-        root = ET.fromstring(xml_bytes)
-    except ET.ParseError as exc:
+        declared = re.match(rb"""\s*<\?xml[^>]*?encoding=["']([\w.:-]+)["'][^>]*\?>""", xml_bytes)
+        if declared and declared[1].lower() not in (b"utf-8", b"utf-16", b"us-ascii", b"iso-8859-1"):
+            return ET.fromstring(xml_bytes[declared.end() :].decode(declared[1].decode()))
+        return ET.fromstring(xml_bytes)
+    except (ET.ParseError, ValueError, LookupError, RecursionError) as exc:
         raise DocxError("bad_xml", str(exc)) from None
-    body = root.find(W + "body")
+
+
+def parse_blocks(xml_bytes: bytes) -> list[tuple[str, str]]:
+    """Ordered ``(kind, text)`` blocks of a document part, or :class:`DocxError`."""
+    body = parse_xml(xml_bytes).find(W + "body")
     blocks: list[tuple[str, str]] = []
-    if body is not None:
-        _body_blocks(body, blocks)
+    try:
+        if body is not None:
+            _body_blocks(body, blocks)
+    except RecursionError:
+        raise DocxError("bad_xml", "elements are nested too deeply") from None
     return blocks
 
 
@@ -176,10 +184,7 @@ def docx_blocks(content: bytes | None) -> list[tuple[str, str]]:
 def content_problem(content: bytes | None) -> str | None:
     """The first failing content check (``not_zip``, ``no_document``, ``bad_xml``) or None."""
     try:
-        xml_bytes = read_document_xml(content)
-        ET.fromstring(xml_bytes)
+        docx_blocks(content)
     except DocxError as exc:
         return exc.reason
-    except ET.ParseError:
-        return "bad_xml"
     return None

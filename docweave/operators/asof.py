@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import text as tx
+from docweave.session import written
 
 STATE = "struct<event_time:timestamp,upload_id:bigint,op:string>"
 
@@ -30,7 +31,7 @@ def upload_at(probes: DataFrame, uploads: DataFrame, time_col: str) -> DataFrame
 
     ``probes`` needs ``path`` and ``time_col``; all its columns are kept.
     """
-    probes = probes.persist()
+    probes = written(probes, "probes")
     cols = probes.columns
     probe_type = probes.select(F.struct(*cols).alias("_p")).schema["_p"].dataType
     up = uploads.select(

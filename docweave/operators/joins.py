@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docweave.session import written
+
 # Default row bound for broadcasting a key set or lookup table.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -19,11 +21,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
     """Return ``(df or broadcast(df), row_count)``, broadcasting only within ``max_rows``.
 
-    The frame is persisted before it is counted, so the count materialises it
-    once and the join that follows reads the stored rows instead of
-    recomputing them.
+    The frame is written before it is counted, so the join that follows reads
+    the stored rows instead of recomputing them.
     """
-    df = df.persist()
+    df = written(df, "keys")
     n = df.count()
     return (F.broadcast(df) if n <= max_rows else df), n
 

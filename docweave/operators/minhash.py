@@ -24,6 +24,8 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docweave.session import written
+
 PRIME = 2_147_483_647
 
 
@@ -82,9 +84,9 @@ def near_duplicates(
     Columns: ``<key>_a, <key>_b, <carry>_a, <carry>_b..., similarity``.
     """
     base = docs.select(key, *carry, text, F.sha2(F.col(text), 256).alias("_th")).filter(F.col(text).isNotNull())
-    base = base.persist()
+    base = written(base, "texts")
     reps = base.groupBy("_th").agg(F.first(text).alias(text)).select("_th", shingle_hashes(F.col(text), n).alias("_sh"))
-    reps = reps.persist()
+    reps = written(reps, "shingles")
     cands = minhash_candidates(reps, "_th", "_sh")
     sa = reps.select(F.col("_th").alias("key_a"), F.col("_sh").alias("_sa"))
     sb = reps.select(F.col("_th").alias("key_b"), F.col("_sh").alias("_sb"))

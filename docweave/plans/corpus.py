@@ -10,19 +10,16 @@ it is reused, so it runs once per job and survives executor loss.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docweave.functions import text as tx
 from docweave.functions.folders import assign_folder
 from docweave.operators.chunk import chunk_text as chunk_op
 from docweave.operators.embed import sparse_weights
-from docweave.operators.joins import broadcast_if_small, spread
+from docweave.operators.joins import spread
 from docweave.plans import workspace as ws
-from docweave.session import checkpoint_root
+from docweave.session import checkpoint_root, written
 from docweave.sources import volume, word
 from docweave.sources.catalog import write_keyed_table
 
@@ -31,43 +28,17 @@ CHUNK_KEY = ["doc_id", "chunk_no"]
 
 
 # Bump when extraction rules change, so cached results of older rules are not reused.
-EXTRACTION_VERSION = "v1"
-
-
-def _extraction_cache(uploads: DataFrame) -> str:
-    """Folder of parsed uploads for this upload log, under the shared checkpoint folder."""
-    spark = uploads.sparkSession
-    sources = ",".join(sorted(uploads.inputFiles()))
-    tag = hashlib.md5(sources.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/cache/word-blocks-{EXTRACTION_VERSION}-{tag}"
 
 
 def file_blocks(uploads: DataFrame, as_of=None) -> DataFrame:
     """Per current Word file: ``doc_id, path, blocks, error, reason``.
 
-    Uploads never change once logged, so each one is parsed once: parsed
-    uploads are appended to a cache folder keyed by ``upload_id`` and later
-    jobs (or reruns) only parse uploads missing from it.  The cache is a
-    written table in the shared folder, so results survive executor loss.
-    A single writer per upload log is assumed.
+    Every call parses the files current at ``as_of`` and writes the result
+    once, so that the stages after it do not parse them again.
     """
-    spark = uploads.sparkSession
-    cache = _extraction_cache(uploads)
-    schema = T.StructType(word.FILE_BLOCKS_SCHEMA.fields + [T.StructField("upload_id", T.LongType())])
-    current = volume.word_scan(uploads, as_of).select("upload_id").persist()
-    try:
-        cached = spark.read.schema(schema).parquet(cache)
-    except Exception as exc:  # no cache yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
-            raise
-        cached = None
-    missing = current if cached is None else current.join(cached.select("upload_id"), "upload_id", "left_anti")
-    if cached is None or missing.limit(1).count() > 0:
-        files = spread(volume.attach_content(missing, uploads))
-        word.extract_file_blocks(files, keep=("upload_id",)).write.mode("append").parquet(cache)
-    ids, _ = broadcast_if_small(current)
-    blocks = spark.read.schema(schema).parquet(cache).join(ids, "upload_id", "left_semi")
-    return blocks.select("doc_id", "path", "blocks", "error", "reason")
+    current = volume.word_scan(uploads, as_of).select("upload_id")
+    files = spread(volume.attach_content(current, uploads))
+    return written(word.extract_file_blocks(files), "word-blocks").select("doc_id", "path", "blocks", "error", "reason")
 
 
 def documents(fb: DataFrame) -> DataFrame:
@@ -194,7 +165,7 @@ def _doc_token_counts(docs: DataFrame, carry: list[str]) -> DataFrame:
 
 
 def _term_frequencies(docs: DataFrame) -> tuple[DataFrame, int]:
-    docs = docs.persist()
+    docs = written(docs, "documents")
     n_docs = docs.count()
     counts = _doc_token_counts(docs, [])
     tdf = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.sum("n").alias("cf"))
@@ -254,7 +225,7 @@ def document_neighbors(spark: SparkSession, root: str, k: int = 5, n_probe: int
     if n_probe is None:
         hits = vector_search(vec, queries, k=k + 1, min_score=0.0, key=["doc_id"])
     else:
-        centroids = ivf.default_centroids(vec, n_cells, ["doc_id"]).persist()
+        centroids = written(ivf.default_centroids(vec, n_cells, ["doc_id"]), "centroids")
         placed = ivf.assign_cells(vec, centroids).checkpoint(eager=True)
         hits = ivf.index_search(placed, centroids, queries, k=k + 1, n_probe=n_probe, min_score=0.0, key=["doc_id"])
     others = hits.filter(F.col("query_id") != F.col("doc_id"))

@@ -13,7 +13,7 @@ from docweave.operators.search import vector_search as exact_search
 from docweave.plans import workspace as ws
 from docweave.plans.corpus import volume_chunks
 from docweave.plans.volume_log import DEFAULT_T1
-from docweave.session import checkpoint_root
+from docweave.session import checkpoint_root, written
 
 INDEX_NAME = "chunk_index"
 N_CELLS = 16
@@ -45,7 +45,7 @@ def vector_search(spark: SparkSession, root: str, k: int = 5, where=None, min_sc
 def _embedding_cells(spark: SparkSession, root: str):
     queries, corpus = _embedding_split(spark, root)
     emb = ensure_norm2(ws.table(spark, root, "embeddings"))
-    centroids = ivf.default_centroids(emb, N_CELLS, ["vec_id"]).persist()
+    centroids = written(ivf.default_centroids(emb, N_CELLS, ["vec_id"]), "centroids")
     entries = ivf.assign_cells(corpus, centroids)
     return queries, entries, centroids
 
@@ -61,7 +61,7 @@ def index_recall_at_k(spark: SparkSession, root: str, k: int = 5, probes=(1, 2,
     queries, entries, centroids = _embedding_cells(spark, root)
     checkpoint_root(spark)
     entries = entries.checkpoint(eager=True)
-    exact = exact_search(entries, queries, k=k, key=["vec_id"]).select("query_id", "vec_id").persist()
+    exact = written(exact_search(entries, queries, k=k, key=["vec_id"]).select("query_id", "vec_id"), "exact-hits")
     parts = []
     for n_probe in probes:
         approx = ivf.index_search(entries, centroids, queries, k, n_probe, key=["vec_id"]).select("query_id", "vec_id")
@@ -95,15 +95,25 @@ def build_vector_index(
     embedder = embedder or HashedTokenEmbedder()
     entries = embed_chunks(volume_chunks(ws.uploads(spark, root), as_of), embedder)
     with ws.job_namespace(spark, root, "volume", schema):
-        written, _ = ivf.build_index(entries, INDEX_NAME, embedder.name, embedder.dim, N_CELLS, centroids)
-        return written.select("doc_id", "chunk_no", "cell", "norm2", "embedding")
+        index, _ = ivf.build_index(entries, INDEX_NAME, embedder.name, embedder.dim, N_CELLS, centroids)
+        state = log_state(spark, root) if as_of is None else (None, None)
+        source = spark.createDataFrame([state], "last_upload long, uploads long").coalesce(1)
+        source.write.mode("overwrite").saveAsTable(f"{INDEX_NAME}_source")
+        return index.select("doc_id", "chunk_no", "cell", "norm2", "embedding")
+
+
+def log_state(spark: SparkSession, root: str) -> tuple[int | None, int]:
+    """Latest ``upload_id`` and row count of the upload log; they change whenever the volume does."""
+    return tuple(ws.uploads(spark, root).agg(F.max("upload_id"), F.count("*")).first())
 
 
 def ensure_volume_index(spark: SparkSession, root: str, schema: str | None = None, embedder: Embedder | None = None):
-    """The latest index of the volume, built first when none exists: ``(entries, centroids, meta)``."""
+    """The latest index of the volume, built first when none exists or the log has changed since: ``(entries, centroids, meta)``."""
     embedder = embedder or HashedTokenEmbedder()
     with ws.job_namespace(spark, root, "volume", schema):
-        if ivf.latest_version(spark, INDEX_NAME) is None:
+        source = f"{INDEX_NAME}_source"
+        known = tuple(spark.table(source).first()) if spark.catalog.tableExists(source) else None
+        if ivf.latest_version(spark, INDEX_NAME) is None or known != log_state(spark, root):
             build_vector_index(spark, root, schema, embedder)
         entries, centroids, meta = ivf.read_index(spark, INDEX_NAME)
     if meta["embedder"] != embedder.name or int(meta["dim"]) != embedder.dim:
@@ -118,7 +128,7 @@ def index_cell_sizes(spark: SparkSession, root: str) -> DataFrame:
     entries = embed_chunks(volume_chunks(ws.uploads(spark, root)))
     checkpoint_root(spark)
     entries = entries.checkpoint(eager=True)
-    centroids = ivf.default_centroids(entries, N_CELLS).persist()
+    centroids = written(ivf.default_centroids(entries, N_CELLS), "centroids")
     placed = ivf.assign_cells(entries, centroids)
     cent = ivf.centroid_matrix(centroids)
     cent_norm2 = np.einsum("ij,ij->i", cent, cent)

@@ -11,6 +11,7 @@ from docweave.operators.asof import upload_at
 from docweave.operators.joins import broadcast_if_small
 from docweave.plans import workspace as ws
 from docweave.plans.inbox import clean_questions
+from docweave.session import written
 from docweave.sources import volume
 
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the group size.
@@ -155,7 +156,7 @@ def stale_citations(spark: SparkSession, root: str) -> DataFrame:
     cited = citations(_log(spark, root)).select("response_id", "path", "served_at").dropDuplicates(["response_id", "path"])
     then = upload_at(cited, up.select("path", "event_time", "upload_id", "op"), "served_at")
     now = volume.volume_snapshot(up).select("path", F.col("upload_id").alias("now_upload_id"))
-    joined = then.join(now, "path", "left").persist()
+    joined = written(then.join(now, "path", "left"), "citations")
     present_then = F.col("at_op") == "put"
     present_now = F.col("now_upload_id").isNotNull()
     same_upload = F.col("at_upload_id") == F.col("now_upload_id")

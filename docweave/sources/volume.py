@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docweave.session import written
 from docweave.functions import text as tx
 from docweave.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
@@ -178,8 +179,8 @@ def file_version_history(uploads: DataFrame, arrival_buckets: int = 4096) -> Dat
 
 
 def content_sha256(uploads: DataFrame) -> DataFrame:
-    """``upload_id, sha256`` of every put's bytes, computed map-side next to the scan."""
-    return uploads.filter(F.col("op") == "put").select(
+    """``upload_id, sha256`` of every put that has bytes, computed map-side next to the scan."""
+    return uploads.filter((F.col("op") == "put") & F.col("content").isNotNull()).select(
         "upload_id", F.sha2(F.col("content"), 256).alias("sha256")
     )
 
@@ -192,7 +193,7 @@ def duplicate_files(uploads: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_
     and the path lists are only built for digests seen twice.
     """
     snap = volume_snapshot(uploads).filter(F.col("length") > 0).select("path", "upload_id", "length")
-    snap = snap.persist()
+    snap = written(snap, "present-files")
     small, _ = broadcast_if_small(snap.select("upload_id"), max_broadcast_rows)
     digests = content_sha256(uploads).join(small, "upload_id", "left_semi")
     files = snap.join(digests, "upload_id")
@@ -214,7 +215,7 @@ def snapshot_diff(uploads: DataFrame, t1, t2, max_broadcast_rows: int = BROADCAS
     """
     old = volume_snapshot(uploads, t1).select("path", F.col("upload_id").alias("old_upload_id"))
     new = volume_snapshot(uploads, t2).select("path", F.col("upload_id").alias("new_upload_id"))
-    both = old.join(new, "path", "full_outer").persist()
+    both = written(old.join(new, "path", "full_outer"), "snapshots")
     need = (
         both.filter(
             F.col("old_upload_id").isNotNull()
@@ -233,7 +234,7 @@ def snapshot_diff(uploads: DataFrame, t1, t2, max_broadcast_rows: int = BROADCAS
         F.when(F.col("old_upload_id").isNull(), "added")
         .when(F.col("new_upload_id").isNull(), "removed")
         .when(F.col("old_upload_id") == F.col("new_upload_id"), "unchanged")
-        .when(F.col("old_sha") == F.col("new_sha"), "unchanged")
+        .when(F.col("old_sha").eqNullSafe(F.col("new_sha")), "unchanged")
         .otherwise("changed")
     )
     return joined.select("path", change.alias("change"), "old_upload_id", "new_upload_id")

@@ -72,3 +72,27 @@ def test_unreadable_files(content, reason):
 
 def test_readable_file_has_no_problem():
     assert content_problem(docx_bytes(para(run("ok")))) is None
+
+
+def test_declared_encoding_is_decoded():
+    xml = document_xml(para(run("日本語"))).replace("UTF-8", "shift_jis").encode("shift_jis")
+    assert docx_blocks(docx_bytes(raw_xml=xml)) == [("paragraph", "日本語")]
+    assert content_problem(docx_bytes(raw_xml=xml.replace(b"shift_jis", b"no-such-one"))) == "bad_xml"
+
+
+def test_rows_in_content_controls_and_inner_tables():
+    cell = lambda inner: f"<w:tc>{inner}</w:tc>"
+    table = lambda *rows: "<w:tbl>" + "".join(rows) + "</w:tbl>"
+    row = lambda *cells: "<w:tr>" + "".join(cells) + "</w:tr>"
+    deep = table(row(cell(para(run("c")))))
+    inner = table(row(cell(para(run("b")) + deep)))
+    body = table(row(cell(para(run("a")) + inner)), f"<w:sdt><w:sdtContent>{row(cell(para(run('d'))))}</w:sdtContent></w:sdt>")
+    assert docx_blocks(docx_bytes(body)) == [("table_row", "a\nb\nc"), ("table_row", "d")]
+
+
+def test_null_content_is_not_an_empty_file():
+    assert content_problem(None) == "not_zip" and content_problem(b"") == "empty"
+
+
+def test_nesting_beyond_the_stack_is_bad_xml():
+    assert content_problem(docx_bytes("<w:sdt><w:sdtContent>" * 3000 + "</w:sdtContent></w:sdt>" * 3000)) == "bad_xml"

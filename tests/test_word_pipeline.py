@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.docx_fixtures import paragraphs_docx
 from docweave.plans import corpus, volume_log
 from docweave.sources import word
 from docweave.sources.catalog import KeyError_, write_keyed_table
@@ -157,15 +158,14 @@ def test_scan_and_ingest_match_model_on_odd_tables(spark):
     assert scan == {(p, brute.doc_id(p), r["upload_id"], r["length"]) for p, r in cur.items() if brute.is_word(p, r["length"])}
 
 
-def test_each_upload_is_parsed_once(spark, sf001):
-    import os
-
-    uploads = corpus.ws.uploads(spark, sf001)
-    first = sorted(tuple(r) for r in corpus.file_blocks(uploads).collect())
-    cache = corpus._extraction_cache(uploads)
-    files_before = sorted(os.listdir(cache.replace("file:", "")))
-    cached_rows = spark.read.parquet(cache).count()
-    second = sorted(tuple(r) for r in corpus.file_blocks(uploads).collect())
-    assert second == first
-    assert spark.read.parquet(cache).count() == cached_rows
-    assert sorted(os.listdir(cache.replace("file:", ""))) == files_before
+def test_results_follow_the_log(spark, sf001, tmp_path):
+    """A new upload (made up here) is seen by the same jobs in the same session."""
+    root, log = str(tmp_path), spark.read.parquet(f"{sf001}/file_uploads.parquet")
+    log.write.parquet(f"{root}/file_uploads.parquet")
+    before = corpus.word_assemble(spark, root).count()
+    row = {**log.orderBy("upload_id").first().asDict(), "upload_id": 10**9, "path": "new/file.docx", "op": "put",
+           "content": bytearray(paragraphs_docx(["Brand new text."]))}
+    row["length"] = len(row["content"])
+    spark.createDataFrame([row], log.schema).write.mode("append").parquet(f"{root}/file_uploads.parquet")
+    after = corpus.word_assemble(spark, root)
+    assert after.count() == before + 1 and after.where("path = 'new/file.docx'").first()["text"] == "Brand new text."
