@@ -11,5 +11,6 @@ SELECT sha256(u.content) AS content_sha256,
        list_sort(list(p.path)) AS paths,
        max(p.length) AS length
 FROM present p JOIN file_uploads u USING (upload_id)
+WHERE u.content IS NOT NULL
 GROUP BY 1
 HAVING count(*) >= 2

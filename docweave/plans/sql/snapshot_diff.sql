@@ -12,7 +12,7 @@ WITH snap AS (
 SELECT coalesce(o.path, n.path) AS path,
        CASE WHEN o.path IS NULL THEN 'added'
             WHEN n.path IS NULL THEN 'removed'
-            WHEN o.upload_id = n.upload_id OR sha256(o.content) = sha256(n.content) THEN 'unchanged'
+            WHEN o.upload_id = n.upload_id OR sha256(o.content) IS NOT DISTINCT FROM sha256(n.content) THEN 'unchanged'
             ELSE 'changed' END AS change,
        o.upload_id AS old_upload_id,
        n.upload_id AS new_upload_id
