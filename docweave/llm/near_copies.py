@@ -6,9 +6,9 @@ often equal, so documents that agree on a band of them are candidates; a
 likelihood estimate from all registers drops most false ones, and the shingle
 sets themselves confirm the rest.
 
-A group of many near copies is never compared pair by pair.  Its members are
-first compared with one partner each, then with those that are not yet in the
-same component.
+Members of a band are first compared with one partner each.  Those that are not
+in the same component then are compared in blocks, each of which returns only
+the links that join components, not the pairs that it looked at.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ REGISTERS, BAND = 128, 4
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
 #: Pairs are confirmed if their estimate is at most four standard errors below the threshold.
 MARGIN = 4 * (0.8 * 0.2 / REGISTERS) ** 0.5
-#: Members of a band compared in one task.
-BLOCK = 1_024
+#: Members of a band compared at once, and shingles that they have together.
+BLOCK, BLOCK_SHINGLES = 2_048, 1 << 20
 _MULTIPLIERS = (np.random.default_rng(11).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, same binary, registers binary"
 
@@ -153,23 +153,47 @@ def _estimate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "likely"])
 
 
-def _pairs_within(least: float) -> Callable[[pa.Table], pa.Table]:
-    """Likely pairs between two blocks of one band that lie in different components."""
+def _hashes(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(batch.column("text"), words)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
+
+    return rows
+
+
+def _links_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between two blocks of one band that join different components.
+
+    Members with enough equal registers are confirmed on their full sets.
+    Once linked, their components count as one, so a block returns fewer links
+    than it has members.
+    """
+    least = (similarity / 100 - MARGIN - 0.05) * REGISTERS
+
     def block(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        ids, of, sizes, own = (rows[c].to_numpy() for c in ("id", "component", "size", "own"))
-        values = _registers(rows["registers"])
-        first, second = np.flatnonzero(own == rows["i"][0].as_py()), np.flatnonzero(own == rows["j"][0].as_py())
-        found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for x in first:
-            y = second[(of[second] != of[x]) & ((ids[second] > ids[x]) | (rows["i"][0] != rows["j"][0]))]
-            # Equal registers are about as frequent as shared shingles: a cheap test before the likelihood.
-            y = y[(values[x] == values[y]).sum(1) >= (least - 0.05) * REGISTERS]
-            if len(y):
-                likely = estimate((values[x] > values[y]).sum(1), (values[x] < values[y]).sum(1), np.full(len(y), sizes[x]), sizes[y])
-                y = y[likely >= least]
-                found.append((np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])))
-        return pa.table({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+        ids, of, own = (rows[c].to_numpy() for c in ("id", "component", "own"))
+        of, registers, sets = of.copy(), _registers(rows["registers"]), rows["shingles"].to_pylist()
+        sizes = np.array([len(s) // 8 for s in sets])
+        codes = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)[1].astype(np.int32)
+        begins, present = np.cumsum(sizes) - sizes, np.zeros(len(codes), np.int32)
+        first, second = own == rows["i"][0].as_py(), own == rows["j"][0].as_py()
+        found: list[tuple[int, int]] = []
+        for x in np.flatnonzero(first):
+            y = np.flatnonzero(second & (of != of[x]))
+            y = y[(registers[x] == registers[y]).sum(1) >= least]
+            if not len(y):
+                continue
+            mine = codes[begins[x] : begins[x] + sizes[x]]
+            present[mine] = 1
+            shared = np.add.reduceat(present[codes], begins)[y]
+            present[mine] = 0
+            y = y[100 * shared >= similarity * (sizes[x] + sizes[y] - shared)]
+            joined, at = np.unique(of[y], return_index=True)
+            found += [(ids[x], ids[i]) for i in y[at]]
+            of[np.isin(of, joined)] = of[x]
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
 
     return block
 
@@ -230,22 +254,23 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
     rest = across(likely.join(best, ["a", "b"], "left_anti"), components)
 
     # Members of one band that its first member did not bring together.
-    named = bands.join(shared.where("n > 2"), "band").join(components.toDF("id", "in_id"), "id", "left").select(
-        "band", "id", "n", F.coalesce("in_id", "id").alias("component"))
-    mixed = stored(named, "band-members")
-    split = stored(mixed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band"), "mixed-bands")
-    last = F.ceil(F.col("n") / BLOCK) - 1
+    mixed = stored(bands.join(shared.where("n > 2").select("band"), "band").join(components.toDF("id", "in_id"), "id", "left").join(
+        kinds.select("id", "size"), "id").select("band", "id", "size", F.coalesce("in_id", "id").alias("component")), "band-members")
+    split = stored(mixed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("size").alias("shingles"),
+    ).where("low <> high").select("band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")), "mixed-bands")
+    apart = mixed.join(split, "band")
+    sets = stored(rows.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        _hashes(words), "id long, shingles binary").where("length(shingles) > 0"), "band-sets")
     dealt = (
-        mixed.join(split, "band").withColumn("own", F.pmod(F.hash("id"), last + 1).cast("long"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        apart.withColumn("own", F.pmod(F.hash("id"), "blocks").cast("long"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("band", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(kinds.select("id", "size", "registers"), "id"))
-    within = dealt.groupBy("band", "i", "j").applyInArrow(_pairs_within(least), "a long, b long").distinct()
-    rest = stored(rest.union(within.join(likely.select("a", "b"), ["a", "b"], "left_anti")), "other-pairs")
-    if not rest.isEmpty():
-        more = confirmed(rest)
-        if not more.isEmpty():
-            components = stored(connected_components(links.union(more)), "components")
+        .join(kinds.select("id", "registers"), "id").join(sets, "id"))
+    within = stored(dealt.groupBy("band", "i", "j").applyInArrow(_links_within(similarity), "a long, b long"), "band-links")
+    more = stored(confirmed(rest).union(within), "other-links")
+    if not more.isEmpty():
+        components = stored(connected_components(links.union(more)), "components")
 
     found = stored(kinds.select("same", "id").join(components.toDF("id", "component"), "id", "left").select(
         "same", F.coalesce("component", "id").alias("component_id")), "copy-groups")

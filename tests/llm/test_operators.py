@@ -107,6 +107,21 @@ def test_benchmark_items_with_edits(spark):
     assert contamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def compare_copies(spark, rows):
+    """Check shingle counts and components against a comparison of all pairs; return the components."""
+    got = {x["doc_id"]: x for x in near_copies.group_copies(rows_of(spark, rows), words=4).collect()}
+    sets = {i: {tuple(w[a : a + 4]) for a in range(max(1, len(w) - 3))} if (w := re.findall(r"\S+", t or "")) else set() for i, t, *_ in rows}
+    component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    before = None
+    while before != component:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert {i: (x["n_shingles"], x["component_id"]) for i, x in got.items()} == {i: (len(sets[i]), component[i]) for i in sets}
+    return component
+
+
 def test_near_copies_match_brute_force(spark):
     r, rows = random.Random(3), [x for x in odd_rows()]
     for i in range(100, 130):
@@ -115,15 +130,20 @@ def test_near_copies_match_brute_force(spark):
         words = prose("x", 80, 100 + i % 5).split()
         words[r.randrange(80)] = "new"
         rows.append((i, " ".join(words), None, None))
-    got = {x["doc_id"]: x for x in near_copies.group_copies(rows_of(spark, rows), words=4).collect()}
-    sets = {i: {tuple(w[a : a + 4]) for a in range(max(1, len(w) - 3))} if (w := re.findall(r"\S+", t or "")) else set() for i, t, *_ in rows}
-    component = {i: i for i in sets}
-    for _ in range(6):
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
-    assert {i: (x["n_shingles"], x["component_id"]) for i, x in got.items()} == {i: (len(sets[i]), component[i]) for i in sets}
+    compare_copies(spark, rows)
+
+
+def test_group_with_similarities_around_the_threshold(spark, monkeypatch):
+    """Versions of one text, many of them too far from each other to link, compared in several blocks."""
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    r, rows = random.Random(5), []
+    for i in range(120):
+        words = prose("x", 120, 1).split()
+        for at in r.sample(range(120), r.randint(1, 7)):
+            words[at] = f"new{r.randrange(3)}"
+        rows.append((i, " ".join(words), None, None))
+    component = compare_copies(spark, rows)
+    assert 1 < len(set(component.values())) < 120
 
 
 def test_components(spark):
