@@ -260,7 +260,9 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("size").alias("shingles"),
     ).where("low <> high").select("band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")), "mixed-bands")
     apart = mixed.join(split, "band")
-    sets = stored(rows.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+    # Stored first, so that Spark knows how few they are and need not shuffle all texts.
+    wanted = stored(apart.select(F.col("id").alias("doc_id")).distinct(), "band-ids")
+    sets = stored(rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _hashes(words), "id long, shingles binary").where("length(shingles) > 0"), "band-sets")
     dealt = (
         apart.withColumn("own", F.pmod(F.hash("id"), "blocks").cast("long"))
