@@ -253,12 +253,14 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
     components = stored(connected_components(links), "components")
     rest = across(likely.join(best, ["a", "b"], "left_anti"), components)
 
-    # Members of one band that its first member did not bring together.
+    # Members of one band that its first member did not bring together; bands with the same members count once.
     mixed = stored(bands.join(shared.where("n > 2").select("band"), "band").join(components.toDF("id", "in_id"), "id", "left").join(
         kinds.select("id", "size"), "id").select("band", "id", "size", F.coalesce("in_id", "id").alias("component")), "band-members")
     split = stored(mixed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("size").alias("shingles"),
-    ).where("low <> high").select("band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")), "mixed-bands")
+        F.bit_xor(F.xxhash64("id")).alias("who"),
+    ).where("low <> high").dropDuplicates(["who", "n", "shingles"]).select(
+        "band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")), "mixed-bands")
     apart = mixed.join(split, "band")
     # Stored first, so that Spark knows how few they are and need not shuffle all texts.
     wanted = stored(apart.select(F.col("id").alias("doc_id")).distinct(), "band-ids")
