@@ -44,7 +44,7 @@ def answer_question_stream(spark: SparkSession, root: str, out: str | None = Non
             return ivf.read_index(spark, INDEX_NAME)
 
     return questions.answer_stream(
-        spark, root, f"{out}/answers", checkpoint, latest_index, glob="questions_inbox.parquet",
+        spark, root, out, checkpoint, latest_index, glob="questions_inbox.parquet",
         max_files_per_trigger=max_files_per_trigger,
     )
 
@@ -61,7 +61,7 @@ def questions_per_window(spark: SparkSession, root: str, out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming count of questions and users per 15-minute window of asking time and channel."""
     out, checkpoint = _dirs(spark, "window-counts", out, checkpoint)
-    return questions.window_counts_stream(spark, root, f"{out}/counts", checkpoint, "questions_inbox.parquet",
+    return questions.window_counts_stream(spark, root, out, checkpoint, "questions_inbox.parquet",
                                           max_files_per_trigger=max_files_per_trigger)
 
 
@@ -70,5 +70,5 @@ def feedback_response_stream_join(spark: SparkSession, root: str, out: str | Non
     """Ratings joined to the responses they rate, both read as streams."""
     out, checkpoint = _dirs(spark, "feedback-join", out, checkpoint)
     return feedback_join.join_streams(
-        spark, root, root, f"{out}/joined", checkpoint, "feedback.parquet", "endpoint_log.parquet"
+        spark, root, root, out, checkpoint, "feedback.parquet", "endpoint_log.parquet"
     )

@@ -10,9 +10,12 @@ results across stops and restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docweave.functions import text as tx
+
 
 def read_stream(
     spark: SparkSession,
@@ -32,8 +35,6 @@ def read_stream(
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of the Parquet folder ``path`` with ``df``."""
-    from pyspark.sql import functions as F
-
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -45,8 +46,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame | None:
     """All committed batch partitions of ``path`` (or those below ``before``); None when nothing is written."""
-    from pyspark.sql import functions as F
-
     try:
         reader = spark.read
         if schema is not None:
@@ -61,6 +60,38 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return df
 
 
+def file_by_day(df: DataFrame, time: str, path: str, batch_id: int) -> None:
+    """File the rows of a micro-batch under ``day`` (UTC day of column ``time``) and ``batch_id``.
+
+    A replayed batch replaces its own partitions.  Rows without a time are
+    filed under 1970-01-01.
+    """
+    rows = df.withColumn("day", day_of(time)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (
+        rows.hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch_id")
+        .parquet(path)
+    )
+
+
+def day_of(time: str) -> Column:
+    return F.coalesce(tx.utc_date(time), F.lit("1970-01-01").cast("date"))
+
+
+def filed(spark: SparkSession, path: str, schema: T.StructType, days: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    """Rows filed under ``path`` by batches below ``before``, read only from the ``days`` given (one date column)."""
+    full = T.StructType(schema.fields + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
+    rows = read_batches(spark, path, full, before)
+    if rows is None:
+        return spark.createDataFrame([], full)
+    if days is not None:
+        # One value per calendar day, so that the scan lists only these partitions.
+        rows = rows.where(F.col("day").isin([r[0] for r in days.distinct().collect()]))
+    return rows
+
+
 def run_available(query_builder) -> None:
     """Start a stream with the ``availableNow`` trigger and wait until it has consumed all input."""
     q = query_builder.trigger(availableNow=True).start()

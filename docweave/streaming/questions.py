@@ -1,10 +1,10 @@
 """Streaming jobs over the question inbox: landing, windowed counts and answering.
 
-Redelivered messages are identical rows (same ``query_id`` and
-``received_at``), and first deliveries arrive in ``received_at`` order, so
-``dropDuplicatesWithinWatermark`` on ``query_id`` with a watermark on
-``received_at`` drops every later copy while keeping state only for the
-redelivery horizon (``dedup_delay``).
+Redelivered messages are identical rows, so all copies of a message have the
+same time.  Each job files the messages it has seen by day; a micro-batch is
+compared with the earlier messages of its own days only.  A copy is therefore
+recognised however late it comes, no message is too late to count, and no
+state is held in memory between batches.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.functions import text as tx
-from docweave.streaming.common import read_batches, read_stream, run_available, write_batch_partition
+from docweave.streaming.common import day_of, file_by_day, filed, read_batches, read_stream, run_available, write_batch_partition
 
 INBOX_SCHEMA = T.StructType(
     [
@@ -28,15 +28,14 @@ INBOX_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_DEDUP_DELAY = "7 days"
-# Questions may reach the endpoint up to 48 hours after they were asked.
-DEFAULT_LATENESS = "50 hours"
 
-
-def deduplicated_inbox(spark: SparkSession, source: str, glob: str | None = None,
-                       dedup_delay: str = DEFAULT_DEDUP_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_stream(spark, source, INBOX_SCHEMA, glob, max_files_per_trigger)
-    return stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["query_id"])
+def file_new(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
+    """File the messages of a micro-batch that no earlier batch has delivered; returns them as filed."""
+    spark = batch.sparkSession
+    timed = landing_columns(batch.dropDuplicates(["query_id"]))
+    earlier = filed(spark, log, timed.schema, timed.select(day_of("event_time")), before=batch_id).select(F.col("query_id").alias("known"))
+    file_by_day(timed.join(earlier, F.col("query_id").eqNullSafe(F.col("known")), "left_anti"), "event_time", log, batch_id)
+    return filed(spark, log, timed.schema).where(F.col("batch_id") == batch_id)
 
 
 def landing_columns(df: DataFrame) -> DataFrame:
@@ -54,35 +53,38 @@ def landing_columns(df: DataFrame) -> DataFrame:
 
 
 def land_inbox(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
-               dedup_delay: str = DEFAULT_DEDUP_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each new question once to the Parquet table at ``out`` (file sink, exactly once)."""
-    clean = landing_columns(deduplicated_inbox(spark, source, glob, dedup_delay, max_files_per_trigger))
-    writer = clean.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add each question once to the Parquet table at ``out``, by day of asking; a replayed batch replaces its own rows."""
+    stream = read_stream(spark, source, INBOX_SCHEMA, glob, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: file_new(df, bid, out)).option("checkpointLocation", checkpoint)
     run_available(writer)
-    return spark.read.parquet(out)
+    landed = landing_columns(spark.createDataFrame([], INBOX_SCHEMA))
+    return filed(spark, out, landed.schema).select(*landed.columns)
 
 
 def window_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,
-                         lateness: str = DEFAULT_LATENESS, minutes: int = 15, max_files_per_trigger: int | None = None):
+                         minutes: int = 15, max_files_per_trigger: int | None = None) -> DataFrame:
     """Questions and distinct users per tumbling window of asking time and channel.
 
-    Copies of a message are counted once by counting distinct ``query_id``;
-    window state is dropped once the watermark (``lateness``) passes it.
-    Updated windows of each micro-batch are written to their batch partition;
-    the latest row per window and channel is the answer.
+    A micro-batch counts anew the windows that its new questions fall into,
+    from the questions filed for those days.  The latest row per window and
+    channel is the answer.
     """
+    log = f"{out}/questions"
+    start = F.window("event_time", f"{minutes} minutes").start.alias("window_start")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = file_new(batch, batch_id, log)
+        touched = new.select(start, F.col("channel").alias("in_channel")).distinct().withColumnRenamed("window_start", "touched")
+        known = filed(batch.sparkSession, log, new.drop("day", "batch_id").schema, new.select("day"), before=batch_id + 1)
+        same = (F.col("window_start") == F.col("touched")) & F.col("channel").eqNullSafe(F.col("in_channel"))
+        counts = known.select(start, "channel", "user_id").join(touched, same, "left_semi").groupBy("window_start", "channel").agg(
+            F.count("*").alias("questions"), F.count_distinct("user_id").alias("users"))
+        write_batch_partition(counts, f"{out}/counts", batch_id)
+
     stream = read_stream(spark, source, INBOX_SCHEMA, glob, max_files_per_trigger)
-    timed = stream.withColumn("event_time", F.coalesce("asked_at", "received_at")).withWatermark("event_time", lateness)
-    counts = timed.groupBy(F.window("event_time", f"{minutes} minutes").alias("w"), F.lower("channel").alias("channel")).agg(
-        F.size(F.collect_set("query_id")).cast("bigint").alias("questions"),
-        F.size(F.collect_set("user_id")).cast("bigint").alias("users"),
-    )
-    rows = counts.select(F.col("w.start").alias("window_start"), "channel", "questions", "users")
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch_partition(df, out, bid)
-    ).option("checkpointLocation", checkpoint)
-    run_available(writer)
-    return latest_window_counts(spark, out)
+    run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    return latest_window_counts(spark, f"{out}/counts")
 
 
 def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -103,27 +105,27 @@ def answer_stream(
     glob: str | None = None,
     embedder=None,
     model=None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answer each new question once; each batch uses the index version current when it starts.
 
     ``index_reader()`` returns ``(entries, centroids, meta)`` of the latest
-    index version.  Answers of batch N replace partition ``batch_id=N``.
+    index version.  Answers of batch N replace partition ``batch_id=N``
+    of ``<out>/answers``.
     """
     from docweave.plans.answers import answer, distinct_questions
 
-    stream = deduplicated_inbox(spark, source, glob, dedup_delay, max_files_per_trigger)
+    stream = read_stream(spark, source, INBOX_SCHEMA, glob, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         entries, _, _ = index_reader()
-        questions = distinct_questions(batch).select("query_id", "question")
+        questions = distinct_questions(file_new(batch, batch_id, f"{out}/questions")).select("query_id", "question")
         answered = answer(questions, entries, embedder, model)
-        write_batch_partition(answered, out, batch_id)
+        write_batch_partition(answered, f"{out}/answers", batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     run_available(writer)
-    done = read_batches(spark, out)
+    done = read_batches(spark, f"{out}/answers")
     if done is None:
         return spark.createDataFrame(
             [],

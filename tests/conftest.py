@@ -40,3 +40,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf01():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")

@@ -128,3 +128,41 @@ def test_answer_stream_equals_batch(spark, sf001, scratch):
     batch = answers.answer(qs, entries)
     cols = ["query_id", "prompt", "answer"]
     _same(streamed.select(*cols), batch.select(*cols))
+
+
+def _in_two_runs(spark, source, scratch, name, run):
+    """``source`` cut into three files whatever its times, of which the first arrives before a restart."""
+    staged, src = os.path.join(scratch, f"staged-{name}"), os.path.join(scratch, name)
+    os.makedirs(src)
+    spark.read.parquet(source).repartition(3).write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.link(os.path.join(staged, files[0]), os.path.join(src, files[0]))
+    run(src)
+    for f in files[1:]:
+        os.link(os.path.join(staged, f), os.path.join(src, f))
+    return run(src)
+
+
+def test_questions_out_of_order_are_landed_and_counted(spark, odd, scratch):
+    inbox_file = f"{odd}/questions_inbox.parquet"
+    landed = _in_two_runs(spark, inbox_file, scratch, "land", lambda src: questions.land_inbox(
+        spark, src, f"{scratch}/landing", f"{scratch}/ck-land", max_files_per_trigger=1))
+    want = inbox.question_dedup(spark, odd)
+    _same(landed.select(*want.columns), want)
+    counted = _in_two_runs(spark, inbox_file, scratch, "count", lambda src: questions.window_counts_stream(
+        spark, src, f"{scratch}/counts", f"{scratch}/ck-count", max_files_per_trigger=1))
+    q = want.groupBy(F.window("event_time", "15 minutes").start.alias("window_start"), "channel").agg(
+        F.count("*").alias("questions"), F.count_distinct("user_id").alias("users"))
+    _same(counted, q)
+
+
+def test_ratings_join_responses_in_any_order(spark, odd, scratch):
+    responses = os.path.join(scratch, "responses")
+    os.makedirs(responses)
+    table = spark.read.parquet(f"{odd}/endpoint_log.parquet")
+    table.repartition(2).write.mode("append").parquet(responses)
+    got = _in_two_runs(spark, f"{odd}/feedback.parquet", scratch, "ratings", lambda src: feedback_join.join_streams(
+        spark, src, responses, f"{scratch}/joined", f"{scratch}/ck-join", max_files_per_trigger=1))
+    want = feedback_join.rating_response_join(spark.read.parquet(f"{odd}/feedback.parquet"), table)
+    assert want.count() > 0
+    _same(got, want)
