@@ -2,9 +2,9 @@
 
 Every block of text has a path of tags from the root.  Per path, the mean text
 length and the mean punctuation of its blocks are taken, smoothed along the
-page and multiplied.  Paths above a threshold are content; the element that
-holds most of their text is the article, and all its blocks are kept in page
-order.  Parts that name themselves as something else (menus, adverts, forms,
+page and multiplied.  Paths above a threshold are content.  The article is the
+``article`` or ``main`` element that holds most of their text, else the smallest
+element around all of it, and all its blocks are kept in page order.  Parts that name themselves as something else (menus, adverts, forms,
 reader comments and so on) are left out before.
 """
 
@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ RAW = frozenset("script style textarea title noscript iframe template".split())
 #: Elements that are never part of an article; a header counts only outside of one.
 OUTSIDE = frozenset("nav footer aside form button select dialog head svg object menu header".split())
 ARTICLE = frozenset("article main".split())
+#: Elements that are parts of a text and never hold all of it.
+TEXT_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr".split())
 #: Words in class, id and role that name something other than the article.
 OTHER_PART = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|cookie\w*|consent|notices?|alerts?|popup|modal|comments?|disqus|"
@@ -52,7 +55,7 @@ PUNCTUATION = re.compile(r"[,.;:!?…。、，！？¿¡]")
 SMOOTHING = (0.25, 0.5, 0.25)
 #: A path is content from this part of the page's mean fused ratio on.
 LEAST_RATIO = 0.5
-#: The article is the smallest element with this part of all content text.
+#: An ``article`` or ``main`` element is the article from this part of all content text on.
 HOLDS = 0.8
 
 
@@ -72,7 +75,7 @@ def page_blocks(html: str) -> list[tuple[str, str, tuple[int, ...]]]:
             text = " ".join(unescape("".join(held)).split())
             held.clear()
             if text and not skipped:
-                blocks.append((text, "/".join(s[0] for s in stack if s[0] not in INLINE), tuple(s[1] for s in stack)))
+                blocks.append((text, "/".join(s[0] for s in stack if s[0] not in INLINE), tuple(s[1] for s in stack if s[0] not in INLINE)))
 
     def close(depth: int) -> None:
         nonlocal skipped
@@ -142,6 +145,18 @@ def content_blocks(blocks: list[tuple[str, str, tuple[int, ...]]]) -> list[bool]
     return [mean[p] >= least for _, p, _ in blocks]
 
 
+def container(blocks: list[tuple[str, str, tuple[int, ...]]]) -> int | None:
+    """The smallest element around all of the blocks that can hold a whole article; None if that is the page."""
+    around = commonprefix([b[2] for b in blocks])
+    names = blocks[0][1].split("/")
+    if len(blocks) == 1:
+        # The article of a single paragraph is around that, not in it.
+        around = around[:-1]
+    while around and names[len(around) - 1] in TEXT_PARTS:
+        around = around[:-1]
+    return around[-1] if around else None
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the article, joined by an empty line; empty if the page has none."""
     blocks = page_blocks(html) if html else []
@@ -157,12 +172,8 @@ def main_text(html: str | None) -> str:
             total += weight
             for n in around:
                 inside[n] += weight
-    holders = [n for n, size in inside.items() if size >= HOLDS * total]
-    article = max(holders, key=abs, default=None)
-    # A page of one paragraph has its article around that, not in it.
-    marked = [n for n in holders if n < 0]
-    if marked:
-        article = max(marked, key=abs)
+    marked = [n for n, size in inside.items() if n < 0 and size >= HOLDS * total]
+    article = max(marked, key=abs) if marked else container([b for b, good in zip(blocks, chosen) if good])
     return "\n\n".join(text for text, _, around in blocks if article is None or article in around)
 
 

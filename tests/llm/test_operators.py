@@ -175,6 +175,18 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div><h1>Title</h1><p>{long}</p><p>{short}</p><p>{short}</p></div>",
+    "<div><h1>Title</h1><p>{long}</p></div>",
+    "<div><p>{short}</p><blockquote><p>{long}</p><p>{long}</p></blockquote><p>{short}</p></div>",
+    "<div>{short}<p>{long}</p></div>",
+])
+def test_plain_container_is_kept_whole(page):
+    page = page.format(long="Long text, with words. " * 45, short="Short text, with words. " * 4)
+    whole = [" ".join(t.split()) for t in re.split(r"<[^>]*>", page) if t.strip()]
+    assert page_text.main_text(f"<body><div><a href=/>Home</a></div>{page}<div>Imprint</div></body>").split("\n\n") == whole
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>é</p>"), (2, "u", "<p>é</p>")], "page_id long, url string, html string")
     assert sorted(map(tuple, page_text.extract_text(pages).collect()))[1:] == [(2, "u", "é", 1)] * 2
