@@ -4,8 +4,10 @@ Every block of text has a path of tags from the root.  Per path, the mean text
 length and the mean punctuation of its blocks are taken, smoothed along the
 page and multiplied.  Paths above a threshold are content.  The article is the
 ``article`` or ``main`` element that holds most of their text, else the smallest
-element around all of it, and all its blocks are kept in page order.  Parts that name themselves as something else (menus, adverts, forms,
-reader comments and so on) are left out before.
+element around all of it, and all its blocks are kept in page order.  Menus,
+forms and the like are left out before, and so are parts whose class, id or role
+names something else (adverts, reader comments and so on), unless they hold most
+of the content.
 """
 
 from __future__ import annotations
@@ -38,12 +40,20 @@ OUTSIDE = frozenset("nav footer aside form button select dialog head svg object
 ARTICLE = frozenset("article main".split())
 #: Elements that are parts of a text and never hold all of it.
 TEXT_PARTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr".split())
-#: Words in class, id and role that name something other than the article.
-OTHER_PART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|cookie\w*|consent|notices?|alerts?|popup|modal|comments?|disqus|"
-    r"replies|responses|respond|sidebar\w*|side-?bar|widgets?|menus?|nav|navbar|navigation|breadcrumbs?|footer|site-?header|masthead|"
-    r"complementary|contentinfo|search|login|share|sharing|social|related|recommend\w*|newsletter|subscribe|subscription|copyright|"
-    r"pagination|pager|skip-?link|tags|toolbar)(?=$|[\s_-])", re.I)
+#: Names of other texts, which can be longer than the article.
+OTHER_TEXT = r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|responses|respond|related|recommend\w*|cookie\w*|consent"
+#: Names of anything else beside the article.
+OTHER_PART = (
+    r"banner\w*|notices?|alerts?|popup|modal|sidebar\w*|side-bar|widgets?|menus?|nav|navbar|navigation|"
+    r"breadcrumbs?|footer|site-?header|masthead|complementary|contentinfo|search|login|share|sharing|social|newsletter|subscribe|"
+    r"subscription|copyright|pagination|pager|skip-?link|tags|toolbar")
+#: What may stand beside them in a name: ``site-footer`` is a footer, but ``has-sidebar`` is no sidebar.
+FILLER = (
+    r"site|page|post|entry|article|main|top|bottom|primary|secondary|area|bar|block|box|buttons?|container|form|inner|items?|links?|list|"
+    r"section|slot|wrap|wrapper|\d+")
+#: A whole name in class, id or role that stands for something other than the article.
+OTHER_NAME = re.compile(
+    rf"(?<!\S)(?:(?:{FILLER})[_-]+)*(?:(?P<text>{OTHER_TEXT})|(?P<part>{OTHER_PART}))(?:[_-]+(?:{FILLER}|{OTHER_TEXT}|{OTHER_PART}))*(?!\S)", re.I)
 #: An opening tag ends these open ones first.
 CLOSES = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
           "dd": {"dt", "dd"}, "option": {"option"}} | {t: {"p"} for t in (
@@ -58,15 +68,18 @@ LEAST_RATIO = 0.5
 #: An ``article`` or ``main`` element is the article from this part of all content text on.
 HOLDS = 0.8
 
+#: Text, tag path, numbers of the elements around it, and names of other parts that it lies in, each with whether it is another text.
+Block = tuple[str, str, tuple[int, ...], frozenset[tuple[str, bool]]]
 
-def page_blocks(html: str) -> list[tuple[str, str, tuple[int, ...]]]:
-    """Text blocks outside of foreign parts: text, tag path, and the numbers of the elements around it.
+
+def page_blocks(html: str) -> list[Block]:
+    """Text blocks outside of menus, forms and the like.
 
     Elements are numbered in page order; the numbers of ``article`` and
     ``main`` are negative.
     """
-    blocks: list[tuple[str, str, tuple[int, ...]]] = []
-    stack: list[tuple[str, int, bool]] = []
+    blocks: list[Block] = []
+    stack: list[tuple[str, int, bool, list[tuple[str, bool]]]] = []
     held: list[str] = []
     at, count, skipped = 0, 0, 0
 
@@ -75,7 +88,8 @@ def page_blocks(html: str) -> list[tuple[str, str, tuple[int, ...]]]:
             text = " ".join(unescape("".join(held)).split())
             held.clear()
             if text and not skipped:
-                blocks.append((text, "/".join(s[0] for s in stack if s[0] not in INLINE), tuple(s[1] for s in stack if s[0] not in INLINE)))
+                around = [s for s in stack if s[0] not in INLINE]
+                blocks.append((text, "/".join(s[0] for s in around), tuple(s[1] for s in around), frozenset(n for s in stack for n in s[3])))
 
     def close(depth: int) -> None:
         nonlocal skipped
@@ -120,32 +134,54 @@ def page_blocks(html: str) -> list[tuple[str, str, tuple[int, ...]]]:
             continue
         count += 1
         other = name in OUTSIDE and not (name == "header" and any(s[1] < 0 for s in stack))
-        if not other and "=" in tag[3] and name not in ("html", "body"):
-            other = any(OTHER_PART.search(a or b or c) for a, b, c in NAMED.findall(tag[3]))
-        stack.append((name, -count if name in ARTICLE else count, other))
+        names = []
+        if not other and "=" in tag[3] and name not in ARTICLE and name not in ("html", "body"):
+            names = [((m["text"] or m["part"]).lower(), bool(m["text"])) for a, b, c in NAMED.findall(tag[3]) for m in OTHER_NAME.finditer(a or b or c)]
+        stack.append((name, -count if name in ARTICLE else count, other, names))
         skipped += other
 
 
-def content_blocks(blocks: list[tuple[str, str, tuple[int, ...]]]) -> list[bool]:
+def content_blocks(blocks: list[Block]) -> list[bool]:
     """Which blocks have a path whose smoothed and fused ratios reach the threshold."""
     totals: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for text, path, _ in blocks:
+    for text, path, *_ in blocks:
         total = totals[path]
         total[0] += len(text)
         total[1] += len(PUNCTUATION.findall(text))
         total[2] += 1
-    ratios = [(totals[p][0] / totals[p][2], 1 + totals[p][1] / totals[p][2]) for _, p, _ in blocks]
+    ratios = [(totals[p][0] / totals[p][2], 1 + totals[p][1] / totals[p][2]) for _, p, *_ in blocks]
     padded = [ratios[0], *ratios, ratios[-1]]
     fused: dict[str, float] = defaultdict(float)
-    for i, (_, path, _) in enumerate(blocks):
+    for i, (_, path, *_) in enumerate(blocks):
         near = padded[i : i + 3]
         fused[path] += sum(w * r[0] for w, r in zip(SMOOTHING, near)) * sum(w * r[1] for w, r in zip(SMOOTHING, near))
     mean = {p: v / totals[p][2] for p, v in fused.items()}
     least = LEAST_RATIO * sum(fused.values()) / len(blocks)
-    return [mean[p] >= least for _, p, _ in blocks]
+    return [mean[p] >= least for _, p, *_ in blocks]
+
+
+def in_article(block: Block) -> bool:
+    """Whether an ``article`` or ``main`` element is around the block."""
+    return any(n < 0 for n in block[2])
+
+
+def own_blocks(blocks: list[Block]) -> list[Block]:
+    """Blocks outside of parts named as something else; a name that holds most of the content is that of the article."""
+    names = {n for b in blocks for n in b[3]}
+    if not names:
+        return blocks
+    content = [b for b, good in zip(blocks, content_blocks(blocks)) if good]
+    total = sum(len(b[0]) for b in content)
+    kept = {n for n in names if 2 * sum(len(b[0]) for b in content if n in b[3]) > total}
+    # Adverts, comments and the like can be longer than the article: they are it only if nothing else is.
+    parts = {n for n in kept if not n[1]}
+    beside = any(in_article(b) for b in blocks if b[3] <= parts) and not any(map(in_article, content))
+    if beside or any(b[3] <= parts for b in content):
+        kept = parts
+    return [b for b in blocks if b[3] <= kept]
 
 
-def container(blocks: list[tuple[str, str, tuple[int, ...]]]) -> int | None:
+def container(blocks: list[Block]) -> int | None:
     """The smallest element around all of the blocks that can hold a whole article; None if that is the page."""
     around = commonprefix([b[2] for b in blocks])
     names = blocks[0][1].split("/")
@@ -159,13 +195,13 @@ def container(blocks: list[tuple[str, str, tuple[int, ...]]]) -> int | None:
 
 def main_text(html: str | None) -> str:
     """Blocks of the article, joined by an empty line; empty if the page has none."""
-    blocks = page_blocks(html) if html else []
+    blocks = own_blocks(page_blocks(html)) if html else []
     if not blocks:
         return ""
     chosen = content_blocks(blocks)
     inside: dict[int, int] = defaultdict(int)
     total = 0
-    for (text, _, around), good in zip(blocks, chosen):
+    for (text, _, around, _), good in zip(blocks, chosen):
         if good:
             # Text in an article element weighs more than text beside it.
             weight = len(text) * (4 if any(n < 0 for n in around) else 1)
@@ -174,7 +210,7 @@ def main_text(html: str | None) -> str:
                 inside[n] += weight
     marked = [n for n, size in inside.items() if n < 0 and size >= HOLDS * total]
     article = max(marked, key=abs) if marked else container([b for b, good in zip(blocks, chosen) if good])
-    return "\n\n".join(text for text, _, around in blocks if article is None or article in around)
+    return "\n\n".join(text for text, _, around, _ in blocks if article is None or article in around)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

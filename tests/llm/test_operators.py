@@ -187,6 +187,31 @@ def test_plain_container_is_kept_whole(page):
     assert page_text.main_text(f"<body><div><a href=/>Home</a></div>{page}<div>Imprint</div></body>").split("\n\n") == whole
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post category-social'>{text}</article>",
+    "<article class=widget>{text}</article>",
+    "<div class='content has-sidebar'>{text}</div>",
+    "<div class='elementor-widget elementor-widget-text-editor'>{text}</div>",
+    "<div class='widget'>{text}</div>",
+    "<main><div id=widget-1>{text}</div><div id=widget-2>{text}</div><div id=widget-3>{text}</div></main>",
+    "<div id='comments'>{text}</div>",
+])
+def test_names_do_not_drop_the_article(page):
+    text = "<p>Long text, with words.</p>" * 9
+    around = "<div class='site-footer'>Imprint</div><div class='ad'>Buy, now.</div>"
+    assert page_text.main_text(page.format(text=text) + around).split("\n\n") == ["Long text, with words."] * (9 * page.count("{"))
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "post-comments", "cookie-banner"])
+def test_other_texts_longer_than_the_article(name):
+    other = f"<div class='{name}'>" + "<p>Another text, with words.</p>" * 20 + "</div>"
+    assert page_text.main_text(f"<div><h1>Title</h1><p>Some text, with words.</p>{other}</div>") == "Title\n\nSome text, with words."
+
+
+def test_advert_longer_than_a_short_article():
+    assert page_text.main_text("<div class='ad'>Buy this, now, and that, too.</div><article><h1>Hi</h1><p>Hi</p></article>") == "Hi\n\nHi"
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>é</p>"), (2, "u", "<p>é</p>")], "page_id long, url string, html string")
     assert sorted(map(tuple, page_text.extract_text(pages).collect()))[1:] == [(2, "u", "é", 1)] * 2
