@@ -3,13 +3,16 @@
 An item may differ from its occurrence by a number of edits that depends on
 its length.  Cut into one piece more than that number, at least one piece must
 occur unchanged.  One automaton finds all pieces of all items in a document;
-around each hit, the bit-parallel edit distance of Myers decides.
+around each hit, the bit-parallel edit distance of Myers decides.  Short items
+must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import reduce
+from unicodedata import category
 
 import ahocorasick
 import numpy as np
@@ -21,8 +24,11 @@ from docweave.llm.common import keep_rows, read_table, slices
 
 #: Edits allowed, as a part of an item's length.
 ERROR_RATE = 0.06
-#: Shorter items are everyday phrases that no document can be blamed for.
+#: Shorter items match without edits only, and not within a word.
 LEAST_CHARS = 20
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u3190-\u9fff\ua9e0-\ua9ff\uaa60-\uaa7f\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 #: Items are matched in blocks of so many characters, each sent to all tasks.
 BLOCK_CHARS = 8_000_000
 
@@ -32,11 +38,18 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether the characters before and after a place belong to one word, in a script that parts words."""
+    near = text[max(at - 1, 0) : at + 1]
+    return 0 < at < len(text) and all(category(c)[0] in "LMN" for c in near) and not UNSPACED.search(near)
+
+
 class Pattern:
     """One item: its text, its error budget and, once needed, the positions of each character as bits."""
 
     def __init__(self, text: str, rate: float):
-        self.text, self.budget = text, int(rate * len(text))
+        self.text, self.short = text, len(text) < LEAST_CHARS
+        self.budget = 0 if self.short else int(rate * len(text))
         self.bits: dict[str, int] = {}
 
     def pieces(self) -> Iterator[tuple[int, str]]:
@@ -95,6 +108,8 @@ class Matcher:
             for n, offset in places:
                 item, pattern = self.items[n]
                 start, budget = end + 1 - size - offset, pattern.budget
+                if pattern.short and (within_word(text, start) or within_word(text, end + 1)):
+                    continue
                 if found.get(item, (budget + 1,))[0] == 0 or (n, start // (budget + 1)) in tried:
                     continue
                 tried.add((n, start // (budget + 1)))
@@ -126,7 +141,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     for n in range(blocks):
         rows = items.where(F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == n).select(F.col("item_id").cast("long"), "text").toArrow()
         texts = [(i, plain(t)) for i, t in zip(rows["item_id"].to_pylist(), rows["text"].to_pylist())]
-        yield sorted({(i, t) for i, t in texts if len(t) >= LEAST_CHARS})
+        yield sorted({(i, t) for i, t in texts if t})
 
 
 def _find_in(shared, rate: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -146,8 +161,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE)
 
     One row per document and item, with the fewest edits seen and the end of
     that place in the plain text.  Null and empty texts and items match
-    nothing, nor do items under ``LEAST_CHARS``.  Only the ids and texts are
-    read; repeated rows give repeated results.
+    nothing; items under ``LEAST_CHARS`` match unchanged and as whole words.
+    Only the ids and texts are read; repeated rows give repeated results.
     """
     context, rows = docs.sparkSession.sparkContext, docs.select(F.col("doc_id").cast("long"), "text")
     found = [rows.mapInArrow(_find_in(context.broadcast(items), rate), "doc_id long, item_id long, edits long, found_end long")

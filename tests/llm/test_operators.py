@@ -102,11 +102,23 @@ def test_benchmark_items_with_edits(spark):
     changed = item[:50] + "#" + item[52:]
     docs = rows_of(spark, odd_rows()[:6] + [(10, "start " + item.upper() + " end", None, None), (11, "a " + changed, None, None), (12, item[:90], None, None)])
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "word")], "item_id long, text string")
-    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in contamination.find_items(docs, items).collect()} == {(10, 1, 0), (11, 1, 2)}
-    assert {r["doc_id"] for r in contamination.without_items(docs, items).collect()} == {1, 2, 3, 4, 5, 12}
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in contamination.find_items(docs, items).collect()} == {(5, 4, 0), (10, 1, 0), (11, 1, 2)}
+    assert {r["doc_id"] for r in contamination.without_items(docs, items).collect()} == {1, 2, 3, 4, 12}
     assert contamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    """Items under 20 characters are found word for word, not with edits and not within other words."""
+    texts = ["Quiz: what is  7 x 8? Easy.", "what is 7 x 9?", "问题：中国的首都是哪个城市？答案", "中国的首都在哪个城市", "日本で一番高い山は富士山", "Name the red cat.", "Name the red cats.",
+             "rename the red cat", "हिन्दी में", "हिन्द में"]
+    items = ["What is 7 x 8?", "中国的首都是哪个城市", "一番高い山", "name the red cat", "हिन्द", " \n"]
+    docs = rows_of(spark, [(i, t, None, None) for i, t in enumerate(texts)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {tuple(r) for r in contamination.find_items(docs, benchmark).select("doc_id", "item_id", "edits").collect()}
+    assert found == {(0, 0, 0), (2, 1, 0), (4, 2, 0), (5, 3, 0), (9, 4, 0)}
+    assert {r["doc_id"] for r in contamination.without_items(docs, benchmark).collect()} == {1, 3, 6, 7, 8}
+
+
 def compare_copies(spark, rows):
     """Check shingle counts and components against a comparison of all pairs; return the components."""
     got = {x["doc_id"]: x for x in near_copies.group_copies(rows_of(spark, rows), words=4).collect()}
