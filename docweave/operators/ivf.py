@@ -5,7 +5,8 @@ An index is three tables in one namespace:
 * ``<name>_v<N>``: the entries of version N (key columns, passthrough
   columns, ``cell``, ``norm2``, ``embedding``), partitioned by ``cell`` so a
   search reads only the cells it probes (partition pruning);
-* ``<name>_centroids``: ``cell, centroid``;
+* ``<name>_v<N>_centroids``: ``cell, centroid``, so that a new version never changes
+  how an older one is searched;
 * ``<name>_meta``: one row per version (``version, embedder, dim, n_cells,
   entries_table``), appended last, so a reader that takes the highest listed
   version never sees a half-written one.
@@ -14,7 +15,8 @@ Default centroids are the ``n_cells`` non-zero vectors whose key text has the
 smallest md5, numbered from 0 in that order (reproducible anywhere); trained
 centroids come from :func:`docweave.operators.kmeans.spherical_kmeans`.
 Every entry goes to the centroid of highest cosine, ties to the lowest cell;
-null and zero vectors go to cell -1 and are never searched.
+null and zero vectors go to cell -1 and are never searched.  An index without
+any vector has no centroids.
 
 Centroids are a bounded table (``n_cells x dim``) and are broadcast; the
 assignment itself is a ``mapInArrow`` NumPy product per batch, with no shuffle.
@@ -32,7 +34,8 @@ from pyspark.sql import types as T
 
 from docweave.operators.embed import ensure_norm2
 from docweave.operators.joins import bounded_rows
-from docweave.operators.search import MAX_QUERIES_PER_BLOCK, _vector_matrix, search_blocks
+from docweave.operators.grid import LANE
+from docweave.operators.search import _vector_matrix, usable, vector_search
 
 MAX_CELLS = 65_536
 
@@ -63,7 +66,7 @@ def centroid_matrix(centroids: DataFrame) -> np.ndarray:
     cells = [r["cell"] for r in rows]
     if cells != list(range(len(cells))):
         raise ValueError("centroid cells must be numbered 0..n-1")
-    return np.asarray([r["centroid"] for r in rows], dtype=np.float64)
+    return np.asarray([r["centroid"] for r in rows], dtype=np.float64) if rows else np.zeros((0, 0))
 
 
 def nearest_cells(mat: np.ndarray, norm2: np.ndarray, cent: np.ndarray, cent_norm2: np.ndarray) -> np.ndarray:
@@ -135,6 +138,22 @@ def probe_cells(centroids_mat: np.ndarray, n_probe: int):
     return probe
 
 
+def route_queries(queries: DataFrame, centroids: DataFrame, n_probe: int, columns: Sequence[str]) -> DataFrame:
+    """One row for each query and each of its ``n_probe`` best cells, which is its ``lane``."""
+    probe = queries.sparkSession.sparkContext.broadcast(centroid_matrix(centroids))
+    rows = usable(queries, *columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = probe_cells(probe.value, n_probe)
+        for batch in batches:
+            if batch.num_rows and len(probe.value):
+                mat = _vector_matrix(batch.column("embedding"), batch.num_rows)
+                at, cell = np.nonzero(cells(mat, batch.column("norm2").to_numpy(zero_copy_only=False)))
+                yield batch.take(pa.array(at)).append_column(LANE, pa.array(cell.astype(np.int32)))
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(LANE, T.IntegerType())]))
+
+
 def index_search(
     entries: DataFrame,
     centroids: DataFrame,
@@ -145,18 +164,19 @@ def index_search(
     min_score: float | None = None,
     key: Sequence[str] = ("doc_id", "chunk_no"),
     query_key: str = "query_id",
-    max_queries: int = MAX_QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """Top-k through the index: each query scans only its ``n_probe`` best cells.
+    """Top-k through the index: each query meets only the entries of its ``n_probe`` best cells.
 
-    Entries must carry ``cell``.  The scan is filtered to the union of cells
-    probed by the query block (partition pruning when the entries table is
-    partitioned by cell); inside, each query only scores entries of its own
-    probed cells.  With ``n_probe`` equal to the number of cells the result
-    equals :func:`docweave.operators.search.vector_search`.
+    Entries must carry ``cell``; where a stored table is partitioned by it, only
+    the partitions of probed cells are read.  A cell with many entries is
+    searched in several blocks.  With ``n_probe`` equal to the number of cells
+    the result equals :func:`docweave.operators.search.vector_search`.
     """
-    probe = probe_cells(centroid_matrix(centroids), n_probe)
-    return search_blocks(entries, queries, k, list(key), query_key, where, min_score, max_queries, probe_fn=probe)
+    if where is not None:
+        entries = entries.where(where)
+    groups = ["groups"] if "reader_group" in entries.columns else []
+    routed = route_queries(queries, centroids, n_probe, [query_key, *groups])
+    return vector_search(entries.withColumn(LANE, F.col("cell")), routed, k, None, min_score, key, query_key)
 
 
 # ---------------------------------------------------------------- index tables
@@ -166,6 +186,10 @@ def _meta_table(name: str) -> str:
     return f"{name}_meta"
 
 
+def _centroids_table(name: str, version: int) -> str:
+    return f"{name}_v{version}_centroids"
+
+
 def latest_version(spark: SparkSession, name: str) -> dict | None:
     """The highest version row of an index's metadata table, or None."""
     if not spark.catalog.tableExists(_meta_table(name)):
@@ -184,24 +208,23 @@ def read_index(spark: SparkSession, name: str, version: int | None = None) -> tu
         if not rows:
             raise ValueError(f"index {name} has no version {version}")
         meta = rows[0].asDict()
-    return spark.table(meta["entries_table"]), spark.table(f"{name}_centroids"), meta
+    return spark.table(meta["entries_table"]), spark.table(_centroids_table(name, meta["version"])), meta
 
 
 def write_index_version(
     entries: DataFrame,
-    centroids: DataFrame | None,
+    centroids: DataFrame,
     name: str,
     embedder_name: str,
     dim: int,
     n_cells: int,
 ) -> dict:
-    """Write entries as the next version, (re)write centroids if given, append metadata last."""
+    """Write entries and their centroids as the next version, and the metadata last."""
     spark = entries.sparkSession
     prev = latest_version(spark, name)
     version = 1 if prev is None else int(prev["version"]) + 1
     table = f"{name}_v{version}"
-    if centroids is not None:
-        centroids.write.mode("overwrite").format("parquet").saveAsTable(f"{name}_centroids")
+    centroids.write.mode("overwrite").format("parquet").saveAsTable(_centroids_table(name, version))
     entries.write.mode("overwrite").format("parquet").partitionBy("cell").saveAsTable(table)
     meta = {
         "version": version,

@@ -4,35 +4,25 @@
 are ordered by score descending, then by the entry key ascending (a total
 order, so results never depend on partitioning); ``rank`` starts at 1.
 
-Plan (Spark-first, no all-pairs rows):
-
-1. Queries are counted and cut into blocks of at most ``max_queries``; each
-   block (a checked, bounded size) is broadcast as a NumPy matrix.
-2. The entry table is scanned once per block; ``where`` and the cell filter
-   are applied first, so Parquet pushdown and partition pruning happen before
-   any Python runs.  ``mapInArrow`` multiplies each Arrow batch of entries
-   with the query block (tiled to bound memory) and keeps, per query, only the
-   local top-k of its partition under the total order.  Only
-   ``partitions x queries x k`` candidate rows leave the scan.
-3. A window ``row_number`` per query picks the global top-k; Spark pushes the
-   limit below the shuffle (``WindowGroupLimit``).
+Queries and entries meet in blocks (:mod:`docweave.operators.grid`).  A matrix
+product gives the candidates of two blocks, and the scores of the likely ones are
+computed again pair by pair.  Filters apply to the entries before any vector is
+read.  Entries may be readable by one group only; then a question's own groups
+decide, inside the scoring, whether an entry competes for its ranks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from docweave.operators.embed import ensure_norm2
+from docweave.operators.grid import LANE, Scorer, compare_blocks, ranked
 
-MAX_QUERIES_PER_BLOCK = 10_000
 # Upper bound on elements of one score tile (queries x entries), ~128 MB in float64.
 TILE_ELEMENTS = 16_000_000
 # Candidates within this relative margin of a cut-off are rescored exactly.
@@ -64,174 +54,61 @@ def _vector_matrix(col: pa.Array, n: int) -> np.ndarray:
     return values.astype(np.float64).reshape(n, int(lengths[0]))
 
 
-def _select_topk(q_idx, scores, keys: list[np.ndarray], k: int):
-    """Indices of the first k rows per query under (score desc, key asc)."""
-    order = np.lexsort(tuple(reversed(keys)) + (-scores, q_idx))
-    q_sorted = q_idx[order]
-    if len(order) == 0:
-        return order
-    starts = np.r_[0, np.flatnonzero(np.diff(q_sorted)) + 1]
-    group_start = np.repeat(starts, np.diff(np.r_[starts, len(order)]))
-    pos = np.arange(len(order)) - group_start
-    return order[pos < k]
-
-
-def _make_topk(bq, key: Sequence[str], k: int, min_score, with_cells: bool, query_key: str, arrow_schema: pa.Schema):
-    key = list(key)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q_ids, q_mat, q_norm2, probe = bq.value
-        q_mat = q_mat.astype(np.float64)
-        q_unit = q_mat / np.sqrt(q_norm2)[:, None]
-        nq = len(q_ids)
-        tile = max(1, TILE_ELEMENTS // max(nq, 1))
-        keep_q = np.zeros(0, dtype=np.int64)
-        keep_s = np.zeros(0)
-        keep_k = [np.zeros(0, dtype=np.int64) for _ in key]
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0 or nq == 0:
-                continue
-            mat = _vector_matrix(batch.column("embedding"), n)
-            if mat.shape[1] != q_mat.shape[1]:
-                raise ValueError(f"entry dimension {mat.shape[1]} differs from query dimension {q_mat.shape[1]}")
-            norm2 = batch.column("norm2").to_numpy(zero_copy_only=False).astype(np.float64)
-            kcols = [batch.column(c).to_numpy(zero_copy_only=False) for c in key]
-            cells = batch.column("cell").to_numpy(zero_copy_only=False) if with_cells else None
-            unit = mat / np.sqrt(norm2)[:, None]
-            for lo in range(0, n, tile):
-                hi = min(n, lo + tile)
-                # candidate pass on unit vectors; reported scores are recomputed per pair
-                score = q_unit @ unit[lo:hi].T
-                ok = np.ones_like(score, dtype=bool)
-                if with_cells:
-                    ok &= probe[:, cells[lo:hi]]
-                if min_score is not None:
-                    ok &= score > min_score - MARGIN * max(1.0, abs(min_score))
-                width = hi - lo
-                if width > k:
-                    masked = np.where(ok, score, -np.inf)
-                    kth = np.partition(masked, width - k, axis=1)[:, width - k]
-                    ok &= masked >= (kth - MARGIN * np.maximum(1.0, np.abs(kth)))[:, None]
-                qi, ej = np.nonzero(ok)
-                if len(qi) == 0:
-                    continue
-                exact = pair_scores(q_mat, q_norm2, mat, norm2, qi, ej + lo)
-                if min_score is not None:
-                    keep = exact > min_score
-                    qi, ej, exact = qi[keep], ej[keep], exact[keep]
-                cand_q = np.concatenate([keep_q, qi.astype(np.int64)])
-                cand_s = np.concatenate([keep_s, exact])
-                cand_k = [np.concatenate([keep_k[j], kcols[j][lo:hi][ej]]) for j in range(len(key))]
-                sel = _select_topk(cand_q, cand_s, cand_k, k)
-                keep_q, keep_s = cand_q[sel], cand_s[sel]
-                keep_k = [c[sel] for c in cand_k]
-        if len(keep_q):
-            arrays = [pa.array(np.asarray(q_ids)[keep_q])] + [pa.array(c) for c in keep_k] + [pa.array(keep_s, pa.float64())]
-            arrays = [a.cast(f.type) for a, f in zip(arrays, arrow_schema)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    return run
-
-
-def _filtered_entries(entries: DataFrame, where, key: Sequence[str], with_cells: bool) -> DataFrame:
-    entries = ensure_norm2(entries)
-    if where is not None:
-        entries = entries.filter(F.expr(where) if isinstance(where, str) else where)
-    cols = [*key, "embedding", "norm2"] + (["cell"] if with_cells else [])
-    return entries.filter(F.col("embedding").isNotNull() & (F.col("norm2") > 0)).select(*cols)
-
-
-def _arrow_block(df: DataFrame, query_key: str, max_rows: int):
-    """Collect one bounded query block through Arrow: ``(ids, matrix, norm2)``."""
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise ValueError(f"query block has more than {max_rows} rows; refusing to collect it")
-    ids = table.column(query_key).to_pylist()
-    col = table.column("embedding").combine_chunks()
-    mat = _vector_matrix(col, table.num_rows)
-    if pa.types.is_float32(col.type.value_type):
-        # float32 columns ship as float32: half the broadcast, nothing lost
-        mat = mat.astype(np.float32)
-    norm2 = table.column("norm2").to_numpy().astype(np.float64)
-    return ids, mat, norm2
-
-
-def _query_blocks(queries: DataFrame, query_key: str, max_queries: int) -> list[tuple]:
-    """Usable queries (non-null, non-zero) as NumPy blocks of bounded size.
-
-    The usable queries are persisted and counted once; each block is a
-    bounded Arrow collect (``limit(max + 1)`` guards the bound).
+def _likely_pairs(asked: pa.RecordBatch, rows: pa.RecordBatch, choose) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of two blocks that ``choose`` picks from approximate scores, with their exact ones."""
+    q_mat, e_mat = (_vector_matrix(b.column("embedding"), b.num_rows) for b in (asked, rows))
+    if q_mat.shape[1] != e_mat.shape[1]:
+        raise ValueError(f"entry dimension {e_mat.shape[1]} differs from query dimension {q_mat.shape[1]}")
+    q_norm2, e_norm2 = (b.column("norm2").to_numpy(zero_copy_only=False).astype(np.float64) for b in (asked, rows))
+    q_unit, unit = q_mat / np.sqrt(q_norm2)[:, None], e_mat / np.sqrt(e_norm2)[:, None]
+    tile = max(1, TILE_ELEMENTS // len(q_mat))
+    for lo in range(0, len(e_mat), tile):
+        qi, ej = np.nonzero(choose(q_unit @ unit[lo : lo + tile].T, lo))
+        if len(qi):
+            yield qi, ej + lo, pair_scores(q_mat, q_norm2, e_mat, e_norm2, qi, ej + lo)
+
+
+def readable(asked: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray | None:
+    """Which entries (columns) each question (row) may read; None if the entries name no ``reader_group``.
+
+    An entry without a group is open to all.  Groups compare as exact strings.
     """
-    usable = ensure_norm2(queries).filter(F.col("embedding").isNotNull() & (F.col("norm2") > 0)).select(
-        query_key, "embedding", "norm2"
-    ).persist()
-    n = usable.count()
-    n_blocks = max(1, math.ceil(n * 1.25 / max_queries))
-    if n == 0:
-        blocks = []
-    elif n_blocks == 1:
-        blocks = [_arrow_block(usable, query_key, max_queries * 2)]
-    else:
-        blocked = usable.withColumn("_blk", F.pmod(F.xxhash64(query_key), F.lit(n_blocks)))
-        blocks = [
-            _arrow_block(blocked.filter(F.col("_blk") == b).drop("_blk"), query_key, max_queries * 2)
-            for b in range(n_blocks)
-        ]
-    usable.unpersist()
-    return blocks
-
-
-def _rank(cands: DataFrame, key: Sequence[str], k: int, query_key: str) -> DataFrame:
-    order = [F.col("score").desc()] + [F.col(c).asc() for c in key]
-    w = Window.partitionBy(query_key).orderBy(*order)
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select(query_key, F.col("rank").cast("int").alias("rank"), *key, "score")
-
-
-def _result_schema(entries: DataFrame, key: Sequence[str], query_key: str, qtype) -> T.StructType:
-    fields = [T.StructField(query_key, qtype)]
-    for c in key:
-        fields.append(T.StructField(c, entries.schema[c].dataType))
-    fields.append(T.StructField("score", T.DoubleType()))
-    return T.StructType(fields)
-
-
-def search_blocks(
-    entries: DataFrame,
-    queries: DataFrame,
-    k: int,
-    key: Sequence[str],
-    query_key: str,
-    where=None,
-    min_score: float | None = None,
-    max_queries: int = MAX_QUERIES_PER_BLOCK,
-    probe_fn=None,
-) -> DataFrame:
-    """Exact and cell-restricted search share this implementation (see module notes)."""
-    spark = entries.sparkSession
-    with_cells = probe_fn is not None
-    filtered = _filtered_entries(entries, where, key, with_cells)
-    qtype = queries.schema[query_key].dataType
-    schema = _result_schema(entries, key, query_key, qtype)
-    parts = []
-    for ids, q_mat, q_norm2 in _query_blocks(queries, query_key, max_queries):
-        probe = probe_fn(q_mat, q_norm2) if with_cells else None
-        scan = filtered
-        if with_cells:
-            probed = sorted({int(c) for c in np.flatnonzero(probe.any(axis=0))})
-            scan = filtered.filter(F.col("cell").isin(probed))
-        bq = spark.sparkContext.broadcast((ids, q_mat, q_norm2, probe))
-        topk = _make_topk(bq, key, k, min_score, with_cells, query_key, to_arrow_schema(schema))
-        parts.append(scan.mapInArrow(topk, schema))
-    if not parts:
-        return spark.createDataFrame([], schema).select(
-            query_key, F.lit(0).alias("rank"), *key, "score"
-        ).limit(0)
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    return _rank(cands, key, k, query_key)
+    if "reader_group" not in rows.schema.names:
+        return None
+    groups = rows.column("reader_group").dictionary_encode()
+    names = {g: i for i, g in enumerate(groups.dictionary.to_pylist())}
+    may = np.zeros((asked.num_rows, len(names) + 1), bool)
+    may[:, -1] = True
+    for i, own in enumerate(asked.column("groups").to_pylist()):
+        may[i, [names[g] for g in own or () if g in names]] = True
+    return may[:, groups.indices.fill_null(len(names)).to_numpy(zero_copy_only=False)]
+
+
+def _nearest(k: int, min_score: float | None) -> Scorer:
+    def score(asked: pa.RecordBatch, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        may = readable(asked, rows)
+
+        def choose(scores: np.ndarray, lo: int) -> np.ndarray:
+            width = scores.shape[1]
+            if may is not None:
+                scores = np.where(may[:, lo : lo + width], scores, -np.inf)
+            ok = scores > (-np.inf if min_score is None else min_score - MARGIN * max(1.0, abs(min_score)))
+            if width > k:
+                kth = np.partition(scores, width - k, axis=1)[:, width - k]
+                ok &= scores >= np.where(np.isinf(kth), kth, kth - MARGIN * np.maximum(1.0, np.abs(kth)))[:, None]
+            return ok
+
+        for qi, ej, exact in _likely_pairs(asked, rows, choose):
+            keep = slice(None) if min_score is None else exact > min_score
+            yield qi[keep], ej[keep], exact[keep]
+
+    return score
+
+
+def usable(vectors: DataFrame, *columns: str) -> DataFrame:
+    """Rows whose vector is neither null nor zero, with the given columns."""
+    vectors = ensure_norm2(vectors)
+    return vectors.where(F.col("embedding").isNotNull() & (F.col("norm2") > 0)).select(*columns, "embedding", "norm2")
 
 
 def vector_search(
@@ -242,74 +119,38 @@ def vector_search(
     min_score: float | None = None,
     key: Sequence[str] = ("doc_id", "chunk_no"),
     query_key: str = "query_id",
-    max_queries: int = MAX_QUERIES_PER_BLOCK,
 ) -> DataFrame:
-    """Exact cosine top-k of ``entries`` for each row of ``queries``.
+    """Cosine top-k of ``entries`` for each row of ``queries``.
 
     ``entries``: ``key..., embedding[, norm2]``; ``queries``:
     ``query_key, embedding[, norm2]``.  ``where`` filters entries before
     ranking; ``min_score`` is exclusive.  Null or zero vectors on either side
-    give no hits; fewer than ``k`` hits is a valid result.
+    give no hits; fewer than ``k`` hits is a valid result.  If both sides have
+    ``lane``, a query only meets the entries of its lanes.  If entries have
+    ``reader_group``, queries need ``groups``: see :func:`readable`.
     Result: ``query_key, rank, key..., score``.
     """
-    return search_blocks(entries, queries, k, list(key), query_key, where, min_score, max_queries)
-
-
-def _make_range(bq, key: str, threshold: float, arrow_schema: pa.Schema):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q_ids, q_mat, q_norm2, _ = bq.value
-        q_ids = np.asarray(q_ids)
-        q_mat = q_mat.astype(np.float64)
-        q_unit = q_mat / np.sqrt(q_norm2)[:, None]
-        nq = len(q_ids)
-        tile = max(1, TILE_ELEMENTS // max(nq, 1))
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0 or nq == 0:
-                continue
-            mat = _vector_matrix(batch.column("embedding"), n)
-            norm2 = batch.column("norm2").to_numpy(zero_copy_only=False).astype(np.float64)
-            ids = batch.column(key).to_numpy(zero_copy_only=False)
-            unit = mat / np.sqrt(norm2)[:, None]
-            for lo in range(0, n, tile):
-                hi = min(n, lo + tile)
-                score = q_unit @ unit[lo:hi].T
-                ok = (score >= threshold - MARGIN * max(1.0, abs(threshold))) & (q_ids[:, None] != ids[None, lo:hi])
-                qi, ej = np.nonzero(ok)
-                exact = pair_scores(q_mat, q_norm2, mat, norm2, qi, ej + lo)
-                keep = exact >= threshold
-                qi, ej, exact = qi[keep], ej[keep], exact[keep]
-                if len(qi):
-                    arrays = [pa.array(q_ids[qi]), pa.array(ids[lo:hi][ej]), pa.array(exact, pa.float64())]
-                    arrays = [a.cast(f.type) for a, f in zip(arrays, arrow_schema)]
-                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    return run
-
-
-def similar_pairs(
-    items: DataFrame, threshold: float, key: str = "item_id", max_queries: int = MAX_QUERIES_PER_BLOCK
-) -> DataFrame:
-    """All ordered pairs ``id_a, id_b, score`` of distinct items with cosine >= ``threshold``.
+    if where is not None:
+        entries = entries.where(where)
+    lanes = [LANE] if LANE in queries.columns else []
+    closed = "reader_group" in entries.columns
+    found = compare_blocks(
+        usable(entries, *key, *lanes, *(["reader_group"] if closed else [])),
+        usable(queries, query_key, *lanes, *(["groups"] if closed else [])), _nearest(k, min_score), list(key), query_key, k)
+    return ranked(found, list(key), query_key, k)
 
-    A range search (no top-k): blocks of items are broadcast and matched
-    against a scan of all items; only qualifying pairs leave the scan, so the
-    work is one pass per block and the output is the true result size.
-    """
-    spark = items.sparkSession
-    ktype = items.schema[key].dataType
-    schema = T.StructType(
-        [T.StructField("id_a", ktype), T.StructField("id_b", ktype), T.StructField("score", T.DoubleType())]
-    )
-    scan = _filtered_entries(items, None, [key], False)
-    queries = items.select(F.col(key).alias("_q"), "embedding", "norm2")
-    parts = []
-    for ids, q_mat, q_norm2 in _query_blocks(queries, "_q", max_queries):
-        bq = spark.sparkContext.broadcast((ids, q_mat, q_norm2, None))
-        parts.append(scan.mapInArrow(_make_range(bq, key, threshold, to_arrow_schema(schema)), schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def similar_pairs(items: DataFrame, threshold: float, key: str = "item_id") -> DataFrame:
+    """All ordered pairs ``id_a, id_b, score`` of distinct items with cosine >= ``threshold``."""
+    def score(asked: pa.RecordBatch, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        a, b = (x.column(c).to_numpy(zero_copy_only=False) for x, c in ((asked, "id_a"), (rows, "id_b")))
+
+        def choose(scores: np.ndarray, lo: int) -> np.ndarray:
+            return (scores >= threshold - MARGIN * max(1.0, abs(threshold))) & (a[:, None] != b[None, lo : lo + scores.shape[1]])
+
+        for qi, ej, exact in _likely_pairs(asked, rows, choose):
+            keep = exact >= threshold
+            yield qi[keep], ej[keep], exact[keep]
+
+    vectors = usable(items, key)
+    return compare_blocks(vectors.withColumnRenamed(key, "id_b"), vectors.withColumnRenamed(key, "id_a"), score, ["id_b"], "id_a")

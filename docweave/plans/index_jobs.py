@@ -93,10 +93,11 @@ def build_vector_index(
 ) -> DataFrame:
     """Embed every chunk of the current volume and write a new index version."""
     embedder = embedder or HashedTokenEmbedder()
+    # Read first: an upload that arrives while the index is built makes it out of date.
+    state = log_state(spark, root) if as_of is None else (None, None)
     entries = embed_chunks(volume_chunks(ws.uploads(spark, root), as_of), embedder)
     with ws.job_namespace(spark, root, "volume", schema):
         index, _ = ivf.build_index(entries, INDEX_NAME, embedder.name, embedder.dim, N_CELLS, centroids)
-        state = log_state(spark, root) if as_of is None else (None, None)
         source = spark.createDataFrame([state], "last_upload long, uploads long").coalesce(1)
         source.write.mode("overwrite").saveAsTable(f"{INDEX_NAME}_source")
         return index.select("doc_id", "chunk_no", "cell", "norm2", "embedding")

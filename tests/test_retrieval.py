@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docweave.operators import ivf
+from docweave.operators import grid, ivf
 from docweave.operators.embed import FunctionEmbedder, HashedTokenEmbedder, sparse_weights
 from docweave.operators.search import similar_pairs, vector_search
 from docweave.operators.sync import sync_index
@@ -79,11 +79,14 @@ def test_min_score_is_exclusive(spark):
     assert got == [1]
 
 
-def test_many_query_blocks_equal_one_block(spark, sf001):
+def test_many_blocks_equal_one_block(spark, sf001, monkeypatch):
     emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
     q = emb.select(F.col("vec_id").alias("query_id"), "embedding")
     one = vector_search(emb, q, k=3, key=["vec_id"])
-    many = vector_search(emb, q, k=3, key=["vec_id"], max_queries=64)
+    monkeypatch.setattr(grid, "QUERY_ROWS", 16)
+    monkeypatch.setattr(grid, "ENTRY_ROWS", 50)
+    monkeypatch.setattr(grid, "BROADCAST_BYTES", 0)
+    many = vector_search(emb, q, k=3, key=["vec_id"])
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
@@ -102,7 +105,7 @@ def test_index_tables_and_metadata(spark, sf001):
     with in_namespace(spark, "t_index_cells"):
         meta = ivf.latest_version(spark, "embedding_index")
         assert meta["n_cells"] == 16
-        assert spark.table("embedding_index_centroids").count() == 16
+        assert spark.table("embedding_index_v1_centroids").count() == 16
 
 
 def _chunks(spark, texts):
@@ -145,6 +148,33 @@ def test_sync_equals_rebuild_and_embeds_only_changes(spark):
         assert ivf.latest_version(spark, "ix")["version"] == 2
 
 
+def test_entries_of_a_group_only_compete_for_its_members(spark):
+    entries = spark.createDataFrame([(1, [1.0, 0.0], "a"), (2, [1.0, 0.1], "b"), (3, [1.0, 0.2], None), (4, [1.0, 0.3], "a"), (5, [1.0, 0.4], "A")],
+                                    "vec_id long, embedding array<float>, reader_group string")
+    asked = spark.createDataFrame([(i, [1.0, 0.0], g) for i, g in enumerate([["a"], ["b", "a", "b"], [], None, ["c", None]])],
+                                  "query_id long, embedding array<float>, groups array<string>")
+    got = {}
+    for row in vector_search(entries, asked, k=2, key=["vec_id"]).orderBy("query_id", "rank").collect():
+        got.setdefault(row.query_id, []).append(row.vec_id)
+    assert got == {0: [1, 3], 1: [1, 2], 2: [3], 3: [3], 4: [3]}
+
+
+def test_an_index_without_vectors_takes_centroids_at_its_first_sync(spark):
+    emb = HashedTokenEmbedder()
+    asked = emb.embed(spark.createDataFrame([(0, "alpha")], "query_id long, question string"), "question")
+    with in_namespace(spark, "t_empty"):
+        entries, meta = ivf.build_index(emb.embed(_chunks(spark, {})), "ix", emb.name, emb.dim)
+        assert entries.count() == 0 and meta["n_cells"] == 0
+        assert ivf.index_search(*ivf.read_index(spark, "ix")[:2], asked).count() == 0
+        labels, meta = sync_index(spark, "ix", _chunks(spark, {(1, 0): "alpha beta", (1, 1): "gamma"}), emb)
+        assert {r.change for r in labels.collect()} == {"insert"} and meta["n_cells"] == 2
+        assert [r.chunk_no for r in ivf.index_search(*ivf.read_index(spark, "ix")[:2], asked, min_score=0.0).collect()] == [0]
+        # A later build has other centroids, but the older version is searched with its own.
+        ivf.build_index(emb.embed(_chunks(spark, {(9, 0): "omega"})), "ix", emb.name, emb.dim)
+        assert [r.doc_id for r in ivf.index_search(*ivf.read_index(spark, "ix", 2)[:2], asked, min_score=0.0).collect()] == [1]
+        assert ivf.read_index(spark, "ix", 2)[1].count() == 2 and ivf.read_index(spark, "ix")[1].count() == 1
+
+
 def test_similar_pairs_match_brute_force(spark):
     texts = ["how do i reset my password", "how do i reset my password please", "expense report deadline",
              "when is the expense report deadline", "vacation days per year", "reset password how do i"]
