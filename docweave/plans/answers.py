@@ -12,11 +12,12 @@ from docweave.operators.chunk import chunk_text
 from docweave.operators.embed import Embedder, HashedTokenEmbedder
 from docweave.operators.ivf import index_search
 from docweave.operators.joins import broadcast_if_small, spread
+from docweave.operators.keyword import fused_ranks, keyword_search, token_counts
 from docweave.operators.search import vector_search
 from docweave.plans import workspace as ws
 from docweave.plans.corpus import volume_chunks
 from docweave.plans.index_jobs import ensure_volume_index
-from docweave.session import checkpoint_root
+from docweave.session import checkpoint_root, written
 
 KEY = ["doc_id", "chunk_no"]
 
@@ -43,7 +44,8 @@ def retrieve(
 ) -> DataFrame:
     """Top-k passages (score > 0) per question: ``query_id, rank, doc_id, chunk_no, score``."""
     embedder = embedder or HashedTokenEmbedder()
-    q = embedder.embed(questions.select("query_id", F.coalesce(F.col("question"), F.lit("")).alias("question")), "question")
+    groups = ["groups"] if "groups" in questions.columns else []
+    q = embedder.embed(questions.select("query_id", F.coalesce(F.col("question"), F.lit("")).alias("question"), *groups), "question")
     if n_probe is None:
         return vector_search(entries, q, k=k, min_score=0.0, where=where)
     return index_search(entries, centroids, q, k=k, n_probe=n_probe, min_score=0.0, where=where)
@@ -116,6 +118,44 @@ def answer_questions(
         return spark.table("answers")
 
 
+def readers(entries: DataFrame, folders: DataFrame) -> DataFrame:
+    """Entries that someone may read, with ``reader_group``: the folder's owner group if it is confidential, else null."""
+    placed = folder_attributes(assign_folder(entries, folders), folders.select("folder", "owner_group", "confidential"))
+    return placed.where(F.col("folder").isNotNull()).withColumn("reader_group", F.when(F.col("confidential"), F.col("owner_group"))).drop(
+        "folder", "owner_group", "confidential")
+
+
+def filtered_answer_questions(
+    spark: SparkSession, root: str, schema: str | None = None, embedder: Embedder | None = None, model: ChatModel | None = None
+) -> DataFrame:
+    """Answer every distinct inbox question from passages that its asker may read.
+
+    Passages of a confidential folder only compete for the ranks of questions
+    whose asker is in the folder's owner group; passages outside all folders for
+    none.  The answers are written once as table ``filtered_answers``.
+    """
+    entries, _, _ = ensure_volume_index(spark, root, schema, embedder)
+    open_to = readers(entries, ws.table(spark, root, "folders"))
+    members = ws.table(spark, root, "user_groups").groupBy("user_id").agg(F.collect_set("group").alias("groups"))
+    questions = distinct_questions(ws.table(spark, root, "questions_inbox")).select("query_id", "question", "user_id").join(members, "user_id", "left")
+    answered = answer(questions, open_to, embedder, model)
+    with ws.job_namespace(spark, root, "volume", schema):
+        answered.write.mode("overwrite").format("parquet").saveAsTable("filtered_answers")
+        return spark.table("filtered_answers")
+
+
+def hybrid_search(spark: SparkSession, root: str, k: int = 5, depth: int = 50, schema: str | None = None) -> DataFrame:
+    """Passages of every distinct inbox question by keywords and vectors together.
+
+    The ``depth`` best passages by cosine and by BM25 are fused by their ranks,
+    so that exact names and codes count as well as overall likeness.
+    """
+    entries, _, _ = ensure_volume_index(spark, root, schema)
+    questions = distinct_questions(ws.table(spark, root, "questions_inbox")).select("query_id", "question")
+    words = written(token_counts(entries, KEY), "keyword-index")
+    return fused_ranks(retrieve(questions, entries, k=depth), keyword_search(words, questions, depth), k)
+
+
 def filtered_search(
     spark: SparkSession,
     root: str,
