@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from docweave.plans import answers, corpus, feedback, inbox, index_jobs, service, streams, volume_log
+from docweave.plans import answers, corpus, feedback, history, inbox, index_jobs, service, streams, volume_log
 
 JOBS = {
     # volume
@@ -37,12 +37,18 @@ JOBS = {
     "index_cell_sizes": index_jobs.index_cell_sizes,
     "kmeans_index_centroids": index_jobs.kmeans_index_centroids,
     "learned_chunk_embedder": index_jobs.learned_chunk_embedder,
+    # index versions
+    "index_version_audit": history.index_version_audit,
+    "evaluate_index_versions": history.evaluate_index_versions,
+    "citation_drift": history.citation_drift,
     # answering
     "retrieve_passages": answers.retrieve_passages,
     "rag_prompts": answers.rag_prompts,
     "rag_generate": answers.rag_generate,
     "answer_questions": answers.answer_questions,
     "filtered_search": answers.filtered_search,
+    "filtered_answer_questions": answers.filtered_answer_questions,
+    "hybrid_search": answers.hybrid_search,
     "questions_without_hits": answers.questions_without_hits,
     "evaluate_retrieval": answers.evaluate_retrieval,
     "learned_embedder_eval": answers.learned_embedder_eval,

@@ -78,6 +78,25 @@ def volume_snapshot(uploads: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def is_word_file() -> F.Column:
+    """Whether ``path`` and ``length`` are those of a Word file."""
+    return tx.is_word_name("path") & (F.col("length") > 0)
+
+
+def current_until(uploads: DataFrame) -> DataFrame:
+    """Each upload with ``until``, the event time of the path's next upload; null for the last.
+
+    The upload holds its path from its own event time until just before that.
+    Uploads are ordered within each day of a path, and days by one summary row
+    each, so a path that is rewritten very often is spread over its days.
+    """
+    meta = uploads.select(*META_COLUMNS).withColumn("_day", tx.utc_date("event_time"))
+    days = meta.groupBy("path", "_day").agg(F.min("event_time").alias("_first"))
+    later = days.select("path", "_day", F.lead("_first").over(Window.partitionBy("path").orderBy("_day")).alias("_next"))
+    following = F.lead("event_time").over(Window.partitionBy("path", "_day").orderBy("event_time", "upload_id"))
+    return meta.withColumn("until", following).join(later, ["path", "_day"]).withColumn("until", F.coalesce("until", "_next")).drop("_day", "_next")
+
+
 def word_scan(uploads: DataFrame, as_of=None) -> DataFrame:
     """Current Word files: ``path, doc_id, upload_id, modified, length``.
 
@@ -85,7 +104,7 @@ def word_scan(uploads: DataFrame, as_of=None) -> DataFrame:
     start with ``~$``, ``.`` or ``_``, and its length is positive.
     """
     snap = volume_snapshot(uploads, as_of)
-    return snap.filter(tx.is_word_name("path") & (F.col("length") > 0)).select(
+    return snap.filter(is_word_file()).select(
         "path", tx.doc_id("path").alias("doc_id"), "upload_id", "modified", "length"
     )
 

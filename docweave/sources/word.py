@@ -166,8 +166,8 @@ def extract_blocks(file_blocks: DataFrame) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def assemble_from_file_blocks(file_blocks: DataFrame) -> DataFrame:
-    """``doc_id, path, text, n_chars`` from per-file block arrays, with no shuffle.
+def assemble_from_file_blocks(file_blocks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, path, text, n_chars`` and the ``keep`` columns from per-file block arrays, with no shuffle.
 
     Blocks are cleaned (space runs collapsed, trimmed), empty ones dropped and
     the rest joined with newlines in block order.  Error files and documents
@@ -178,10 +178,10 @@ def assemble_from_file_blocks(file_blocks: DataFrame) -> DataFrame:
         lambda t: t != "",
     )
     docs = file_blocks.filter(F.col("error").isNull()).select(
-        "doc_id", "path", F.array_join(cleaned, "\n").alias("text")
+        "doc_id", "path", F.array_join(cleaned, "\n").alias("text"), *keep
     )
     return docs.filter(F.col("text") != "").select(
-        "doc_id", "path", "text", F.char_length("text").alias("n_chars")
+        "doc_id", "path", "text", F.char_length("text").alias("n_chars"), *keep
     )
 
 
