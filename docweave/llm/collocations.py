@@ -10,9 +10,10 @@ end, so once.
 
 A phrase is at most as frequent as its parts.  Words that are too rare end a
 piece of text like punctuation does, and a phrase is only counted if both of its
-parts that are one word shorter are frequent.  A bitmap of the hashes of
-frequent parts tells that: it may let rare phrases through to the exact count,
-but holds none back.
+parts that are one word shorter are frequent.  For that, hashes of phrases are
+counted in buckets, one number of words after the other, and a bitmap keeps the
+full buckets.  It may let rare phrases through to the exact count, which
+comes last, but holds none back.
 """
 
 from __future__ import annotations
@@ -33,13 +34,21 @@ LONGEST = 5
 MODULUS = 16
 #: Bits for each frequent phrase, and the size at which the bitmap stops growing (32 MB).
 BITS_EACH, MOST_BITS = 16, 1 << 28
+#: Phrase hashes are counted in buckets, one for each word of the corpus or this many, and buckets in blocks.
+FEWEST_BUCKETS, BLOCK_BITS = 1 << 22, 22
+#: Phrases held by a task before it sums them up.
+HELD = 1 << 21
 BREAK = "."
 COUNTS = "lang string, phrase string, f long"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _strings(names: pa.Array) -> np.ndarray:
+    return names.to_numpy(zero_copy_only=False) if len(names) else np.array([""], object)
+
+
 def _hashes(names: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(np.array(names.to_pylist() or [""], object), categorize=False)
+    return pd.util.hash_array(_strings(names), categorize=False)
 
 
 def _rolled(words: np.ndarray, seeds: np.ndarray, size: int) -> np.ndarray:
@@ -64,27 +73,23 @@ class Bitmap:
         return (self.words[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def frequent_bitmap(frequent: DataFrame, size: int) -> Bitmap:
-    """Bitmap of the phrases of ``size`` words in ``frequent`` (``lang``, ``phrase``)."""
-    bits = 1 << 16
-    wanted = frequent.count() * BITS_EACH
+def _bitmap(buckets: DataFrame) -> Bitmap:
+    """Bitmap of ``bucket``, the lower bits of phrase hashes."""
+    bits, wanted = 1 << 16, buckets.count() * BITS_EACH
     while bits < min(wanted, MOST_BITS):
         bits *= 2
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                words = pc.split_pattern(batch.column("phrase"), " ").flatten()
-                seeds = np.repeat(_hashes(batch.column("lang")), size)
-                at = _rolled(_hashes(words), seeds, size)[::size] % np.uint64(bits)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))],
-                    ["slot", "value"])
-
-    found = frequent.mapInArrow(rows, "slot long, value long").groupBy("slot").agg(F.bit_or("value").alias("value")).toArrow()
+    at = buckets.select(F.col("bucket").bitwiseAND(bits - 1).alias("at"))
+    found = at.groupBy(F.shiftright("at", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, CAST(at & 63 AS INT)))").alias("value")).toArrow()
     return Bitmap(bits, found["slot"].to_numpy(), found["value"].to_numpy())
 
 
+def _word_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            hashes = _rolled(_hashes(batch.column("phrase")), _hashes(batch.column("lang")), 1)
+            yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(MOST_BITS)).astype(np.int64))], ["bucket"])
+
+
 class Pieces:
     """Words of texts in order, with the piece of text that each is in.
 
@@ -98,7 +103,7 @@ class Pieces:
         self.names, codes = coded.dictionary, coded.indices.to_numpy()
         at = split.offsets.to_numpy() - split.offsets[0].as_py()
         text = np.repeat(np.arange(len(texts)), np.diff(at))
-        listed = np.array(self.names.to_pylist() or [""], object)
+        listed = _strings(self.names)
         ends = ((listed == BREAK) | (listed == ""))[codes] if len(codes) else np.zeros(0, bool)
         self.codes, self.text = codes[~ends], text[~ends]
         self.piece = (np.cumsum(ends) + text)[~ends]
@@ -161,28 +166,84 @@ def _chunks(words, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return rows
 
 
-def _phrases(parts, size: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Phrases of ``size`` words in chunks whose two shorter parts may be frequent, with their weights."""
+class Chunks:
+    """Words of distinct chunks, and which phrases start in their own part."""
+
+    def __init__(self, batch: pa.RecordBatch, longest: int):
+        split = pc.split_pattern(batch.column("chunk"), " ")
+        coded = split.flatten().dictionary_encode()
+        at = split.offsets.to_numpy() - split.offsets[0].as_py()
+        self.names, self.codes, self.chunk = coded.dictionary, coded.indices.to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(at))
+        self.own = at[1:] - np.where(batch.column("last").to_numpy(zero_copy_only=False), 0, longest - 1)
+        self.seeds, self.hashed = _hashes(batch.column("lang"))[self.chunk], _hashes(self.names)[self.codes]
+
+    def hashes(self, size: int) -> np.ndarray:
+        return _rolled(self.hashed, self.seeds, size)
+
+    def begins(self, parts: Bitmap, size: int) -> np.ndarray:
+        """Where phrases of ``size`` words begin whose two parts that are a word shorter may be frequent."""
+        likely = parts.has(self.hashes(size - 1))
+        at = np.flatnonzero(likely[:-1] & likely[1:])
+        return at[(self.chunk[at] == self.chunk[at + size - 1]) & (at < self.own[self.chunk[at]])]
+
+
+def _bucket_counts(parts, size: int, longest: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Weights of phrase hashes, summed in the task, by blocks of buckets."""
+    def packed(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        every, weights = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(every)
+        every, weights = every[order], weights[order]
+        firsts = np.flatnonzero(np.diff(every, prepend=-1))
+        every, sums = every[firsts], np.add.reduceat(weights, firsts)
+        begins = np.flatnonzero(np.diff(every >> BLOCK_BITS, prepend=-1))
+        # The upper bits of sorted numbers come in long runs, which Spark's compression takes out.
+        parts = [x.tobytes() for kind in (every.astype(np.uint16), (every >> 16 & 63).astype(np.uint8), sums) for x in np.split(kind, begins[1:])]
+        low, high, total = (pa.array(parts[i * len(begins) : (i + 1) * len(begins)], pa.binary()) for i in range(3))
+        return pa.RecordBatch.from_arrays([pa.array(every[begins] >> BLOCK_BITS), low, high, total], ["block", "low", "high", "sums"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = [], 0
         for batch in slices(batches, "chunk"):
-            split = pc.split_pattern(batch.column("chunk"), " ")
-            coded = split.flatten().dictionary_encode()
-            at = split.offsets.to_numpy() - split.offsets[0].as_py()
-            codes, chunk = coded.indices.to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(at))
-            own = at[1:] - np.where(batch.column("last").to_numpy(zero_copy_only=False), 0, longest - 1)
-            seeds = _hashes(batch.column("lang"))[chunk]
-            likely = parts.value.has(_rolled(_hashes(coded.dictionary)[codes], seeds, size - 1))
-            both = likely[:-1] & likely[1:]
-            begins = np.arange(len(both))
-            both &= (chunk[begins] == chunk[begins + size - 1]) & (begins < own[chunk[begins]])
-            begins = begins[both]
-            if not len(begins):
-                continue
-            of = pa.array(chunk[begins])
-            table = pa.table({"lang": batch.column("lang").take(of), "phrase": _joined(coded.dictionary, codes, begins, begins + size), "n": batch.column("n").take(of)})
-            counted = table.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "f"})
-            yield from counted.select(["lang", "phrase", "f"]).combine_chunks().to_batches()
+            chunks = Chunks(batch, longest)
+            at = chunks.begins(parts.value, size)
+            if len(at):
+                found.append(((chunks.hashes(size)[at] % np.uint64(buckets)).astype(np.int64), batch.column("n").to_numpy()[chunks.chunk[at]]))
+                n += len(at)
+            if n > HELD:
+                yield packed(found)
+                found, n = [], 0
+        if found:
+            yield packed(found)
+
+    return rows
+
+
+def _full_buckets(least: int) -> Callable[[pa.Table], pa.Table]:
+    def block(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        base = rows["block"][0].as_py() << BLOCK_BITS
+        low, high, sums = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("low", np.uint16), ("high", np.uint8), ("sums", np.int64)))
+        sums = np.bincount(high.astype(np.int64) << 16 | low, sums)
+        return pa.table({"bucket": pa.array(np.flatnonzero(sums >= least) + base)})
+
+    return block
+
+
+def _phrases(parts: list, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrases that may be frequent, with their weights.  ``parts`` holds a bitmap for each number of words but the largest."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "chunk"):
+            chunks = Chunks(batch, longest)
+            for size in range(2, longest + 1):
+                at = chunks.begins(parts[size - 2].value, size)
+                if size < longest:
+                    at = at[parts[size - 1].value.has(chunks.hashes(size)[at])]
+                if len(at):
+                    of = pa.array(chunks.chunk[at])
+                    table = pa.table({"lang": batch.column("lang").take(of), "phrase": _joined(chunks.names, chunks.codes, at, at + size), "n": batch.column("n").take(of)})
+                    counted = table.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "f"})
+                    yield from counted.append_column("size", pa.array(np.full(len(counted), size, np.int32))).select(
+                        ["lang", "phrase", "f", "size"]).combine_chunks().to_batches()
 
     return rows
 
@@ -200,18 +261,19 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = LONGEST) ->
     spark = docs.sparkSession
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(rows.mapInArrow(_word_counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f")), "word-counts")
-    levels = [stored(words.where(F.col("f") >= least), "phrases-1")]
-    parts = spark.sparkContext.broadcast(frequent_bitmap(levels[0], 1))
-    chunks = stored(rows.mapInArrow(_chunks(parts, longest), "lang string, chunk string, last boolean, n long").groupBy(
+    frequent = stored(words.where(F.col("f") >= least), "frequent-words")
+    parts = [spark.sparkContext.broadcast(_bitmap(frequent.mapInArrow(_word_buckets, "bucket long")))]
+    chunks = stored(rows.mapInArrow(_chunks(parts[0], longest), "lang string, chunk string, last boolean, n long").groupBy(
         "lang", "chunk", "last").agg(F.sum("n").alias("n")), "chunks")
-    for size in range(2, longest + 1):
-        found = chunks.mapInArrow(_phrases(parts, size, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-        levels.append(stored(found.where(F.col("f") >= least), f"phrases-{size}"))
-        if size < longest:
-            parts = spark.sparkContext.broadcast(frequent_bitmap(levels[-1], size))
-    counts = levels[0].withColumn("size", F.lit(1))
-    for size, level in enumerate(levels[1:], 2):
-        counts = counts.union(level.withColumn("size", F.lit(size)))
+    buckets, wanted = FEWEST_BUCKETS, words.agg(F.sum("f")).first()[0] or 0
+    while buckets < wanted:
+        buckets *= 2
+    for size in range(2, longest):
+        found = chunks.mapInArrow(_bucket_counts(parts[-1], size, longest, buckets), "block long, low binary, high binary, sums binary")
+        full = stored(found.groupBy("block").applyInArrow(_full_buckets(least), "bucket long"), f"buckets-{size}")
+        parts.append(spark.sparkContext.broadcast(_bitmap(full)))
+    phrases = chunks.mapInArrow(_phrases(parts, longest), f"{COUNTS}, size int").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    counts = stored(frequent.withColumn("size", F.lit(1)).unionByName(phrases.where(F.col("f") >= least)), "phrases")
     return counts, words.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
