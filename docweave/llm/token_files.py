@@ -34,15 +34,17 @@ ORC_OPTIONS = {
 }
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
-#: Words remembered per Python worker.
-CACHED_WORDS = 200_000
+#: Parts of words remembered per Python worker.
+CACHED_PARTS = 200_000
+#: Bytes of text encoded at once.
+ENCODED = 1 << 20
 #: Characters on whose class and case Python and the tokenizer agree: ASCII and most Latin letters.
 PLAIN = "\\t-\\r -~¡-įĲ-ſ"
 LETTERS, DIGITS = "a-zªµºß-öø-ſ", "0-9²³¹¼-¾"
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering words, with a tokenizer that never joins words.
+    """Encodes texts by parts of words, remembering these, with a tokenizer that never joins them.
 
     That holds for tokenizers that lower-case, drop white space and end each
     word with a suffix.  Other tokenizers, and texts with characters outside
@@ -57,36 +59,28 @@ class WordEncoder:
         by_word = getattr(self.tokenizer.model, "end_of_word_suffix", None) and '"Lowercase"' in definition
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([f"[^{PLAIN}]", *special]) if by_word else "(?s)."
-        self.pieces = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\s{LETTERS}{DIGITS}]+")
+        self.pieces = rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\s{LETTERS}{DIGITS}]+"
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.alphabet = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x180)}
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def _part(self, part: str) -> bytes:
         known = self.parts.get(part)
         if known is None:
             spelled = part if part.isascii() else part.translate(self.alphabet)
             known = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-            if len(self.parts) < CACHED_WORDS:
+            if len(self.parts) < CACHED_PARTS:
                 self.parts[part] = known
         return known
 
-    def _word(self, word: str) -> bytes:
-        known = self.words.get(word)
-        if known is None:
-            known = b"".join(map(self._part, self.pieces.findall(word.lower())))
-            if len(self.words) < CACHED_WORDS:
-                self.words[word] = known
-        return known
-
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as 32-bit integers in the machine's order (little-endian here); null is empty."""
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, self.whole)
-        words = pc.ascii_split_whitespace(pc.if_else(whole, "", texts))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(whole, "", texts)), self.pieces, r"\0 ")
+        words = pc.ascii_split_whitespace(spaced)
         coded = words.flatten().dictionary_encode()
-        each = [self._word(w) for w in coded.dictionary.to_pylist()]
+        each = [self._part(w) for w in coded.dictionary.to_numpy(zero_copy_only=False)]
         ends = np.cumsum([0, *(len(x) // 4 for x in each)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(each), np.int32))).take(coded.indices)
         of_words = ids.offsets.to_numpy() - ids.offsets[0].as_py()
@@ -115,7 +109,7 @@ def _encode_rows(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value).encode
         part, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED):
             coded = [ids + end for ids in encode(batch.column("text"))]
             counts = np.array([len(c) // 4 for c in coded], np.int64)
             ends = np.cumsum(counts)
@@ -125,6 +119,9 @@ def _encode_rows(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
                 [batch.column("doc_id"), pa.array(np.full(len(coded), part, np.int32)), pa.array(before + ends - counts),
                  pa.array(counts), ids], ["doc_id", "part", "part_start", "n_tokens", "ids"])
             before += int(ends[-1])
+            # Arrow keeps freed memory otherwise, next to what the executor itself needs.
+            del coded, ids
+            pa.default_memory_pool().release_unused()
 
     return rows
 
