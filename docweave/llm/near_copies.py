@@ -238,7 +238,8 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
     def confirmed(found: DataFrame) -> DataFrame:
         """The pairs whose sets are similar, by the texts of their documents."""
         found = stored(found, "pairs")
-        involved = found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct()
+        # Stored first, so that Spark knows how few they are and need not shuffle all texts.
+        involved = stored(found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct(), "pair-ids")
         texts = stored(rows.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair-texts")
         both = found.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
         return stored(both.mapInArrow(_confirm(words, similarity), "a long, b long"), "links")
@@ -262,7 +263,6 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
     ).where("low <> high").dropDuplicates(["who", "n", "shingles"]).select(
         "band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")), "mixed-bands")
     apart = mixed.join(split, "band")
-    # Stored first, so that Spark knows how few they are and need not shuffle all texts.
     wanted = stored(apart.select(F.col("id").alias("doc_id")).distinct(), "band-ids")
     sets = stored(rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _hashes(words), "id long, shingles binary").where("length(shingles) > 0"), "band-sets")
