@@ -51,9 +51,14 @@ OTHER_PART = (
 FILLER = (
     r"site|page|post|entry|article|main|top|bottom|primary|secondary|area|bar|block|box|buttons?|container|form|inner|items?|links?|list|"
     r"section|slot|wrap|wrapper|\d+")
+#: Words so plain that any others may stand beside them: ``reader-comments``, ``related-posts``, ``newsletter-signup``.
+MAIN_WORD = r"comments|related|recommended|sponsored|advertisements?|newsletter"
+#: What turns a name into a statement about the article around it: ``no-comments``, ``category-newsletter``, ``comments-open``.
+STATEMENT = r"(?:has|have|with|no|not|without|is|category|tag|type|format|status)[_-]|\S*[_-](?:open|closed|on|off|enabled|disabled)(?!\S)"
 #: A whole name in class, id or role that stands for something other than the article.
 OTHER_NAME = re.compile(
-    rf"(?<!\S)(?:(?:{FILLER})[_-]+)*(?:(?P<text>{OTHER_TEXT})|(?P<part>{OTHER_PART}))(?:[_-]+(?:{FILLER}|{OTHER_TEXT}|{OTHER_PART}))*(?!\S)", re.I)
+    rf"(?<!\S)(?:(?:(?:{FILLER})[_-]+)*(?:(?P<text>{OTHER_TEXT})|(?P<part>{OTHER_PART}))(?:[_-]+(?:{FILLER}|{OTHER_TEXT}|{OTHER_PART}))*"
+    rf"|(?!{STATEMENT})(?:[a-z0-9]+[_-]+)*(?P<main>{MAIN_WORD})(?:[_-]+[a-z0-9]+)*)(?!\S)", re.I)
 #: An opening tag ends these open ones first.
 CLOSES = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
           "dd": {"dt", "dd"}, "option": {"option"}} | {t: {"p"} for t in (
@@ -136,7 +141,7 @@ def page_blocks(html: str) -> list[Block]:
         other = name in OUTSIDE and not (name == "header" and any(s[1] < 0 for s in stack))
         names = []
         if not other and "=" in tag[3] and name not in ARTICLE and name not in ("html", "body"):
-            names = [((m["text"] or m["part"]).lower(), bool(m["text"])) for a, b, c in NAMED.findall(tag[3]) for m in OTHER_NAME.finditer(a or b or c)]
+            names = [((m["text"] or m["part"] or m["main"]).lower(), not m["part"]) for a, b, c in NAMED.findall(tag[3]) for m in OTHER_NAME.finditer(a or b or c)]
         stack.append((name, -count if name in ARTICLE else count, other, names))
         skipped += other
 

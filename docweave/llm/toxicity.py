@@ -176,7 +176,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Model from the documents that ``labels`` (``doc_id``, ``toxic``) marks.
 
-    Null texts and labels are left out.  At most about ``SAMPLE_TOXIC`` toxic
+    Null texts and labels are left out.  Without any labelled text, every
+    document gets the same low score.  At most about ``SAMPLE_TOXIC`` toxic
     and ``SAMPLE_OTHER`` other documents, chosen by a hash of their id, reach
     the driver.
     """
@@ -186,6 +187,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         int(1e6 * SAMPLE_OTHER / max(1, sizes.get(0, 0))))
     chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < bound)
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
+    if not rows.num_rows:
+        blank = ToxicityModel(np.zeros(WEIGHTS), Chain(np.zeros((2, 2)), 0.0))
+        blank.weights[0] = -4.0
+        return blank
     return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
 
 

@@ -97,6 +97,15 @@ def test_toxic_words_are_found(spark):
     assert kept.columns == docs.columns and kept.where("doc_id >= 300").count() == 150
 
 
+def test_without_labelled_texts_all_score_alike_and_low(spark):
+    docs = rows_of(spark, odd_rows())
+    labels = spark.createDataFrame([(1, 1), (999, 1), (4, None)], "doc_id long, toxic int")
+    for few in (labels, labels.limit(0)):
+        got = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, few)).collect()
+        assert len(got) == len(odd_rows()) and all(0 <= r["score"] < 0.5 and not r["spans"] for r in got)
+        assert toxicity.without_toxic(docs, few).count() == len(got)
+
+
 def test_benchmark_items_with_edits(spark):
     item = prose("x", 40, 1)
     changed = item[:50] + "#" + item[52:]
@@ -203,6 +212,7 @@ def test_plain_container_is_kept_whole(page):
     "<article class='post category-social'>{text}</article>",
     "<article class=widget>{text}</article>",
     "<div class='content has-sidebar'>{text}</div>",
+    "<div class='post no-comments category-newsletter comments-open'>{text}</div>",
     "<div class='elementor-widget elementor-widget-text-editor'>{text}</div>",
     "<div class='widget'>{text}</div>",
     "<main><div id=widget-1>{text}</div><div id=widget-2>{text}</div><div id=widget-3>{text}</div></main>",
@@ -214,7 +224,8 @@ def test_names_do_not_drop_the_article(page):
     assert page_text.main_text(page.format(text=text) + around).split("\n\n") == ["Long text, with words."] * (9 * page.count("{"))
 
 
-@pytest.mark.parametrize("name", ["comments", "comment-list", "post-comments", "cookie-banner"])
+@pytest.mark.parametrize("name", [
+    "comments", "comment-list", "post-comments", "cookie-banner", "reader-comments", "user-comments", "newsletter-signup", "related-posts"])
 def test_other_texts_longer_than_the_article(name):
     other = f"<div class='{name}'>" + "<p>Another text, with words.</p>" * 20 + "</div>"
     assert page_text.main_text(f"<div><h1>Title</h1><p>Some text, with words.</p>{other}</div>") == "Title\n\nSome text, with words."
