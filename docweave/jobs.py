@@ -49,6 +49,7 @@ JOBS = {
     "filtered_search": answers.filtered_search,
     "filtered_answer_questions": answers.filtered_answer_questions,
     "hybrid_search": answers.hybrid_search,
+    "refresh_and_answer": answers.refresh_and_answer,
     "questions_without_hits": answers.questions_without_hits,
     "evaluate_retrieval": answers.evaluate_retrieval,
     "learned_embedder_eval": answers.learned_embedder_eval,

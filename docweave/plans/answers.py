@@ -10,10 +10,11 @@ from docweave.functions.folders import assign_folder, folder_attributes
 from docweave.operators.chain import ChatModel, build_prompts, generate, stand_in_model
 from docweave.operators.chunk import chunk_text
 from docweave.operators.embed import Embedder, HashedTokenEmbedder
-from docweave.operators.ivf import index_search
+from docweave.operators.ivf import build_index, index_search, read_index
 from docweave.operators.joins import broadcast_if_small, spread
 from docweave.operators.keyword import fused_ranks, keyword_search, token_counts
 from docweave.operators.search import vector_search
+from docweave.operators.sync import sync_index
 from docweave.plans import workspace as ws
 from docweave.plans.corpus import volume_chunks
 from docweave.plans.index_jobs import ensure_volume_index
@@ -118,6 +119,37 @@ def answer_questions(
         return spark.table("answers")
 
 
+def refresh_and_answer(
+    spark: SparkSession,
+    root: str,
+    n_probe: int = 4,
+    schema: str | None = None,
+    embedder: Embedder | None = None,
+    model: ChatModel | None = None,
+) -> DataFrame:
+    """Bring the served index in line with the volume, then answer every distinct question through it.
+
+    The served index is that of the highest ``index_version`` in the endpoint
+    log, as the volume was at its first answer.  Only chunks that are new or
+    changed since are embedded.  A question searches its ``n_probe`` best cells,
+    whose partitions alone are read.  The answers are written once as table
+    ``refreshed_answers``, with the number of the new version.
+    """
+    embedder = embedder or HashedTokenEmbedder()
+    served = ws.table(spark, root, "endpoint_log").groupBy("index_version").agg(F.min("served_at").alias("at")).orderBy(F.desc("index_version")).first()
+    uploads = ws.uploads(spark, root)
+    before = volume_chunks(uploads, served["at"]) if served else volume_chunks(uploads.limit(0))
+    questions = distinct_questions(ws.table(spark, root, "questions_inbox")).select("query_id", "question")
+    with ws.job_namespace(spark, root, "service", schema):
+        build_index(embedder.embed(before, "text"), "served_index", embedder.name, embedder.dim)
+        _, meta = sync_index(spark, "served_index", volume_chunks(uploads), embedder)
+        entries, centroids, _ = read_index(spark, "served_index", meta["version"])
+        answered = answer(questions, entries, embedder, model, n_probe=n_probe, centroids=centroids)
+        number = served["index_version"] + 1 if served else 1
+        answered.withColumn("index_version", F.lit(number).cast("int")).write.mode("overwrite").format("parquet").saveAsTable("refreshed_answers")
+        return spark.table("refreshed_answers")
+
+
 def readers(entries: DataFrame, folders: DataFrame) -> DataFrame:
     """Entries that someone may read, with ``reader_group``: the folder's owner group if it is confidential, else null."""
     placed = folder_attributes(assign_folder(entries, folders), folders.select("folder", "owner_group", "confidential"))

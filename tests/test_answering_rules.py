@@ -1,12 +1,17 @@
 """Hybrid search and answers by reader, against plain models.  Files, folders and questions are made up for the tests."""
 
 import datetime as dt
+import hashlib
 import math
+import re
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from docweave.operators import grid, keyword
+from docweave.operators import grid, ivf, keyword
 from docweave.plans import answers
+from docweave.sources.catalog import in_namespace
 from tests import brute
 from tests.docx_fixtures import paragraphs_docx
 
@@ -70,6 +75,44 @@ def test_hybrid_search_equals_a_plain_model(spark, sf001, monkeypatch, small_blo
     assert got == plain_hybrid(chunks, questions)
 
 
+def test_answers_come_from_the_refreshed_index(spark, sf001):
+    got = {r.query_id: r for r in answers.refresh_and_answer(spark, sf001, schema="t_refresh").collect()}
+    log = pq.read_table(f"{sf001}/endpoint_log.parquet").to_pylist()
+    newest = max(r["index_version"] for r in log)
+    at = min(r["served_at"] for r in log if r["index_version"] == newest)
+
+    def vectors(time):
+        return {(d, i): brute.hashed_vector(t) for d, (_, text) in brute.documents(sf001, time).items() for i, _, t in brute.chunks_of(text)}
+
+    old, now = vectors(at), vectors(None)
+    chosen = sorted((k for k in old if old[k].any()), key=lambda k: hashlib.md5(f"{k[0]}:{k[1]}".encode()).hexdigest())[:16]
+    cells = np.array([old[k] for k in chosen])
+
+    def nearest(v, n):
+        cosines = cells @ v / np.sqrt((cells**2).sum(1) * (v @ v))
+        return set(np.argsort(-np.round(cosines, 12), kind="stable")[:n])
+
+    cell_of = {k: min(nearest(v, 1)) for k, v in now.items() if v.any()}
+    for r in spark.read.parquet(f"{sf001}/questions_inbox.parquet").collect():
+        asked, row = brute.hashed_vector(r.question), got[r.query_id]
+        probed = nearest(asked, 4) if asked.any() else set()
+        hits = brute.cosine_topk({0: asked}, {k: now[k] for k, c in cell_of.items() if c in probed}, 5, 0.0)
+        assert [tuple(s) for s in row.sources] == [h[2] for h in hits][: len(row.sources)] and bool(row.sources) == bool(hits)
+        assert row.index_version == newest + 1 and row.error is None
+
+
+def test_only_the_partitions_of_probed_cells_are_read(spark):
+    vectors = spark.createDataFrame([(i, 0, [float(i == j) for j in range(4)]) for i in range(4)], "doc_id long, chunk_no int, embedding array<float>")
+    with in_namespace(spark, "t_partitions"):
+        ivf.build_index(vectors, "ix", "given", 4, n_cells=4)
+        entries, centroids, _ = ivf.read_index(spark, "ix")
+        found = ivf.index_search(entries, centroids, vectors.where("doc_id = 2").withColumnRenamed("doc_id", "query_id"), n_probe=1)
+        plan = found._jdf.queryExecution().toString()
+        assert [r.doc_id for r in found.collect()] == [2]
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert filters and "cell" in filters[1]
+
+
 def test_only_readers_see_confidential_passages(spark, tmp_path):
     folders = [("hr", "people", False), ("hr/pay", "payroll", True), ("law", "legal", True)]
     members = [("ann", "payroll"), ("ann", "payroll"), ("bob", "people"), ("eve", "legal"), ("eve", "other")]
