@@ -52,7 +52,11 @@ def word_count(text: Column) -> Column:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``limit`` bytes of ``column``, or one row."""
+    """Cut Arrow batches so that each holds about ``limit`` bytes of ``column``, or one row.
+
+    After each batch, memory that Arrow holds but no longer uses goes back to the
+    system, as Python workers live on and share a container with their executor.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -64,6 +68,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def keep_rows(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
