@@ -7,8 +7,9 @@ likelihood estimate from all registers drops most false ones, and the shingle
 sets themselves confirm the rest.
 
 Members of a band are first compared with one partner each.  Those that are not
-in the same component then are compared in blocks, each of which returns only
-the links that join components, not the pairs that it looked at.
+in the same component then are compared in blocks: by their registers first, and
+by their shingle sets only if these make them likely partners.  A block returns
+only the links that join components, not the pairs that it looked at.
 """
 
 from __future__ import annotations
@@ -142,7 +143,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(BAND):
             keys = _mix(keys * np.uint64(65_537) + values[:, :, i])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), keys.shape[1]))], ["band", "id"])
+            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), keys.shape[1])),
+             pa.array(np.tile(np.arange(keys.shape[1], dtype=np.int8), batch.num_rows))], ["band", "id", "place"])
 
 
 def _estimate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,27 +164,55 @@ def _hashes(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return rows
 
 
-def _links_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
-    """Links between two blocks of one band that join different components.
+def _partners(rows: pa.Table, similarity: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Function from a member's row and the components of all rows to the rows of its likely partners.
 
-    Members with enough equal registers are confirmed on their full sets.
-    Once linked, their components count as one, so a block returns fewer links
-    than it has members.
+    Partners lie in the second block and in another component, and have enough
+    equal registers.  Pairs that meet in an earlier band too are left to that one.
     """
     least = (similarity / 100 - MARGIN - 0.05) * REGISTERS
+    registers, place = _registers(rows["registers"]), rows["place"][0].as_py()
+    second = rows["own"].to_numpy() == rows["j"][0].as_py()
+
+    def partners(x: int, of: np.ndarray) -> np.ndarray:
+        y = np.flatnonzero(second & (of != of[x]))
+        equal = registers[x] == registers[y]
+        enough = equal.sum(1) >= least
+        y, equal = y[enough], equal[enough, : place * BAND]
+        return y[~equal.reshape(len(y), place, BAND).all(2).any(1)]
+
+    return partners
+
 
+def _with_partners(similarity: int) -> Callable[[pa.Table], pa.Table]:
+    """Members of two blocks of one band that have a likely partner there."""
     def block(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        ids, of, own = (rows[c].to_numpy() for c in ("id", "component", "own"))
-        of, registers, sets = of.copy(), _registers(rows["registers"]), rows["shingles"].to_pylist()
-        sizes = np.array([len(s) // 8 for s in sets])
+        of, partners, some = rows["component"].to_numpy(), _partners(rows, similarity), np.zeros(rows.num_rows, bool)
+        for x in np.flatnonzero(rows["own"].to_numpy() == rows["i"][0].as_py()):
+            y = partners(x, of)
+            some[y] = True
+            some[x] |= len(y) > 0
+        return rows.filter(pa.array(some))
+
+    return block
+
+
+def _links_within(similarity: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between two blocks of one band that join different components.
+
+    Likely partners are confirmed on their full sets.  Once linked, their
+    components count as one, so a block returns fewer links than it has members.
+    """
+    def block(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, of, sets = rows["id"].to_numpy(), rows["component"].to_numpy().copy(), rows["shingles"].to_pylist()
+        partners, sizes = _partners(rows, similarity), np.array([len(s) // 8 for s in sets])
         codes = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)[1].astype(np.int32)
         begins, present = np.cumsum(sizes) - sizes, np.zeros(len(codes), np.int32)
-        first, second = own == rows["i"][0].as_py(), own == rows["j"][0].as_py()
         found: list[tuple[int, int]] = []
-        for x in np.flatnonzero(first):
-            y = np.flatnonzero(second & (of != of[x]))
-            y = y[(registers[x] == registers[y]).sum(1) >= least]
+        for x in np.flatnonzero(rows["own"].to_numpy() == rows["i"][0].as_py()):
+            y = partners(x, of)
             if not len(y):
                 continue
             mine = codes[begins[x] : begins[x] + sizes[x]]
@@ -224,7 +254,7 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
     kinds = stored(members.where("same is not null and doc_id is not null").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("size"), F.any_value("registers").alias("registers")), "shingle-sets")
 
-    bands = stored(kinds.select("id", "registers").mapInArrow(_bands, "band long, id long"), "bands")
+    bands = stored(kinds.select("id", "registers").mapInArrow(_bands, "band long, id long, place byte"), "bands")
     shared = stored(bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "shared-bands")
     pairs = bands.join(shared, "band").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
 
@@ -256,22 +286,24 @@ def group_copies(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int =
 
     # Members of one band that its first member did not bring together; bands with the same members count once.
     mixed = stored(bands.join(shared.where("n > 2").select("band"), "band").join(components.toDF("id", "in_id"), "id", "left").join(
-        kinds.select("id", "size"), "id").select("band", "id", "size", F.coalesce("in_id", "id").alias("component")), "band-members")
-    split = stored(mixed.groupBy("band").agg(
+        kinds.select("id", "size"), "id").select("band", "place", "id", "size", F.coalesce("in_id", "id").alias("component")), "band-members")
+    split = stored(mixed.groupBy("band", "place").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("size").alias("shingles"),
         F.bit_xor(F.xxhash64("id")).alias("who"),
-    ).where("low <> high").dropDuplicates(["who", "n", "shingles"]).select(
+    ).where("low <> high").groupBy("who", "n", "shingles").agg(F.min_by("band", "place").alias("band")).select(
         "band", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")), "mixed-bands")
-    apart = mixed.join(split, "band")
-    wanted = stored(apart.select(F.col("id").alias("doc_id")).distinct(), "band-ids")
-    sets = stored(rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        _hashes(words), "id long, shingles binary").where("length(shingles) > 0"), "band-sets")
     dealt = (
-        apart.withColumn("own", F.pmod(F.hash("id"), "blocks").cast("long"))
+        mixed.join(split, "band")
+        .withColumn("own", F.pmod(F.hash("id"), "blocks").cast("long"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("band", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(kinds.select("id", "registers"), "id").join(sets, "id"))
-    within = stored(dealt.groupBy("band", "i", "j").applyInArrow(_links_within(similarity), "a long, b long"), "band-links")
+        .join(kinds.select("id", "registers"), "id")
+        .select("band", "place", "id", "component", "registers", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    likely_members = stored(dealt.groupBy("band", "i", "j").applyInArrow(_with_partners(similarity), dealt.schema), "band-partners")
+    wanted = stored(likely_members.select(F.col("id").alias("doc_id")).distinct(), "band-ids")
+    sets = stored(rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        _hashes(words), "id long, shingles binary").where("length(shingles) > 0"), "band-sets")
+    within = stored(likely_members.join(sets, "id").groupBy("band", "i", "j").applyInArrow(
+        _links_within(similarity), "a long, b long"), "band-links")
     more = stored(confirmed(rest).union(within), "other-links")
     if not more.isEmpty():
         components = stored(connected_components(links.union(more)), "components")
