@@ -172,14 +172,19 @@ def _partners(rows: pa.Table, similarity: int) -> Callable[[int, np.ndarray], np
     """
     least = (similarity / 100 - MARGIN - 0.05) * REGISTERS
     registers, place = _registers(rows["registers"]), rows["place"][0].as_py()
-    second = rows["own"].to_numpy() == rows["j"][0].as_py()
+    second = np.flatnonzero(rows["own"].to_numpy() == rows["j"][0].as_py())
+    theirs = registers[second]
 
     def partners(x: int, of: np.ndarray) -> np.ndarray:
-        y = np.flatnonzero(second & (of != of[x]))
-        equal = registers[x] == registers[y]
-        enough = equal.sum(1) >= least
-        y, equal = y[enough], equal[enough, : place * BAND]
-        return y[~equal.reshape(len(y), place, BAND).all(2).any(1)]
+        apart = of[second] != of[x]
+        if not apart.any():
+            return second[:0]
+        equal = theirs == registers[x]
+        # Eight registers are added at once: every byte of a sum counts one of them.
+        count = (equal.view(np.uint64).sum(1) * np.uint64(0x0101010101010101)) >> np.uint64(56)
+        likely = np.flatnonzero(apart & (count >= least))
+        met = equal[likely, : place * BAND].reshape(len(likely), place, BAND).all(2).any(1)
+        return second[likely[~met]]
 
     return partners
 
