@@ -43,51 +43,45 @@ FILE_BLOCKS_SCHEMA = T.StructType(
     ]
 )
 
-_ARROW_BLOCK = pa.struct([("block_no", pa.int32()), ("kind", pa.string()), ("text", pa.string())])
-_ARROW_OUT = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("path", pa.string()),
-        ("blocks", pa.list_(_ARROW_BLOCK)),
-        ("error", pa.string()),
-        ("reason", pa.string()),
-    ]
-)
+#: Characters of extracted text after which a batch of rows is handed to Spark.
+BATCH_CHARS = 16 << 20
+
+
+def _block_lists(files: list[list[tuple[str, str]] | None]) -> pa.Array:
+    """One list of blocks per file, built by column; null for files that cannot be read."""
+    ends = [0]
+    for blocks in files:
+        ends.append(ends[-1] + len(blocks or ()))
+    offsets = pa.array([None if blocks is None else at for blocks, at in zip(files, ends)] + [ends[-1]], pa.int32())
+    every = [block for blocks in files for block in blocks or ()]
+    numbers = [n for blocks in files for n in range(len(blocks or ()))]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
+        [pa.array(numbers, pa.int32()), pa.array([k for k, _ in every], pa.string()), pa.array([t for _, t in every], pa.string())],
+        ["block_no", "kind", "text"]))
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch], keep: tuple[str, ...] = ()) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids = batch.column("doc_id").to_pylist()
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        blocks_out, errors, reasons = [], [], []
+        contents, start, held = batch.column("content"), 0, 0
+        files, errors, reasons = [], [], []
         for i in range(batch.num_rows):
-            raw = contents[i].as_py()
+            found = error = reason = None
             try:
-                found = docx.docx_blocks(raw)
+                found = docx.docx_blocks(contents[i].as_py())
+                held += sum(len(text) for _, text in found)
             except docx.DocxError as exc:
-                blocks_out.append(None)
-                errors.append(str(exc))
-                reasons.append(exc.reason)
-                continue
-            blocks_out.append([{"block_no": n, "kind": k, "text": t} for n, (k, t) in enumerate(found)])
-            errors.append(None)
-            reasons.append(None)
-        out = pa.RecordBatch.from_arrays(
-            [
-                pa.array(doc_ids, pa.int64()),
-                pa.array(paths, pa.string()),
-                pa.array(blocks_out, pa.list_(_ARROW_BLOCK)),
-                pa.array(errors, pa.string()),
-                pa.array(reasons, pa.string()),
-            ],
-            schema=_ARROW_OUT,
-        )
-        if keep:
-            out = pa.RecordBatch.from_arrays(
-                list(out.columns) + [batch.column(c) for c in keep], names=out.schema.names + list(keep)
-            )
-        yield out
+                error, reason = str(exc), exc.reason
+            files.append(found)
+            errors.append(error)
+            reasons.append(reason)
+            if held > BATCH_CHARS or i == batch.num_rows - 1:
+                rows = batch.slice(start, len(files))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("path"), _block_lists(files), pa.array(errors, pa.string()),
+                     pa.array(reasons, pa.string()), *(rows.column(c) for c in keep)],
+                    names=["doc_id", "path", "blocks", "error", "reason", *keep])
+                start, held = i + 1, 0
+                files, errors, reasons = [], [], []
 
 
 def scan_word_directory(spark, root: str) -> DataFrame:

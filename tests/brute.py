@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import regex
 
-from docweave.functions.docx import DocxError, docx_blocks
+from tests.word_model import word_blocks
 
 CJK = regex.compile(r"[\u3040-\u30FF\u3400-\u9FFF]+")
 WORD = regex.compile(r"[\p{L}\p{N}]+")
@@ -51,9 +51,8 @@ def documents(root: str, as_of=None) -> dict[int, tuple[str, str]]:
     for path, r in current(uploads(root), as_of).items():
         if not is_word(path, r["length"]):
             continue
-        try:
-            blocks = docx_blocks(r["content"])
-        except DocxError:
+        blocks = word_blocks(r["content"])
+        if blocks is None:
             continue
         cleaned = [BLOCK_SPACE.sub(" ", t).strip(" ") for _, t in blocks]
         text = "\n".join(t for t in cleaned if t)

@@ -1,9 +1,18 @@
 """Word body extraction on hand-built documents."""
 
+import io
+import tracemalloc
+import zipfile
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from docweave.functions.docx import DocxError, content_problem, docx_blocks
+from docweave.sources.word import extract_blocks, extract_file_blocks
+from tests import brute
 from tests.docx_fixtures import docx_bytes, document_xml, para, run
+from tests.word_model import word_blocks
 
 
 def test_word_split_over_runs_gets_no_space():
@@ -96,3 +105,67 @@ def test_null_content_is_not_an_empty_file():
 
 def test_nesting_beyond_the_stack_is_bad_xml():
     assert content_problem(docx_bytes("<w:sdt><w:sdtContent>" * 3000 + "</w:sdtContent></w:sdt>" * 3000)) == "bad_xml"
+
+
+NAMES = ["w:p", "w:r", "w:t", "w:tab", "w:br", "w:tbl", "w:tr", "w:tc", "w:sdt", "w:sdtContent", "w:ins", "w:del", "w:customXml",
+         "w:rPr", "w:body", "mc:AlternateContent", "mc:Choice", "mc:Fallback", "w:hyperlink"]
+ELEMENTS = st.recursive(
+    st.sampled_from(["a", " ", "b&amp;", "漢", "<w:p/>", "<w:t>t</w:t>", "<w:p><w:r><w:t>x</w:t></w:r></w:p>"]),
+    lambda inner: st.builds(lambda name, parts: f"<{name}>{''.join(parts)}</{name}>", st.sampled_from(NAMES), st.lists(inner, max_size=4)),
+    max_leaves=30)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(ELEMENTS, max_size=5))
+def test_any_nesting_reads_as_over_the_whole_tree(parts):
+    content = docx_bytes("".join(parts))
+    assert docx_blocks(content) == word_blocks(content)
+
+
+def test_every_upload_reads_as_over_the_whole_tree(sf001):
+    read = 0
+    for upload in brute.uploads(sf001):
+        blocks = word_blocks(upload["content"])
+        if blocks is None:
+            assert content_problem(upload["content"]) is not None
+        else:
+            read += 1
+            assert docx_blocks(upload["content"]) == blocks
+    assert read > 10
+
+
+def packed(before: str, repeated: str, times: int, after: str) -> bytes:
+    """A small file that unpacks to ``times`` megabytes of one repeated text."""
+    whole, buf = document_xml("|").split("|"), io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive, archive.open("word/document.xml", "w") as part:
+        part.write((whole[0] + before).encode())
+        for _ in range(times):
+            part.write((repeated * ((1 << 20) // len(repeated))).encode())
+        part.write((after + whole[1]).encode())
+    return buf.getvalue()
+
+
+def test_memory_follows_the_text_not_the_unpacked_size():
+    content = packed("<w:p><w:r><w:instrText>", "x", 200, "</w:instrText><w:t>kept</w:t></w:r></w:p>")
+    tracemalloc.start()
+    try:
+        assert docx_blocks(content) == [("paragraph", "kept")]
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_files_with_too_much_text_give_one_error_row(spark):
+    files = {
+        "text": packed("<w:p><w:r><w:t>", "x", 100, "</w:t></w:r></w:p>"),
+        "paragraphs": packed("", "<w:p/>", 20, ""),
+        "tag": packed('<w:p a="', "x", 100, '"/>'),
+        "fine": docx_bytes(para(run("fine")) + "<w:p/>"),
+        "none": docx_bytes(""),
+    }
+    table = spark.createDataFrame([(i, name, bytearray(c)) for i, (name, c) in enumerate(files.items())], "doc_id long, path string, content binary")
+    rows = {(r["path"], r["block_no"]): (r["kind"], r["text"], (r["error"] or "").split(":")[0])
+            for r in extract_blocks(extract_file_blocks(table)).collect()}
+    error = ("error", None, "too_large")
+    assert rows == {("text", 0): error, ("paragraphs", 0): error, ("tag", 0): error,
+                    ("fine", 0): ("paragraph", "fine", ""), ("fine", 1): ("paragraph", "", "")}
