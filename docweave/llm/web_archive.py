@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 import io
 import gzip
+import re
 import uuid
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ from docweave.session import ship_package
 
 #: Number of header fields by archive version; the declared length is the last field.
 FIELDS = {1: 5, 2: 10}
+#: A line that may be a header: it begins with a URL's scheme, has a date and ends with a length.
+HEADER = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:[^\n]* \d{8,14} [^\n]*\d\r?$", re.MULTILINE)
 RECORD_END = "\r\n\r\n"
 #: HTTP header that numbers captures, where the crawler wrote one.
 NUMBER_HEADER = "X-Record-Number"
@@ -46,30 +49,44 @@ def sha1(data: bytes) -> str:
     return b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def header_fields(line: bytes, counts: Iterable[int]) -> list[str] | None:
+    """Fields of a header line that has one of the given numbers of them, or None if it is no header.
+
+    They are split from the right, as URLs may hold spaces; these become ``%20``.
+    """
+    if HEADER.match(line):
+        for count in counts:
+            found = line.decode("utf-8", "replace").strip().rsplit(" ", count - 1)
+            if len(found) == count and found[2].isdecimal() and found[-1].isdecimal():
+                return [found[0].replace(" ", "%20"), *found[1:]]
+    return None
+
+
 def arc_records(content: bytes) -> Iterator[ArcRecord]:
     """Records of one archive after its version block.
 
-    What follows a header line that cannot be read, or a length beyond the end
-    of the file, is returned as one last record without a URL, so that no bytes
-    of a damaged archive are lost.
+    Where no header can be read, or its length goes beyond the end of the file,
+    all bytes up to the next readable header are one record without a URL, so
+    that nothing of a damaged archive is lost.
     """
-    at, fields = 0, 0
+    at, counts = 0, sorted(FIELDS.values(), reverse=True)
     while at < len(content):
         if content[at : at + 1] in (b"\n", b"\r"):
             at += 1
             continue
         end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip().split(" ")
-        declared = int(line[-1]) if line[-1].isdigit() and end >= 0 else -1
-        if declared < 0 or end + 1 + declared > len(content) or fields and len(line) != fields:
-            yield ArcRecord("", "", "", "application/octet-stream", content[at:], at)
-            return
-        block = content[end + 1 : end + 1 + declared]
-        if not fields:
-            fields = FIELDS.get(int(block[:1]) if block[:1].isdigit() else 1, FIELDS[1])
+        head = header_fields(content[at:end], counts) if end >= 0 else None
+        stop = end + 1 + int(head[-1]) if head else len(content) + 1
+        if stop > len(content):
+            later = (m.start() for m in HEADER.finditer(content, at + 1) if header_fields(m[0], counts))
+            stop = next(later, len(content))
+            yield ArcRecord("", "", "", "application/octet-stream", content[at:stop], at)
+        elif head[0].startswith("filedesc:"):
+            version = content[end + 1 : end + 2]
+            counts = [FIELDS.get(int(version) if version.isdigit() else 1, FIELDS[1])]
         else:
-            yield ArcRecord(line[0], line[1], line[2], line[3], block, at)
-        at = end + 1 + declared
+            yield ArcRecord(*head[:4], content[end + 1 : stop], at)
+        at = stop
 
 
 def _header(head: bytes, name: str) -> str | None:

@@ -264,3 +264,19 @@ def test_damaged_archive_keeps_its_rest():
     whole = arc(1, b"one", b"two")
     records = list(arc_records(whole[:-3]))
     assert len(records) == 2 and records[1].url == "" and records[1].block.endswith(b"\r\n\r\n" + b"t")
+
+
+def test_urls_with_spaces_are_whole():
+    spaced = arc(1, b"one", b"two").replace(b"http://a/1 ", b"http://a/1 b c ")
+    assert [(r.url, r.ip, r.block[-3:]) for r in arc_records(spaced)] == [("http://a/1%20b%20c", "1.2.3.4", b"one"), ("http://a/2", "1.2.3.4", b"two")]
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_damage_costs_no_other_records(version):
+    whole = arc(version, b"one", b"two", b"three")
+    # Made-up damage: a header without its date, and a file that lacks its beginning.
+    undated = list(arc_records(whole.replace(b"http://a/2 1.2.3.4 20200101000000", b"http://a/2 1.2.3.4 when")))
+    assert [r.url for r in undated] == ["http://a/1", "", "http://a/3"] and undated[1].block.endswith(b"two\n")
+    beheaded = list(arc_records(whole[20:]))
+    assert [r.url for r in beheaded] == ["", "http://a/1", "http://a/2", "http://a/3"]
+    assert beheaded[3].block.endswith(b"three")
