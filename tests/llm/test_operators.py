@@ -280,3 +280,24 @@ def test_damage_costs_no_other_records(version):
     beheaded = list(arc_records(whole[20:]))
     assert [r.url for r in beheaded] == ["", "http://a/1", "http://a/2", "http://a/3"]
     assert beheaded[3].block.endswith(b"three")
+
+
+def test_families_around_the_threshold_group_as_all_pairs_do(spark):
+    random = np.random.default_rng(5)
+    texts = {}
+    for family in range(4):
+        base = [f"w{family}x{i}" for i in range(120)]
+        for member in range(40):
+            words = list(base)
+            for at in random.choice(120, int(random.integers(1, 7)), replace=False):
+                words[at] = f"m{member}y{at}"
+            texts[family * 100 + member] = " ".join(words)
+    sets = {d: {tuple(t.split()[i : i + 5]) for i in range(116)} for d, t in texts.items()}
+    component = {d: d for d in texts}
+    links = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert 4 < len(set(component.values())) < len(texts)
+    rows = near_copies.group_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == component
