@@ -41,6 +41,7 @@ JOBS = {
     "index_version_audit": history.index_version_audit,
     "evaluate_index_versions": history.evaluate_index_versions,
     "citation_drift": history.citation_drift,
+    "document_revisions": history.document_revisions,
     # answering
     "retrieve_passages": answers.retrieve_passages,
     "rag_prompts": answers.rag_prompts,
@@ -72,6 +73,7 @@ JOBS = {
     "source_citation_counts": service.source_citation_counts,
     "never_cited_documents": service.never_cited_documents,
     "stale_citations": service.stale_citations,
+    "confidential_citations": service.confidential_citations,
     # ratings
     "feedback_latest": feedback.feedback_latest,
     "feedback_by_document": feedback.feedback_by_document,
@@ -79,6 +81,7 @@ JOBS = {
     "negative_feedback_terms": feedback.negative_feedback_terms,
     # streams
     "ingest_word_stream": streams.ingest_word_stream,
+    "index_word_stream": streams.index_word_stream,
     "answer_question_stream": streams.answer_question_stream,
     "inbox_stream_landing": streams.inbox_stream_landing,
     "questions_per_window": streams.questions_per_window,

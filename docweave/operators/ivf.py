@@ -8,8 +8,14 @@ An index is three tables in one namespace:
 * ``<name>_v<N>_centroids``: ``cell, centroid``, so that a new version never changes
   how an older one is searched;
 * ``<name>_meta``: one row per version (``version, embedder, dim, n_cells,
-  entries_table``), appended last, so a reader that takes the highest listed
-  version never sees a half-written one.
+  entries_table, base_version``), appended last, so a reader that takes the
+  highest listed version never sees a half-written one.
+
+A version is either full or holds only the documents that changed: their new
+entries, and in ``<name>_v<N>_replaced`` the ids of all of them, deleted ones
+included.  Such a version is read together with the last full one
+(``base_version``) and the changes in between; each document's entries are those
+of its latest change.  After ``MAX_CHANGES`` versions of changes the next is full.
 
 Default centroids are the ``n_cells`` non-zero vectors whose key text has the
 smallest md5, numbered from 0 in that order (reproducible anywhere); trained
@@ -33,11 +39,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.operators.embed import ensure_norm2
-from docweave.operators.joins import bounded_rows
+from docweave.operators.joins import bounded_rows, broadcast_if_small
 from docweave.operators.grid import LANE
 from docweave.operators.search import _vector_matrix, usable, vector_search
 
 MAX_CELLS = 65_536
+#: Versions of changes that are merged at most when an index is read.
+MAX_CHANGES = 16
 
 
 def key_text(key: Sequence[str]) -> F.Column:
@@ -208,7 +216,23 @@ def read_index(spark: SparkSession, name: str, version: int | None = None) -> tu
         if not rows:
             raise ValueError(f"index {name} has no version {version}")
         meta = rows[0].asDict()
-    return spark.table(meta["entries_table"]), spark.table(_centroids_table(name, meta["version"])), meta
+    return _merged_entries(spark, name, meta), spark.table(_centroids_table(name, meta["version"])), meta
+
+
+def _merged_entries(spark: SparkSession, name: str, meta: dict) -> DataFrame:
+    base, last = int(meta["base_version"]), int(meta["version"])
+    full = spark.table(f"{name}_v{base}")
+    if base == last:
+        return full
+    entries, replaced = full.withColumn("_since", F.lit(base)), None
+    for version in range(base + 1, last + 1):
+        since = F.lit(version)
+        entries = entries.unionByName(spark.table(f"{name}_v{version}").withColumn("_since", since))
+        ids = spark.table(f"{name}_v{version}_replaced").withColumn("_latest", since)
+        replaced = ids if replaced is None else replaced.unionByName(ids)
+    document = replaced.columns[0]
+    latest, _ = broadcast_if_small(replaced.groupBy(document).agg(F.max("_latest").alias("_latest")))
+    return entries.join(latest, document, "left").where(F.col("_since") == F.coalesce("_latest", F.lit(base))).select(*full.columns)
 
 
 def write_index_version(
@@ -218,11 +242,24 @@ def write_index_version(
     embedder_name: str,
     dim: int,
     n_cells: int,
+    replaced: DataFrame | None = None,
 ) -> dict:
-    """Write entries and their centroids as the next version, and the metadata last."""
+    """Write entries and their centroids as the next version, and the metadata last.
+
+    With ``replaced`` (one column, the ids of changed and deleted documents)
+    ``entries`` are those of these documents only, and all others stay as they are.
+    """
     spark = entries.sparkSession
     prev = latest_version(spark, name)
     version = 1 if prev is None else int(prev["version"]) + 1
+    base = version
+    if replaced is not None:
+        if version - int(prev["base_version"]) <= MAX_CHANGES:
+            base = int(prev["base_version"])
+            replaced.write.mode("overwrite").format("parquet").saveAsTable(f"{name}_v{version}_replaced")
+        else:
+            kept = _merged_entries(spark, name, prev).join(replaced, replaced.columns[0], "left_anti")
+            entries = kept.unionByName(entries)
     table = f"{name}_v{version}"
     centroids.write.mode("overwrite").format("parquet").saveAsTable(_centroids_table(name, version))
     entries.write.mode("overwrite").format("parquet").partitionBy("cell").saveAsTable(table)
@@ -232,9 +269,10 @@ def write_index_version(
         "dim": int(dim),
         "n_cells": int(n_cells),
         "entries_table": table,
+        "base_version": base,
     }
-    row = spark.createDataFrame([meta], "version int, embedder string, dim int, n_cells int, entries_table string")
-    row.write.mode("append").format("parquet").saveAsTable(_meta_table(name))
+    schema = "version int, embedder string, dim int, n_cells int, entries_table string, base_version int"
+    spark.createDataFrame([meta], schema).write.mode("append").format("parquet").saveAsTable(_meta_table(name))
     return meta
 
 

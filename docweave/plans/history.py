@@ -155,3 +155,25 @@ def citation_drift(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("cited"), F.count(F.when(F.col("alive"), 1)).alias("unchanged"), F.count(F.when(~F.col("alive"), 1)).alias("drifted"),
         F.count(F.when(F.col("alive").isNull(), 1)).alias("unknown"))
     return served.select("response_id").join(counts, "response_id", "left").na.fill(0)
+
+
+def document_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs and table rows that each new version of a Word file brought or removed.
+
+    A version is a readable upload of the path; it is compared with the one before
+    by how often each cleaned text occurs, so moving a paragraph changes nothing.
+    """
+    uploads = ws.uploads(spark, root)
+    saved = uploads.select(*volume.META_COLUMNS).where((F.col("op") == "put") & volume.is_word_file())
+    files = spread(volume.attach_content(saved.select("upload_id"), uploads))
+    parsed = written(word.extract_file_blocks(files, ("upload_id",)).where("error IS NULL").select(
+        "upload_id", F.transform("blocks", lambda b: tx.clean_block(b["text"])).alias("texts")), "parsed-uploads")
+    versions = written(volume.with_previous(saved.join(parsed.select("upload_id"), "upload_id")).where(
+        "previous_upload_id IS NOT NULL").select("upload_id", "path", "previous_upload_id"), "versions")
+    texts = parsed.select("upload_id", F.explode("texts").alias("text")).where("text != ''").groupBy("upload_id", "text").count()
+    texts = written(texts, "version-texts")
+    new = texts.join(versions.select("upload_id"), "upload_id").select("upload_id", "text", F.lit(0).alias("before"), F.col("count").alias("after"))
+    old = texts.withColumnRenamed("upload_id", "previous_upload_id").join(versions, "previous_upload_id").select(
+        "upload_id", "text", F.col("count").alias("before"), F.lit(0).alias("after"))
+    counts = new.unionByName(old).groupBy("upload_id", "text").agg(*[F.sum(c).cast("int").alias(c) for c in ("before", "after")])
+    return counts.where("before != after").join(versions, "upload_id").select("upload_id", "text", "path", "previous_upload_id", "before", "after")

@@ -10,6 +10,7 @@ from docweave.operators import ivf
 from docweave.operators.embed import Embedder, HashedTokenEmbedder, ensure_norm2
 from docweave.operators.kmeans import spherical_kmeans
 from docweave.operators.search import vector_search as exact_search
+from docweave.operators.sync import sync_index
 from docweave.plans import workspace as ws
 from docweave.plans.corpus import volume_chunks
 from docweave.plans.volume_log import DEFAULT_T1
@@ -98,8 +99,7 @@ def build_vector_index(
     entries = embed_chunks(volume_chunks(ws.uploads(spark, root), as_of), embedder)
     with ws.job_namespace(spark, root, "volume", schema):
         index, _ = ivf.build_index(entries, INDEX_NAME, embedder.name, embedder.dim, N_CELLS, centroids)
-        source = spark.createDataFrame([state], "last_upload long, uploads long").coalesce(1)
-        source.write.mode("overwrite").saveAsTable(f"{INDEX_NAME}_source")
+        _record_state(spark, state)
         return index.select("doc_id", "chunk_no", "cell", "norm2", "embedding")
 
 
@@ -108,14 +108,27 @@ def log_state(spark: SparkSession, root: str) -> tuple[int | None, int]:
     return tuple(ws.uploads(spark, root).agg(F.max("upload_id"), F.count("*")).first())
 
 
+def _record_state(spark: SparkSession, state: tuple[int | None, int | None]) -> None:
+    source = spark.createDataFrame([state], "last_upload long, uploads long").coalesce(1)
+    source.write.mode("overwrite").saveAsTable(f"{INDEX_NAME}_source")
+
+
 def ensure_volume_index(spark: SparkSession, root: str, schema: str | None = None, embedder: Embedder | None = None):
-    """The latest index of the volume, built first when none exists or the log has changed since: ``(entries, centroids, meta)``."""
+    """The latest index of the volume: ``(entries, centroids, meta)``.
+
+    It is built first when none exists, and synced when the log has changed since,
+    which embeds changed chunks only.
+    """
     embedder = embedder or HashedTokenEmbedder()
     with ws.job_namespace(spark, root, "volume", schema):
         source = f"{INDEX_NAME}_source"
         known = tuple(spark.table(source).first()) if spark.catalog.tableExists(source) else None
-        if ivf.latest_version(spark, INDEX_NAME) is None or known != log_state(spark, root):
+        state = log_state(spark, root)
+        if ivf.latest_version(spark, INDEX_NAME) is None:
             build_vector_index(spark, root, schema, embedder)
+        elif known != state:
+            sync_index(spark, INDEX_NAME, volume_chunks(ws.uploads(spark, root)), embedder)
+            _record_state(spark, state)
         entries, centroids, meta = ivf.read_index(spark, INDEX_NAME)
     if meta["embedder"] != embedder.name or int(meta["dim"]) != embedder.dim:
         raise ValueError(
@@ -182,8 +195,6 @@ def sync_vector_index(
     embedder: Embedder | None = None,
 ) -> DataFrame:
     """Build the index as of ``t1``, then bring it to ``t2`` re-embedding only changed chunks."""
-    from docweave.operators.sync import sync_index
-
     embedder = embedder or HashedTokenEmbedder()
     up = ws.uploads(spark, root)
     with ws.job_namespace(spark, root, "sync", schema):

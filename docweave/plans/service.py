@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import text as tx
-from docweave.functions.folders import assign_folder
+from docweave.functions.folders import assign_folder, folder_attributes
 from docweave.operators.asof import upload_at
 from docweave.operators.joins import broadcast_if_small
 from docweave.plans import workspace as ws
@@ -174,3 +174,17 @@ def stale_citations(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("then_sha") != F.col("now_sha"), "changed")
     )
     return full.select("response_id", "path", "served_at", state.alias("state")).filter(F.col("state").isNotNull())
+
+
+def confidential_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Served answers that cited a confidential file whose owner group their asker is not in.
+
+    An asker who is unknown is in no group.  Whether the file still exists does not matter.
+    """
+    folders = ws.table(spark, root, "folders").select("folder", "owner_group", "confidential")
+    cited = citations(_log(spark, root)).where("path IS NOT NULL").select("response_id", "query_id", "path", "served_at").distinct()
+    secret = folder_attributes(assign_folder(cited, folders), folders).where("confidential")
+    askers = ws.table(spark, root, "questions_inbox").select("query_id", "user_id").dropDuplicates(["query_id"])
+    members = ws.table(spark, root, "user_groups").select("user_id", F.col("group").alias("owner_group"))
+    return secret.join(askers, "query_id", "left").join(members, ["user_id", "owner_group"], "left_anti").select(
+        "response_id", "path", "user_id", "folder", "owner_group", "served_at")

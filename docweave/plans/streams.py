@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docweave.operators import ivf
+from docweave.operators.embed import Embedder, HashedTokenEmbedder
 from docweave.plans import workspace as ws
 from docweave.plans.index_jobs import INDEX_NAME, ensure_volume_index
 from docweave.session import ship_package, work_dir
 from docweave.sources.catalog import write_keyed_table
-from docweave.streaming import feedback_join, ingest, questions
+from docweave.streaming import feedback_join, indexing, ingest, questions
 
 
 def _dirs(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -33,6 +34,23 @@ def ingest_word_stream(spark: SparkSession, root: str, out: str | None = None, c
         return write_keyed_table(current, "chunked_contents", ["doc_id", "chunk_no"])
 
 
+def index_word_stream(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
+                      max_files_per_trigger: int | None = None, schema: str | None = None,
+                      embedder: Embedder | None = None) -> DataFrame:
+    """Keep a vector index in line with the volume from the upload stream; returns its newest entries.
+
+    Every micro-batch that reaches the index adds a version with the entries of
+    changed files only; earlier versions stay readable.  The index belongs to
+    ``out``, so a stream that starts anew does so with an empty one.
+    """
+    out, checkpoint = _dirs(spark, "index-stream", out, checkpoint)
+    with ws.job_namespace(spark, out, "stream", schema) as namespace:
+        entries = indexing.index_available(
+            spark, root, f"{out}/logs", checkpoint, f"{namespace}.{INDEX_NAME}", embedder or HashedTokenEmbedder(),
+            "file_uploads.parquet", max_files_per_trigger)
+        return entries.select("doc_id", "chunk_no", "path", "content_hash", "cell", "norm2", "embedding")
+
+
 def answer_question_stream(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None, schema: str | None = None) -> DataFrame:
     """Answer inbox questions as they arrive, each exactly once, against the latest index."""

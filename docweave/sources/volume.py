@@ -97,6 +97,20 @@ def current_until(uploads: DataFrame) -> DataFrame:
     return meta.withColumn("until", following).join(later, ["path", "_day"]).withColumn("until", F.coalesce("until", "_next")).drop("_day", "_next")
 
 
+def with_previous(uploads: DataFrame) -> DataFrame:
+    """Each upload with ``previous_upload_id``, the one before it on its path by event time; null for the first.
+
+    Ordered by day and then between days, as in :func:`current_until`.
+    """
+    order = ["event_time", "upload_id"]
+    rows = uploads.withColumn("_day", tx.utc_date("event_time"))
+    days = rows.groupBy("path", "_day").agg(F.max(F.struct(*order)).alias("_last"))
+    earlier = days.select("path", "_day", F.lag("_last.upload_id").over(Window.partitionBy("path").orderBy("_day")).alias("_before"))
+    same_day = F.lag("upload_id").over(Window.partitionBy("path", "_day").orderBy(*order))
+    found = rows.withColumn("previous_upload_id", same_day).join(earlier, ["path", "_day"])
+    return found.withColumn("previous_upload_id", F.coalesce("previous_upload_id", "_before")).drop("_day", "_before")
+
+
 def word_scan(uploads: DataFrame, as_of=None) -> DataFrame:
     """Current Word files: ``path, doc_id, upload_id, modified, length``.
 

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "file_uploads", "folders", "questions_inbox", "endpoint_log", "feedback", "eval_set",
-    "documents", "benchmark", "embeddings",
+    "documents", "benchmark", "embeddings", "user_groups",
 ]
 
 
