@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from docweave.plans import answers, corpus, feedback, history, inbox, index_jobs, service, streams, volume_log
+from docweave.plans import answers, corpus, experiments, feedback, history, inbox, index_jobs, service, streams, volume_log
 
 JOBS = {
     # volume
@@ -53,6 +53,7 @@ JOBS = {
     "refresh_and_answer": answers.refresh_and_answer,
     "questions_without_hits": answers.questions_without_hits,
     "evaluate_retrieval": answers.evaluate_retrieval,
+    "chunking_experiment": experiments.chunking_experiment,
     "learned_embedder_eval": answers.learned_embedder_eval,
     # inbox
     "question_dedup": inbox.question_dedup,
