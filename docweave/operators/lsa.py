@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.functions import text as tx
-from docweave.operators.embed import Embedder, _passthrough, _vectors_to_arrow, _with_vectors
+from docweave.operators.embed import Embedder, _passthrough, _vectors_to_arrow, _with_vectors, short_batches
 from docweave.operators.joins import bounded_rows
 
 N_FEATURES = 1 << 16
+#: Rows of the matrix that are gathered at once, in numbers, and texts projected before their vectors are handed on.
+GATHERED, TEXTS = 1 << 21, 1_024
 
 
 def feature_ids(text, n_features: int = N_FEATURES):
@@ -41,28 +43,40 @@ def feature_ids(text, n_features: int = N_FEATURES):
 
 
 def _project(ids: pa.Array, idf: np.ndarray, matrix: np.ndarray, sublinear: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Unit tf-idf vectors of a batch multiplied by ``matrix``; returns (vectors, has_tokens)."""
+    """Unit tf-idf vectors of a batch multiplied by ``matrix``; returns (vectors, has_tokens).
+
+    Each distinct feature of a text takes a row of the matrix, so texts are
+    taken in parts with a bounded number of tokens, or one by one.
+    """
     if isinstance(ids, pa.ChunkedArray):
         ids = ids.combine_chunks()
     n = len(ids)
     out = np.zeros((n, matrix.shape[1]), dtype=np.float64)
     offsets = np.asarray(ids.offsets.to_numpy(), dtype=np.int64)
-    values = ids.values.to_numpy(zero_copy_only=False).astype(np.int64)[offsets[0]: offsets[-1]]
-    rows = np.repeat(np.arange(n, dtype=np.int64), np.diff(offsets))
-    has = np.bincount(rows, minlength=n) > 0
+    values = ids.values.to_numpy(zero_copy_only=False)
+    limit, start = max(1, GATHERED // matrix.shape[1]), 0
+    while start < n:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
+        part = np.repeat(np.arange(stop - start, dtype=np.int64), np.diff(offsets[start: stop + 1]))
+        _project_part(part, values[offsets[start]: offsets[stop]], idf, matrix, sublinear, out[start:stop])
+        start = stop
+    return out, np.diff(offsets) > 0
+
+
+def _project_part(rows: np.ndarray, values: np.ndarray, idf: np.ndarray, matrix: np.ndarray, sublinear: bool, out: np.ndarray) -> None:
     if len(values) == 0:
-        return out, has
+        return
     d = len(idf)
     keys, counts = np.unique(rows * d + values, return_counts=True)
     r, j = keys // d, keys % d
     tf = 1.0 + np.log(counts) if sublinear else counts.astype(np.float64)
     w = tf * idf[j]
-    norms = np.sqrt(np.bincount(r, weights=w * w, minlength=n))
+    norms = np.sqrt(np.bincount(r, weights=w * w, minlength=len(out)))
     w = w / norms[r]
-    contrib = w[:, None] * matrix[j]
+    contrib = matrix[j]
+    contrib *= w[:, None]
     starts = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
     out[r[starts]] = np.add.reduceat(contrib, starts, axis=0)
-    return out, has
 
 
 class LsaEmbedder(Embedder):
@@ -86,7 +100,7 @@ class LsaEmbedder(Embedder):
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             idf, matrix = bc.value
-            for batch in batches:
+            for batch in short_batches(batches, TEXTS):
                 col = batch.column(fcol)
                 valid = np.asarray(col.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
                 vec, _ = _project(col, idf, matrix)
@@ -133,12 +147,13 @@ def fit_lsa(texts: DataFrame, text: str = "text", dim: int = 64, sketch: int = 5
     for r in bounded_rows(df_rows, n_features, "feature frequencies"):
         idf[r["j"]] = np.log((1.0 + n_docs) / (1.0 + r["count"])) + 1.0
     rng = np.random.default_rng(seed)
-    sketch_matrix = rng.standard_normal((n_features, sketch)) / np.sqrt(sketch)
+    sketch_matrix = rng.standard_normal((n_features, sketch))
+    sketch_matrix /= np.sqrt(sketch)
     bc = spark.sparkContext.broadcast((idf, sketch_matrix))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, m = bc.value
-        for batch in batches:
+        for batch in short_batches(batches, TEXTS):
             vec, _ = _project(batch.column("ids"), w, m)
             flat = pa.array(vec.reshape(-1), pa.float64())
             offs = pa.array(np.arange(0, (len(vec) + 1) * sketch, sketch, dtype=np.int32))
