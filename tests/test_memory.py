@@ -5,7 +5,11 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from docweave.operators.grid import _groups
 from docweave.operators.lsa import _project
+from docweave.operators.search import _nearest, similar_pairs
+from docweave.sources import word
+from tests.docx_fixtures import docx_bytes, para, run as text_run
 
 
 def peak_mb(run):
@@ -26,3 +30,52 @@ def test_projection_gathers_a_bounded_part_of_the_matrix():
     assert has.tolist() == [False] + [True] * 1_501
     for i in (0, 1, 700, 1_500, 1_501):
         assert (vectors[i] == _project(ids.slice(i, 1), idf, matrix)[0][0]).all()
+
+
+def vectors(mat):
+    mat = mat.astype(np.float32)
+    return pa.RecordBatch.from_arrays([pa.array(list(mat), pa.list_(pa.float32())), pa.array((mat.astype(float) ** 2).sum(1))], ["embedding", "norm2"])
+
+
+def test_two_blocks_are_compared_in_small_tiles():
+    rng = np.random.default_rng(2)
+    asked, rows = rng.integers(-2, 3, (4_096, 64)), rng.integers(-2, 3, (8_192, 64))
+    blocks = vectors(asked), vectors(rows)
+    floor = np.full(len(asked), -np.inf)
+    found, peak = peak_mb(lambda: [np.concatenate(c) for c in zip(*_nearest(3, None)(*blocks, floor))])
+    assert peak < 150
+    cosines = (asked[:50] @ rows.T) / np.sqrt((asked[:50] ** 2).sum(1)[:, None] * (rows**2).sum(1))
+    for i, want in enumerate(cosines):
+        assert np.allclose(np.sort(found[2][found[0] == i])[-3:], np.sort(want)[-3:], atol=1e-12)
+
+
+def test_groups_of_a_search_follow_the_cores_and_not_the_queries(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for blocks in ({0: 100_000}, {0: 90_000, 1: 10_000, 2: 1}):
+        groups = _groups(spark, blocks).collect()
+        assert {r["lane"] for r in groups} == set(blocks)
+        assert sum(r["down"] * r["across"] for r in groups) <= 4 * cores + len(blocks)
+
+
+def test_pairs_that_meet_in_lanes_are_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    mat = np.repeat(rng.integers(-1, 2, (700, 24)) * (rng.random((700, 24)) < 0.5), 4, axis=0) + (rng.random((2_800, 24)) < 0.03)
+    norms = np.sqrt((mat**2).sum(1))
+    unit = mat / np.where(norms > 0, norms, 1)[:, None]
+    for threshold in (0.6, 0.9):
+        cosines = unit @ unit.T
+        np.fill_diagonal(cosines, 0)
+        # Rounding decides where a cosine equals the threshold.
+        want, maybe = (set(zip(*np.nonzero(cosines > threshold + d))) for d in (1e-6, -1e-6))
+        items = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(mat)], "item_id long, embedding array<float>")
+        got = [(r.id_a, r.id_b) for r in similar_pairs(items, threshold).collect()]
+        assert len(got) == len(set(got))
+        assert want <= set(got) <= maybe
+
+
+def test_text_of_many_files_is_handed_on_in_parts():
+    content = docx_bytes(para(text_run("word " * 2_000)) * 10)
+    files = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "path": ["a.docx"] * 60, "content": [content] * 60})
+    parts = list(word._extract_batches(iter([files])))
+    assert [d for p in parts for d in p.column("doc_id").to_pylist()] == list(range(60))
+    assert max(p.num_rows for p in parts) <= 11
