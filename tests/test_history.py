@@ -13,7 +13,7 @@ from tests import brute
 @pytest.fixture
 def chunks_at(sf001, monkeypatch):
     """Rows of the chunk table at a time, as ``(doc_id, chunk_no) -> (path, hash, text)``."""
-    monkeypatch.setattr(brute, "docx_blocks", functools.lru_cache(None)(brute.docx_blocks))
+    monkeypatch.setattr(brute, "word_blocks", functools.lru_cache(None)(brute.word_blocks))
 
     @functools.lru_cache(None)
     def at(time):
