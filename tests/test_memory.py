@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from docweave.operators.grid import _groups
+from docweave.operators.grid import _blocks, _groups, _unpacked
 from docweave.operators.lsa import _project
 from docweave.operators.search import _nearest, similar_pairs
 from docweave.sources import word
@@ -57,6 +57,25 @@ def test_groups_of_a_search_follow_the_cores_and_not_the_queries(spark):
         assert sum(r["down"] * r["across"] for r in groups) <= 4 * cores + len(blocks)
 
 
+def test_the_larger_side_of_a_search_is_copied_less_often(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for cost in (0.01, 0.3, 1, 4, 100):
+        (r,) = _groups(spark, {0: 10**12}, {0: cost}).collect()
+        assert r["down"] * r["across"] > 2 * cores
+        assert cost * r["across"] + r["down"] <= 1.5 * min(cost * a + 4 * cores / a for a in range(1, 4 * cores + 1))
+
+
+def test_rows_of_mixed_lanes_are_packed_without_sorting(spark):
+    rows = spark.range(0, 5_000, 1, 2).selectExpr("id", "cast(pmod(hash(id), 9) as int) lane")
+    packed = _blocks(rows, 100)
+    assert "Sort" not in packed._jdf.queryExecution().executedPlan().toString()
+    blocks = packed.collect()
+    assert len({b["block"] for b in blocks}) == len(blocks)
+    found = [(i, b["lane"]) for b in blocks for i in _unpacked(pa.scalar(bytes(b["data"]), pa.binary())).column("id").to_pylist()]
+    assert sorted(found) == sorted((r["id"], r["lane"]) for r in rows.collect())
+    assert all(0 < b["n"] <= 100 for b in blocks) and len(blocks) < 150
+
+
 def test_pairs_that_meet_in_lanes_are_all_pairs(spark):
     rng = np.random.default_rng(3)
     mat = np.repeat(rng.integers(-1, 2, (700, 24)) * (rng.random((700, 24)) < 0.5), 4, axis=0) + (rng.random((2_800, 24)) < 0.03)
