@@ -7,6 +7,7 @@ Fitting (Deerwester et al., 1990; randomized as in Halko et al., 2011):
    texts with one Spark aggregate (``idf = ln((1 + N) / (1 + df)) + 1``);
 2. each text's tf-idf vector, scaled to unit length, is multiplied by a
    seeded Gaussian matrix ``R`` (``D x sketch``), which preserves its geometry;
+   each task draws some columns of ``R`` itself from the seed;
 3. ``pyspark.ml.feature.PCA`` finds the top ``dim`` principal directions of
    those sketches (a ``sketch x sketch`` covariance, computed distributedly).
 
@@ -19,11 +20,13 @@ fitting twice with the same seed gives the same model.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +34,13 @@ from pyspark.sql import types as T
 from docweave.functions import text as tx
 from docweave.operators.embed import Embedder, _passthrough, _vectors_to_arrow, _with_vectors, short_batches
 from docweave.operators.joins import bounded_rows
+from docweave.session import written
 
 N_FEATURES = 1 << 16
 #: Rows of the matrix that are gathered at once, in numbers, and texts projected before their vectors are handed on.
 GATHERED, TEXTS = 1 << 21, 1_024
+#: Columns of the random matrix that a task holds, and rows of it that are drawn at once.
+COLUMNS, DRAWN = 128, 4_096
 
 
 def feature_ids(text, n_features: int = N_FEATURES):
@@ -128,6 +134,22 @@ class LsaEmbedder(Embedder):
         return cls(idf, matrix, meta["seed"], meta["name"])
 
 
+def random_rows(n_features: int, sketch: int, seed: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The seeded Gaussian matrix in parts of some rows, so that nobody holds or sends the whole of it."""
+    rng = np.random.default_rng(seed)
+    for start in range(0, n_features, DRAWN):
+        rows = slice(start, min(start + DRAWN, n_features))
+        yield rows, rng.standard_normal((rows.stop - start, sketch)) / np.sqrt(sketch)
+
+
+def random_columns(n_features: int, sketch: int, seed: int, columns: slice) -> np.ndarray:
+    """Some columns of the matrix of :func:`random_rows`."""
+    out = np.empty((n_features, columns.stop - columns.start))
+    for rows, part in random_rows(n_features, sketch, seed):
+        out[rows] = part[:, columns]
+    return out
+
+
 def fit_lsa(texts: DataFrame, text: str = "text", dim: int = 64, sketch: int = 512,
             n_features: int = N_FEATURES, seed: int = 11, group: str | None = None,
             whiten: bool = False) -> LsaEmbedder:
@@ -139,39 +161,42 @@ def fit_lsa(texts: DataFrame, text: str = "text", dim: int = 64, sketch: int = 5
     variance.
     """
     spark = texts.sparkSession
-    gcol = F.col(group) if group else F.lit(0)
-    ids = texts.select(gcol.alias("g"), feature_ids(F.col(text), n_features).alias("ids")).filter(F.size("ids") > 0).persist()
+    # Without groups each text stands for itself.
+    gcol = F.col(group) if group else F.monotonically_increasing_id()
+    ids = written(texts.select(gcol.alias("g"), feature_ids(F.col(text), n_features).alias("ids")).filter(F.size("ids") > 0), "feature-ids")
     n_docs = ids.count()
     df_rows = ids.select(F.explode(F.array_distinct("ids")).alias("j")).groupBy("j").count()
     idf = np.full(n_features, np.log((1.0 + n_docs) / 1.0) + 1.0)
     for r in bounded_rows(df_rows, n_features, "feature frequencies"):
         idf[r["j"]] = np.log((1.0 + n_docs) / (1.0 + r["count"])) + 1.0
-    rng = np.random.default_rng(seed)
-    sketch_matrix = rng.standard_normal((n_features, sketch))
-    sketch_matrix /= np.sqrt(sketch)
-    bc = spark.sparkContext.broadcast((idf, sketch_matrix))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w, m = bc.value
-        for batch in short_batches(batches, TEXTS):
-            vec, _ = _project(batch.column("ids"), w, m)
-            flat = pa.array(vec.reshape(-1), pa.float64())
-            offs = pa.array(np.arange(0, (len(vec) + 1) * sketch, sketch, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("g"), pa.ListArray.from_arrays(offs, flat)], names=["g", "y"])
-
-    gtype = ids.schema["g"].dataType
-    sketches = ids.mapInArrow(
-        run, T.StructType([T.StructField("g", gtype), T.StructField("y", T.ArrayType(T.DoubleType()))])
-    ).select("g", array_to_vector("y").alias("v"))
-    if group:
-        from pyspark.ml.stat import Summarizer
+    bc = spark.sparkContext.broadcast(idf)
+    schema = T.StructType([ids.schema["g"], T.StructField("part", T.IntegerType()), T.StructField("y", T.ArrayType(T.DoubleType()))])
 
-        sketches = sketches.groupBy("g").agg(Summarizer.mean(F.col("v")).alias("v"))
-    model = PCA(k=dim, inputCol="v", outputCol="p").fit(sketches.select("v"))
+    def sketched(columns: slice) -> DataFrame:
+        width = columns.stop - columns.start
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrix = None
+            for batch in short_batches(batches, TEXTS):
+                if matrix is None:
+                    matrix = random_columns(n_features, sketch, seed, columns)
+                vec, _ = _project(batch.column("ids"), bc.value, matrix)
+                flat = pa.array(vec.reshape(-1), pa.float64())
+                offs = pa.array(np.arange(0, (len(vec) + 1) * width, width, dtype=np.int32))
+                part = pa.array(np.full(len(vec), columns.start, np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column("g"), part, pa.ListArray.from_arrays(offs, flat)], names=["g", "part", "y"])
+
+        return ids.mapInArrow(run, schema)
+
+    parts = reduce(DataFrame.unionByName, [sketched(slice(c, min(c + COLUMNS, sketch))) for c in range(0, sketch, COLUMNS)])
+    if group:
+        parts = parts.groupBy("g", "part").agg(Summarizer.mean(array_to_vector("y")).alias("v")).select("g", "part", vector_to_array("v").alias("y"))
+    sketches = written(parts.groupBy("g").agg(F.array_sort(F.collect_list(F.struct("part", "y"))).alias("parts")).select(
+        F.flatten("parts.y").alias("y")), "sketches").select(array_to_vector("y").alias("v"))
+    model = PCA(k=dim, inputCol="v", outputCol="p").fit(sketches)
     pc = model.pc.toArray()
     if whiten:
         var = np.asarray(model.explainedVariance.toArray())
         pc = pc / np.sqrt(np.maximum(var, 1e-12))[None, :]
-    ids.unpersist()
     bc.unpersist()
-    return LsaEmbedder(idf, sketch_matrix @ pc, seed)
+    return LsaEmbedder(idf, np.concatenate([part @ pc for _, part in random_rows(n_features, sketch, seed)]), seed)

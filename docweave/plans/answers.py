@@ -269,7 +269,9 @@ def learned_embedder_eval(spark: SparkSession, root: str, k: int = 5, dim: int =
     embedders = [HashedTokenEmbedder(), fit_lsa(chunks, dim=dim, seed=seed, group="doc_id")]
     rows = []
     for emb in embedders:
-        ev = evaluate_retrieval(spark, root, k=k, embedder=emb, entries=emb.embed(chunks, "text"))
+        # Written, as both the search and the paths of its hits read them.
+        entries = written(emb.embed(chunks, "text").drop("text"), "embedded-chunks")
+        ev = evaluate_retrieval(spark, root, k=k, embedder=emb, entries=entries)
         rows.append(
             ev.filter(F.col("reciprocal_rank").isNotNull()).agg(
                 F.count(F.lit(1)).alias("questions"),

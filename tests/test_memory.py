@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from docweave.operators.grid import _blocks, _groups, _unpacked
-from docweave.operators.lsa import _project
+from docweave.operators.lsa import _project, random_columns
 from docweave.operators.search import _nearest, similar_pairs
 from docweave.sources import word
 from tests.docx_fixtures import docx_bytes, para, run as text_run
@@ -32,6 +32,13 @@ def test_projection_gathers_a_bounded_part_of_the_matrix():
         assert (vectors[i] == _project(ids.slice(i, 1), idf, matrix)[0][0]).all()
 
 
+def test_a_task_draws_its_columns_of_the_random_matrix_only():
+    whole = np.random.default_rng(11).standard_normal((30_000, 256)) / np.sqrt(256)
+    part, peak = peak_mb(lambda: random_columns(30_000, 256, 11, slice(64, 96)))
+    assert (part == whole[:, 64:96]).all()
+    assert peak < whole.nbytes / 1e6 / 2
+
+
 def vectors(mat):
     mat = mat.astype(np.float32)
     return pa.RecordBatch.from_arrays([pa.array(list(mat), pa.list_(pa.float32())), pa.array((mat.astype(float) ** 2).sum(1))], ["embedding", "norm2"])
