@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from docweave.operators.chain import ChatModel, build_prompts, generate, stand_in_model
+from docweave.operators.chain import ChatModel, build_prompts, generate, pack_prompts, stand_in_model
 from docweave.plans import answers
 from tests import brute
 
@@ -144,3 +144,27 @@ def test_filtered_search_matches_model(spark, sf01):
     for qid, rank, key, score in want:
         assert got[(qid, rank)][0] == key and abs(got[(qid, rank)][1] - score) < 1e-12
     assert {q for q, _ in got if q in sample} == {w[0] for w in want}
+
+
+def test_packed_prompts_equal_those_built_question_by_question(spark):
+    questions = spark.createDataFrame(
+        [(1, "what is {context}?"), (2, "no hits here"), (3, None), (4, "the same hits"), (5, "the same hits")], "query_id long, question string")
+    passages = spark.createDataFrame([(10, 0, "a" * 900 + "\nsecond line"), (11, 3, "{question} stays"), (12, 1, "b" * 1200), (13, 0, "c" * 2001)], "doc_id long, chunk_no int, text string")
+    found = {1: [10, 11, 12], 3: [13], 4: [12, 11], 5: [12, 11]}
+    hits = spark.createDataFrame([(q, i + 1, d) for q, docs in found.items() for i, d in enumerate(docs)], "query_id long, rank int, doc_id long").join(passages, "doc_id")
+    packed = pack_prompts(questions, hits.drop("text"), passages)
+    assert sorted(packed.collect()) == sorted(build_prompts(questions, hits).collect())
+
+
+def test_equal_questions_are_searched_once_and_all_get_the_hits(spark):
+    questions = spark.createDataFrame(
+        [(7, "a", ["x"]), (3, "a", ["x"]), (4, "a", None), (5, "b", ["x"]), (None, "c", [])], "query_id long, question string, groups array<string>")
+    searched = []
+
+    def search(asked):
+        searched.extend(asked.collect())
+        return asked.selectExpr("query_id", "1 AS rank", "concat(question, coalesce(size(groups), -1)) AS found")
+
+    got = answers.once_each(questions, search)
+    assert sorted(r.query_id for r in searched if r.query_id) == [3, 4, 5]
+    assert {r.query_id: r.found for r in got.collect()} == {None: "c0", 3: "a1", 7: "a1", 4: "a-1", 5: "b1"}
