@@ -105,3 +105,20 @@ def test_text_of_many_files_is_handed_on_in_parts():
     parts = list(word._extract_batches(iter([files])))
     assert [d for p in parts for d in p.column("doc_id").to_pylist()] == list(range(60))
     assert max(p.num_rows for p in parts) <= 11
+
+
+def test_comparing_two_blocks_widens_only_the_vectors_of_likely_pairs():
+    rng = np.random.default_rng(3)
+
+    def block(rows, key):
+        mat = rng.integers(-2, 3, (rows, 256)).astype(np.float32)
+        vectors = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * 256), pa.array(mat.ravel()))
+        return mat.astype(float), pa.RecordBatch.from_arrays([pa.array(range(rows)), vectors, pa.array((mat.astype(float) ** 2).sum(1))], [key, "embedding", "norm2"])
+
+    (a, asked), (b, rows) = block(4_096, "query_id"), block(8_192, "doc_id")
+    found, peak = peak_mb(lambda: list(_nearest(5, 0.0)(asked, rows, np.full(4_096, -np.inf))))
+    assert peak < 55
+    of_first = {int(j): s for qi, ej, scores in found for i, j, s in zip(qi, ej, scores) if i == 0}
+    wanted = b @ a[0] / np.sqrt((b * b).sum(1) * (a[0] @ a[0]))
+    assert set(np.argsort(-wanted)[:5].tolist()) <= set(of_first)
+    assert all(abs(wanted[j] - s) < 1e-12 for j, s in of_first.items())
