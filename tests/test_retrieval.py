@@ -1,10 +1,12 @@
 """Embedding, exact search, the cell index and its maintenance."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docweave.operators import grid, ivf
+from docweave.operators import grid, ivf, search, starts
 from docweave.operators.embed import FunctionEmbedder, HashedTokenEmbedder, sparse_weights
 from docweave.operators.search import similar_pairs, vector_search
 from docweave.operators.sync import sync_index
@@ -192,6 +194,42 @@ def test_similar_pairs_match_brute_force(spark):
     assert got == want
 
 
+def test_few_vectors_meet_and_all_similar_ones_do():
+    rng = np.random.default_rng(5)
+    mat = rng.integers(-1, 2, (1_500, 256)) * (rng.random((1_500, 256)) < 0.08)
+    mat[500:1_000] = mat[:500]
+    mat[np.arange(500, 1_000), rng.integers(0, 256, 500)] = 1
+    norms = np.maximum((mat**2).sum(1), 1)
+    squares = np.concatenate([mat > 0, mat < 0], axis=1) / norms[:, None]
+    row, start = starts.shared_starts(squares, 0.9)
+    under = {}
+    for r, s in zip(row.tolist(), start.tolist()):
+        under.setdefault(s, []).append(r)
+    met = {pair for rows in under.values() for pair in itertools.combinations(rows, 2)}
+    similar = set(zip(*np.nonzero(np.triu(mat @ mat.T / np.sqrt(np.outer(norms, norms)) > 0.9 + 1e-6, 1))))
+    assert len(similar) > 200 and similar <= met
+    assert len(met) < 5 * len(similar)
+
+
+def test_similar_pairs_of_long_vectors_and_frequent_starts(spark, monkeypatch):
+    monkeypatch.setattr(search, "PART_ROWS", 20)
+    rng = np.random.default_rng(6)
+    mat = np.repeat(rng.integers(-1, 2, (40, 128)), 5, axis=0) * np.repeat(rng.random((200, 1)) < 0.9, 128, axis=1)
+    mat[:100] *= np.arange(128) < 12
+    mat[100:] += rng.random((100, 128)) < 0.04
+    mat[:60, :] = mat[0]
+    mat[np.arange(60), 12 + np.arange(60)] = 1
+    mat[0, :12] = 1
+    unit = mat / np.maximum(np.sqrt((mat**2).sum(1)), 1)[:, None]
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, 0)
+    want, maybe = (set(zip(*np.nonzero(cosines > 0.85 + d))) for d in (1e-6, -1e-6))
+    items = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(mat)], "item_id long, embedding array<float>")
+    got = [(r.id_a, r.id_b) for r in similar_pairs(items, 0.85).collect()]
+    assert len(got) == len(set(got)) and any(a > 100 for a, _ in got)
+    assert want <= set(got) <= maybe
+
+
 def test_learned_embedder_is_deterministic_and_beats_hashed_mrr(spark, sf01):
     from docweave.operators.lsa import LsaEmbedder, fit_lsa
     from docweave.plans import answers
